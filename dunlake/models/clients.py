@@ -1,0 +1,102 @@
+"""Models over the client mart: churn, missing risk scores and groups of similar debtors."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dunlake.models.training import (
+    PROBABILITY,
+    Learner,
+    known_score,
+    log_size,
+    predict_out_of_fold,
+    score_inputs,
+    with_features,
+)
+from dunlake.plans.cleaning import load_current
+from dunlake.plans.marts import CLIENT_MART_TABLES, client_mart, contract_mart
+from dunlake.storage import materialize
+
+DEBTOR_GROUPS = 5
+DEBTOR_TRAITS = ("montant_du", "montant_recouvre", "montant_impaye_total", "jours_retard_max")
+
+
+def _ridge_regression(training: DataFrame, scored: DataFrame) -> DataFrame:
+    model = LinearRegression(solver="normal", regParam=0.5).fit(training)
+    return model.transform(scored).withColumn("predicted", F.expr("least(greatest(prediction, 0D), 100D)"))
+
+
+def _payment_behaviour() -> list[Column]:
+    sizes = (*DEBTOR_TRAITS, "montant_dette_total", "nb_factures", "nb_dossiers")
+    shapes = (
+        "nb_factures = 0",
+        "montant_impaye_total > 0",
+        "nb_dossiers > 0",
+        "least(greatest(taux_recouvrement, 0), 100)",
+        "least(nb_dossiers / greatest(nb_factures, 1), 1)",
+        "IF(montant_du > 0, sqrt(least(greatest(double(montant_impaye_total) / double(montant_du), 0), 1)), 0)",
+    )
+    return [*map(log_size, sizes), *map(F.expr, shapes)]
+
+
+def score_churn(clients: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The chance that each client with a contract has churned, judged without any contract data or account state."""
+    labels = contracts.selectExpr("id_client", "int(statut_global = 'CLIENT_CHURN') AS label")
+    numbers = [*score_inputs(), *_payment_behaviour()]
+    examples = with_features(clients.join(labels, "id_client"), ["id_client", "label"], numbers, ["categorie_client"])
+    return predict_out_of_fold(examples, "id_client", PROBABILITY).withColumnRenamed("predicted", "probability")
+
+
+def impute_scores(clients: DataFrame) -> DataFrame:
+    """Each client's risk score as its segment and payment behaviour predict it, used where the source gives none."""
+    labelled = clients.withColumn("label", known_score())
+    examples = with_features(labelled, ["id_client", "label"], _payment_behaviour(), ["categorie_client"])
+    return predict_out_of_fold(examples, "id_client", Learner(_ridge_regression, uninformed=50.0)).selectExpr(
+        "id_client",
+        "label AS known_score",
+        "predicted AS predicted_score",
+        "coalesce(double(label), predicted) AS final_score",
+        "label IS NULL AS is_imputed",
+    )
+
+
+def group_debtors(clients: DataFrame, groups: int = DEBTOR_GROUPS) -> DataFrame:
+    """K-means over the debtors' standardised log ``DEBTOR_TRAITS``, with each one's distance to its group's mean."""
+    debtors = clients.where("montant_impaye_total > 0")
+    debtors = materialize(debtors.select("id_client", *[log_size(name).alias(name) for name in DEBTOR_TRAITS]))
+    # Equal values can leave a tiny deviation through rounding, so constant traits are found by their range.
+    spreads = [f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0))" for name in DEBTOR_TRAITS]
+    moments = dict(zip(DEBTOR_TRAITS, debtors.selectExpr(*spreads).first()))
+    points = debtors.withColumns(
+        {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in moments.items()}
+    )
+    if any(spread for _, spread in moments.values()):
+        points = points.withColumn("features", array_to_vector(F.array(*DEBTOR_TRAITS)))
+        assigned = KMeans(k=groups, seed=1, maxIter=20, tol=0.02, predictionCol="cluster_number").fit(points).transform(points)
+    else:
+        assigned = points.withColumn("cluster_number", F.lit(0))
+    # The model's centres are one step behind its last assignment, so the means are taken anew: a row per group.
+    means = assigned.groupBy("cluster_number").agg(*[F.avg(name).alias(f"mean_{name}") for name in DEBTOR_TRAITS])
+    distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in DEBTOR_TRAITS)
+    placed = assigned.join(F.broadcast(means), "cluster_number")
+    return placed.selectExpr("id_client", "cluster_number", f"{distance} AS squared_distance")
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each client resembles those who have churned."""
+    clients = client_mart(**load_current(spark, data_dir, *CLIENT_MART_TABLES))
+    return score_churn(clients, contract_mart(**load_current(spark, data_dir, "contrats")))
+
+
+def risk_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A risk score for every client, estimated where the source's is missing or out of range."""
+    return impute_scores(client_mart(**load_current(spark, data_dir, *CLIENT_MART_TABLES)))
+
+
+def debtor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups of debtors with similar billing, recovery and arrears, one for each collection strategy."""
+    return group_debtors(client_mart(**load_current(spark, data_dir, "clients", "factures", "paiements", "impayes")))
