@@ -18,7 +18,7 @@ from dunlake.plans.refresh import run_refresh
 from dunlake.plans.silver import SILVER_ORDER, run_silver
 from dunlake.session import build_session
 from dunlake.sources.api import ApiClient
-from dunlake.sources.archive import read_responses
+from dunlake.sources.archive import read_archives, read_responses
 from dunlake.streaming.monitors import LandingMonitor, RiskAlerts
 from dunlake.streaming.reminders import ReminderBursts, ReminderPaymentMatches
 from dunlake.streaming.silver import LiveAging, SilverUpsert, VersionFeed
@@ -75,7 +75,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume a streaming job over an inbox of Parquet snapshots."""
     job = STREAMS[args.job](spark, args.folder)
     if args.backfill:
-        job.backfill(args.backfill, args.inbox)
+        job.backfill(read_archives(spark, args.backfill, *job.inputs), args.inbox)
     job.start(args.inbox, **({"processingTime": args.every} if args.every else {})).awaitTermination()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from dunlake.functions.names import quoted
+from dunlake.operators.frames import aggregate_by
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -26,15 +27,16 @@ def least_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 def latest_copies(rows: DataFrame, content: Sequence[str], day: str, instant: str) -> DataFrame:
     """One row per distinct ``content``, with the greatest (``day``, ``instant``) among its copies."""
     # As one number the pair has a fixed width, which lets Spark aggregate by hashing instead of sorting.
-    recency = F.expr(f"CAST(unix_date({day}) AS DECIMAL(10, 0)) * {10**20} + unix_micros({instant})")
-    # Grouping turns -0.0 into 0.0, so zeros are told apart by their text and floats are taken from a copy.
-    floats = [name for name in content if isinstance(rows.schema[name].dataType, (DoubleType, FloatType))]
-    zero_texts = [F.expr(f"CASE WHEN {name} = 0 THEN CAST({name} AS STRING) END") for name in map(quoted, floats)]
-    originals = {name: f"_float_{number}" for number, name in enumerate(floats)}
-    grouped = rows.groupBy(*map(quoted, content), *zero_texts).agg(
-        F.max(day).alias(day),
-        F.max_by(instant, recency).alias(instant),
-        *[F.first(quoted(name)).alias(original) for name, original in originals.items()],
-    )
-    kept = [f"{quoted(originals.get(name, name))} AS {quoted(name)}" for name in content]
-    return grouped.selectExpr(*kept, day, instant)
+    recency = f"CAST(unix_date({day}) AS DECIMAL(10, 0)) * {10**20} + unix_micros({instant})"
+    aggregates = [f"max({day}) AS {day}", f"max_by({instant}, {recency}) AS {instant}"]
+    keys = []
+    for position, name in enumerate(content):
+        column = quoted(name)
+        if isinstance(rows.schema[name].dataType, (DoubleType, FloatType)):
+            # Grouping turns -0.0 into 0.0, so zeros are told apart by their text and the value is taken from a copy.
+            keys.append(f"struct({column}, IF({column} = 0, string({column}), NULL)) AS _float_{position}")
+            aggregates.append(f"first({column}) AS {column}")
+        else:
+            keys.append(column)
+    merged = aggregate_by(rows, list(map(F.expr, keys)), *map(F.expr, aggregates))
+    return merged.selectExpr(*map(quoted, content), day, instant)

@@ -23,7 +23,18 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Spark pushes each filter below a plain projection, together with its own copy of the expression. No filter
     can pass ``inline``.
     """
-    return rows.select(F.inline(F.array(F.struct(*columns))))
+    return rows.select(*columns).selectExpr("inline(array(struct(*)))")
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """``groupBy(*keys).agg(*aggregates)`` for text keys that form millions of groups.
+
+    Packed in a struct, the keys bypass Spark's small first-level hash map. That map is full after the first rows
+    and is then searched in vain for all others. Unpacking them with ``inline`` keeps later expressions out of the
+    aggregate, which would lose its generated code to any that has none.
+    """
+    groups = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return groups.selectExpr("inline(array(_keys))", "* EXCEPT (_keys)")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

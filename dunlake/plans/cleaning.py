@@ -36,7 +36,7 @@ def business_columns(raw: DataFrame) -> list[str]:
 
 def clean_columns(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """Clean every top-level text column, or ``only`` some; numbers and nested values pass through."""
-    text = set(text_columns(rows) if only is None else only)
+    text = [name for name in text_columns(rows) if only is None or name in only]
     cleaned = [clean_column(name).alias(name) if name in text else quoted(name) for name in rows.columns]
     return computed_once(rows, *cleaned)
 
@@ -46,6 +46,11 @@ def is_test_client(client_id: Column) -> Column:
     return client_id.cast("string").isin(*TEST_CLIENT_IDS)
 
 
+def of_real_clients(cleaned: DataFrame) -> DataFrame:
+    """The cleaned rows whose ``client_id`` is neither null nor a test account's."""
+    return cleaned.where(~is_test_client(F.col("client_id")))
+
+
 def has_valid_amount(rows: DataFrame) -> Column:
     """Whether a row's ``montant`` is a finite number of at least 0; true in a table without that column."""
     if "montant" not in rows.columns:
@@ -64,7 +69,7 @@ def clean_versions(raw: DataFrame) -> DataFrame:
     landing = ["eventdate AS snapshot_date", "landed_at"] if "landed_at" in raw.columns else []
     rows = clean_columns(raw.selectExpr(*map(quoted, business), *landing))
     if "client_id" in business:
-        rows = rows.where(~is_test_client(F.col("client_id")))
+        rows = of_real_clients(rows)
     return rows.withColumn("record_id", content_hash(business))
 
 

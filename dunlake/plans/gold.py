@@ -48,7 +48,10 @@ def write_mart(rows: DataFrame, gold_dir: str, mart: str, run_date: date) -> Dat
     if mart == "gold_kpis_globaux":
         columns.append(F.current_timestamp().alias("date_generation"))
     stamped = rows.select(*columns)
-    nb_rows = write_table(stamped, f"{gold_dir}/{mart}", PARTITION_COLUMNS[mart])
+    if partition_column := PARTITION_COLUMNS[mart]:
+        # Otherwise every task leaves a small file in every partition. A large partition is still split among tasks.
+        stamped = stamped.hint("rebalance", partition_column)
+    nb_rows = write_table(stamped, f"{gold_dir}/{mart}", partition_column)
     logger.info("gold: wrote %d rows to %s", nb_rows, mart)
     return read_table(rows.sparkSession, f"{gold_dir}/{mart}", schema=stamped.schema)
 

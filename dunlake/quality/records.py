@@ -17,17 +17,21 @@ from dunlake.catalog import (
     TABLES,
 )
 from dunlake.functions.casts import AMOUNT, as_amount
-from dunlake.operators.frames import stack
+from dunlake.functions.measures import content_hash
+from dunlake.functions.text import clean_column
+from dunlake.operators.frames import aggregate_by, computed_once, stack
+from dunlake.operators.joins import lookup
 from dunlake.plans.cleaning import (
     business_columns,
     clean_columns,
-    clean_versions,
     has_valid_amount,
     is_test_client,
     load_current,
+    of_real_clients,
     winning_versions,
 )
-from dunlake.sources.archive import read_archive
+from dunlake.sources.archive import read_archive, read_archives
+from dunlake.storage import materialize
 
 # Each table whose key other tables quote, with those tables.
 QUOTED_BY = {
@@ -77,24 +81,29 @@ def row_fates(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def key_conflicts(raw: DataFrame, table: str) -> DataFrame:
-    """Keys that one snapshot delivers with different cleaned contents, and the columns that differ."""
-    key = KEYS[table]
-    others = sorted(set(business_columns(raw)) - {key})
-    delivery = [key, "snapshot_date", "landed_at"]
-    versions = clean_versions(raw).where(F.col(key).isNotNull())
+    """Keys that one snapshot delivers with different cleaned contents, and the columns that differ.
+
+    Few keys come twice in a snapshot. They are found from the key column alone, and only their rows are cleaned.
+    """
+    others = sorted(set(business_columns(raw)) - {KEYS[table]})
+    delivery = ["business_key", "eventdate", "landed_at"]
+    keyed = [clean_column(KEYS[table]).alias("business_key"), "eventdate", "landed_at"]
+    repeated = aggregate_by(computed_once(raw, *keyed), delivery, F.count("*").alias("copies")).where("copies > 1")
+    repeated = materialize(repeated.select(*delivery))
+    suspects = lookup(computed_once(raw, *keyed, *others), repeated, delivery, "semi")
+    versions = of_real_clients(clean_columns(suspects, only=others))
     differing = ", ".join(
         f"IF(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)" for name in others
     )
     return (
-        versions.groupBy(*delivery)
+        versions.withColumn(KEYS[table], F.col("business_key"))
+        .groupBy(F.lit(table).alias("table_name"), *delivery)
         .agg(
             F.count("*").alias("nb_rows"),
-            F.count_distinct("record_id").alias("nb_versions"),
+            F.count_distinct(content_hash(business_columns(raw))).alias("nb_versions"),
             F.expr(f"concat_ws(',', {differing}) AS differing_columns"),
         )
         .where("nb_versions > 1")
-        .withColumnsRenamed({key: "business_key", "snapshot_date": "eventdate"})
-        .select(F.lit(table).alias("table_name"), "*")
     )
 
 
@@ -108,7 +117,7 @@ def orphans(silver: Mapping[str, DataFrame]) -> DataFrame:
         mentions.append(ids.withColumn("table_name", F.lit(table)))
     # One aggregate per id counts its rows in every table, the table that it is the key of among them.
     counts = [F.expr(f"count_if(table_name = '{table}') AS {table}") for table in silver]
-    per_id = stack(mentions).groupBy("column_name", "missing_id").agg(*counts)
+    per_id = aggregate_by(stack(mentions), ["column_name", "missing_id"], *counts)
     is_missing = " OR ".join(f"(column_name = '{KEYS[target]}' AND {target} = 0)" for target in QUOTED_BY)
     return (
         per_id.where(is_missing)
@@ -140,7 +149,7 @@ def stray_labels(silver: Mapping[str, DataFrame]) -> DataFrame:
 
 def silver_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the archive has more rows than silver: the fate of every raw row, by table and snapshot day."""
-    return row_fates({table: read_archive(spark, data_dir, table) for table in TABLES})
+    return row_fates(read_archives(spark, data_dir, *TABLES))
 
 
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.catalog import TABLES
 from dunlake.functions.casts import as_amount, as_date, as_int
 from dunlake.functions.names import quoted, text_columns
 from dunlake.functions.text import clean_text, is_categorical, is_plainly_clean, repair_encoding
-from dunlake.operators.frames import computed_once, small_frame, stack
+from dunlake.operators.frames import aggregate_by, computed_once, stack
 from dunlake.plans.cleaning import load_current
-from dunlake.sources.archive import read_archive
+from dunlake.sources.archive import read_archives
 
 # The columns that hold names and free text, where a broken encoding shows.
 PROSE_COLUMNS = {"clients": ("nom", "prenom"), "litiges": ("motif",)}
@@ -29,48 +29,57 @@ TYPED_COLUMNS = {
 }
 
 
-def _cells(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    return stack(
-        tables[table]
-        .unpivot([], list(map(quoted, names)), "column_name", "raw_value")
-        .withColumn("table_name", F.lit(table))
-        for table, names in columns.items()
-    )
+class _Cells:
+    """The text of several tables as one long table: a ``raw_value`` per row and column, by default of every column.
+
+    A cell's column travels as a number, since its table and column names would be longer than most values.
+    """
 
+    def __init__(self, tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]] | None = None):
+        self._columns: list[tuple[str, str]] = []
+        unpivoted = []
+        for table, rows in tables.items():
+            names = columns[table] if columns else text_columns(rows)
+            pairs = ", ".join(f"{number}, {quoted(name)}" for number, name in enumerate(names, len(self._columns)))
+            unpivoted.append(rows.selectExpr(f"stack({len(names)}, {pairs}) AS (column_number, raw_value)"))
+            self._columns += [(table, name) for name in names]
+        self._rows = stack(unpivoted)
 
-def _count_values(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("table_name", "column_name", "raw_value").agg(F.count("*").alias("nb_rows"))
+    def is_category(self) -> Column:
+        return F.lit([is_categorical(name) for _, name in self._columns])[F.col("column_number")]
 
+    def counted(self, where: Column | str = "true") -> DataFrame:
+        """The distinct values of each column, with the ``nb_rows`` that hold them."""
+        return aggregate_by(self._rows.where(where), ["column_number", "raw_value"], F.count("*").alias("nb_rows"))
 
-def _is_category(columns: Mapping[str, Sequence[str]]) -> Column:
-    return F.col("column_name").isin([name for names in columns.values() for name in names if is_categorical(name)])
+    def cleaned(self, where: Column | str = "true") -> DataFrame:
+        """The ``counted`` values, each with its ``clean_value``."""
+        values = computed_once(self.counted(where), "*", clean_text("raw_value").alias("clean_value"))
+        cased = F.when(self.is_category(), F.lower("clean_value")).otherwise(F.col("clean_value"))
+        return values.withColumn("clean_value", cased)
 
+    def every_column(self) -> DataFrame:
+        """One row per ``column_number``."""
+        return self._rows.sparkSession.range(len(self._columns), numPartitions=1).selectExpr("int(id) AS column_number")
 
-def _with_clean_value(values: DataFrame, is_category: Column) -> DataFrame:
-    cleaned = computed_once(values, "*", clean_text("raw_value").alias("clean_value"))
-    return cleaned.withColumn("clean_value", F.when(is_category, F.lower("clean_value")).otherwise(F.col("clean_value")))
+    def named(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``table_name`` and ``column_name`` in the place of ``column_number``."""
+        tables, names = (F.lit(list(part))[F.col("column_number")] for part in zip(*self._columns))
+        return rows.select(tables.alias("table_name"), names.alias("column_name"), "*").drop("column_number")
 
 
 def changed_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw text value that cleaning changes, with what it becomes and how many rows hold it."""
-    columns = {table: text_columns(rows) for table, rows in tables.items()}
-    is_category = _is_category(columns)
+    cells = _Cells(tables)
     # Ids and dates that are plainly clean make up most cells; dropping them first keeps them out of the shuffle.
-    suspects = _cells(tables, columns).where(is_category | ~is_plainly_clean("raw_value"))
-    return (
-        _with_clean_value(_count_values(suspects), is_category)
-        .where("NOT raw_value <=> clean_value")
-        .select("table_name", "column_name", "raw_value", "clean_value", "nb_rows")
-    )
+    suspects = cells.cleaned(cells.is_category() | ~is_plainly_clean("raw_value"))
+    changed = suspects.where("NOT raw_value <=> clean_value")
+    return cells.named(changed.select("column_number", "raw_value", "clean_value", "nb_rows"))
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text column: its nulls, disguised blanks, repairs and changes, and its distinct values before and after."""
-    columns = {table: text_columns(rows) for table, rows in tables.items()}
-    values = _with_clean_value(_count_values(_cells(tables, columns)), _is_category(columns))
-    # A weightless row per column keeps the columns of an empty table in the profile.
-    every_column = [(table, name, 0) for table, names in columns.items() for name in names]
-    blanks = small_frame(values.sparkSession, every_column, "table_name string, column_name string, nb_rows bigint")
+    cells = _Cells(tables)
     conditions = {
         "nb_rows": F.lit(True),
         "nb_null": F.expr("raw_value IS NULL"),
@@ -78,53 +87,50 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "nb_repaired": repair_encoding("raw_value") != F.col("raw_value"),
         "nb_changed": F.expr("NOT raw_value <=> clean_value"),
     }
-    per_clean_value = (
-        stack([values, blanks])
-        .groupBy("table_name", "column_name", "clean_value")
-        .agg(
-            *[F.sum(F.when(met, F.col("nb_rows")).otherwise(0)).alias(name) for name, met in conditions.items()],
-            F.count("raw_value").alias("nb_distinct_raw"),
-        )
+    # A weightless row per column keeps the columns of an empty table in the profile.
+    values = stack([cells.cleaned(), cells.every_column().withColumn("nb_rows", F.lit(0))])
+    per_clean_value = aggregate_by(
+        values,
+        ["column_number", "clean_value"],
+        *[F.sum(F.when(met, F.col("nb_rows")).otherwise(0)).alias(name) for name, met in conditions.items()],
+        F.count("raw_value").alias("nb_distinct_raw"),
     )
-    return per_clean_value.groupBy("table_name", "column_name").agg(
+    per_column = per_clean_value.groupBy("column_number").agg(
         *[F.sum(name).alias(name) for name in (*conditions, "nb_distinct_raw")],
         F.count("clean_value").alias("nb_distinct_clean"),
     )
+    return cells.named(per_column)
 
 
 def clean_text_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived text value that cleaning changes, and what it becomes."""
-    return changed_values({table: read_archive(spark, data_dir, table) for table in TABLES})
+    return changed_values(read_archives(spark, data_dir, *TABLES))
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality profile of every archived text column."""
-    return profile_columns({table: read_archive(spark, data_dir, table) for table in TABLES})
+    return profile_columns(read_archives(spark, data_dir, *TABLES))
 
 
 def repair_mojibake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw name and dispute text with its encoding repaired; ``still_garbled`` marks text misread twice."""
-    tables = {table: read_archive(spark, data_dir, table) for table in PROSE_COLUMNS}
-    return (
-        _count_values(_cells(tables, PROSE_COLUMNS))
-        .where("raw_value IS NOT NULL")
-        .withColumn("repaired", repair_encoding("raw_value"))
-        .select(
-            "column_name",
-            "raw_value",
-            "repaired",
-            F.expr("repaired != raw_value AS changed"),
-            (repair_encoding("repaired") != F.col("repaired")).alias("still_garbled"),
-            "nb_rows",
-        )
+    cells = _Cells(read_archives(spark, data_dir, *PROSE_COLUMNS), PROSE_COLUMNS)
+    values = cells.named(cells.counted("raw_value IS NOT NULL"))
+    return values.withColumn("repaired", repair_encoding("raw_value")).select(
+        "column_name",
+        "raw_value",
+        "repaired",
+        F.expr("repaired != raw_value AS changed"),
+        (repair_encoding("repaired") != F.col("repaired")).alias("still_garbled"),
+        "nb_rows",
     )
 
 
 def cast_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver text that the client mart computes with, and the amount, number or date that it reads as."""
-    values = _count_values(_cells(load_current(spark, data_dir, *TYPED_COLUMNS), TYPED_COLUMNS))
+    cells = _Cells(load_current(spark, data_dir, *TYPED_COLUMNS), TYPED_COLUMNS)
     column = F.col("column_name")
-    return values.where("raw_value IS NOT NULL").select(
+    return cells.named(cells.counted("raw_value IS NOT NULL")).select(
         "column_name",
         F.col("raw_value").alias("text_value"),
         F.when(column.startswith("montant"), as_amount("raw_value")).alias("as_amount"),

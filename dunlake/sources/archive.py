@@ -23,6 +23,11 @@ def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(bronze_schema(table)).parquet(f"{data_dir}/bronze_{table}.parquet")
 
 
+def read_archives(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
+    """The archived snapshots of several tables, by name."""
+    return {table: read_archive(spark, data_dir, table) for table in tables}
+
+
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded answers of the paged API, one row per request."""
     return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir}/api_pages.parquet")

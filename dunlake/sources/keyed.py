@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from dunlake.operators.dedup import first_per_key
-from dunlake.operators.frames import empty_frame
+from dunlake.operators.frames import aggregate_by, empty_frame
 from dunlake.storage import Storage
 
 _WRITE_NUMBER = "_write_number"
@@ -100,7 +100,7 @@ class BatchLog:
         # One aggregate both drops copies before the shuffle and finds the rows that are already stored.
         flagged = rows.select(*names, F.lit(False).alias("_seen"))
         flagged = self.read(before=batch_id).withColumn("_seen", F.lit(True)).union(flagged)
-        return self.append(flagged.groupBy(*names).agg(F.max("_seen").alias("_seen")).where("NOT _seen"), batch_id)
+        return self.append(aggregate_by(flagged, names, F.max("_seen").alias("_seen")).where("NOT _seen"), batch_id)
 
     @staticmethod
     def _folder(batch_id: int) -> str:

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,15 +38,16 @@ class SnapshotJob(ABC):
     is written so that a repeat changes nothing, which makes the results exactly-once.
     """
 
-    tables: ClassVar[tuple[str, ...]]
+    # The tables that the job reads, each with the business columns that it needs.
+    inputs: ClassVar[Mapping[str, Sequence[str]]]
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The one stream that ``store`` receives, from the raw streams of ``tables``."""
-        return streams[0]
+    @abstractmethod
+    def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+        """The one stream that ``store`` receives, from the raw streams of the ``inputs``."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,9 +59,9 @@ class SnapshotJob(ABC):
 
     def start(self, inbox: str, max_bytes_per_batch: int | None = None, **trigger: str | bool) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint. By default it ends once the inbox is drained."""
-        streams = [read_inbox(self.spark, inbox, table, max_bytes_per_batch) for table in self.tables]
+        streams = self._needed(lambda table: read_inbox(self.spark, inbox, table, max_bytes_per_batch))
         return (
-            self.prepare(*streams)
+            self.prepare(streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -67,24 +69,19 @@ class SnapshotJob(ABC):
             .start()
         )
 
-    def backfill(self, data_dir: str, inbox: str, waves: int = BACKFILL_WAVES) -> Self:
-        """Give the job its history: deliver the archive to ``inbox`` in landing order and drain it after each wave."""
-        archive = {table: read_archive(self.spark, data_dir, table) for table in self.tables}
-        landing_time = F.unix_micros("landed_at")
-        times = stack(raw.select("landed_at") for raw in archive.values())
-        ends = times.agg(F.percentile_approx(landing_time, [wave / waves for wave in range(1, waves + 1)], 100))
-        wave_number = sum([(landing_time > end).cast("int") for end in (ends.first()[0] or [])[:-1]], F.lit(0))
-
+    def backfill(self, history: Mapping[str, DataFrame], inbox: str, waves: int = BACKFILL_WAVES) -> Self:
+        """Deliver past raw rows, by table, to ``inbox`` in landing order, and drain it after each wave."""
+        wave_number = _wave_number(history.values(), waves)
         delivery = uuid.uuid4().hex
         staging = f"{inbox}/_staging/{delivery}"
 
         def stage(table: str) -> None:
-            archive[table].withColumn("wave", wave_number).write.partitionBy("wave").parquet(f"{staging}/{table}")
+            history[table].withColumn("wave", wave_number).write.partitionBy("wave").parquet(f"{staging}/{table}")
 
-        side_by_side(self.spark, stage, self.tables)
+        side_by_side(self.spark, stage, history)
         storage = Storage(self.spark, inbox)
         for wave in range(waves):
-            for table in self.tables:
+            for table in history:
                 if storage.exists(f"{staging}/{table}/wave={wave}"):
                     storage.move(f"{staging}/{table}/wave={wave}", f"{inbox}/{table}/backfill-{delivery}-{wave}")
             self.start(inbox).awaitTermination()
@@ -92,6 +89,19 @@ class SnapshotJob(ABC):
 
     @classmethod
     def over_archive(cls, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Backfill a new job in a scratch folder and return its result."""
+        """Backfill a new job, with a scratch folder and an inbox of its own, and return its result."""
         folder = scratch_folder(spark, "stream")
-        return cls(spark, folder).backfill(data_dir, f"{folder}/inbox").read()
+        history = cls._needed(lambda table: read_archive(spark, data_dir, table))
+        return cls(spark, folder).backfill(history, f"{folder}/inbox").read()
+
+    @classmethod
+    def _needed(cls, read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        return {table: read(table).select(*names, "eventdate", "landed_at") for table, names in cls.inputs.items()}
+
+
+def _wave_number(history: Iterable[DataFrame], waves: int) -> Column:
+    """Which wave a raw row belongs to, when each wave takes about as many snapshots."""
+    landing_time = F.unix_micros("landed_at")
+    landings = stack(raw.select("landed_at") for raw in history).distinct()
+    ends = landings.agg(F.percentile_approx(landing_time, [wave / waves for wave in range(1, waves + 1)])).first()[0]
+    return sum([(landing_time > end).cast("int") for end in (ends or [])[:-1]], F.lit(0))

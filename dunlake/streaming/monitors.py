@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from dunlake.catalog import RISK_DAYS
 from dunlake.functions.casts import as_int
 from dunlake.functions.dates import utc_date
 from dunlake.operators.frames import stack
-from dunlake.plans.cleaning import clean_columns, is_test_client
+from dunlake.plans.cleaning import clean_columns, is_test_client, of_real_clients
 from dunlake.sources.keyed import KeyedTable
 from dunlake.streaming.job import SnapshotJob
 
@@ -40,18 +41,15 @@ class _RunningAggregate(SnapshotJob):
 class LandingMonitor(_RunningAggregate):
     """Counts the rows that land per table and UTC hour, those without a usable client and those that come late."""
 
-    tables = ("factures", "paiements", "mouvements_financiers")
+    inputs = dict.fromkeys(("factures", "paiements", "mouvements_financiers"), ("client_id",))
     keys = ("table_name", "window_start")
     columns = (
         "table_name string, window_start timestamp, "
         "nb_rows bigint, nb_null_client bigint, nb_test_client bigint, nb_late bigint"
     )
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        arrivals = stack(
-            stream.select(F.lit(table).alias("table_name"), "client_id", "eventdate", "landed_at")
-            for table, stream in zip(self.tables, streams)
-        )
+    def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+        arrivals = stack(stream.withColumn("table_name", F.lit(table)) for table, stream in streams.items())
         hour = F.expr("timestamp_seconds(floor(unix_seconds(landed_at) / 3600) * 3600) AS window_start")
         return (
             clean_columns(arrivals, only=["client_id"])
@@ -71,15 +69,14 @@ class RiskAlerts(_RunningAggregate):
     An older snapshot that lands late corrects the alert in place. Alerts are never withdrawn.
     """
 
-    tables = ("impayes",)
+    inputs = {"impayes": ("client_id", "jours_retard")}
     keys = ("client_id", "niveau")
     columns = "client_id string, niveau string, first_eventdate date, jours_retard int"
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        items = clean_columns(streams[0].select("client_id", "jours_retard", "eventdate"))
+    def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         thresholds = F.create_map(*[F.lit(part) for level in ALERT_LEVELS for part in (level, RISK_DAYS[level])])
         return (
-            items.where(~is_test_client(F.col("client_id")))
+            of_real_clients(clean_columns(streams["impayes"]))
             .withColumn("days_late", as_int("jours_retard"))
             .select("*", F.explode(thresholds).alias("niveau", "threshold"))
             .where("days_late > threshold")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +12,7 @@ from dunlake.analytics.documents import dated_reminders
 from dunlake.functions.casts import as_date
 from dunlake.functions.dates import period_number
 from dunlake.operators.frames import stack
-from dunlake.plans.cleaning import clean_columns, is_test_client
+from dunlake.plans.cleaning import clean_columns, of_real_clients
 from dunlake.sources.keyed import BatchLog, KeyedTable
 from dunlake.streaming.job import SnapshotJob
 
@@ -18,10 +20,6 @@ MATCH_DAYS = 14
 BURST_GAP_DAYS = 7
 
 
-def _of_real_clients(raw: DataFrame, *columns: str) -> DataFrame:
-    return clean_columns(raw.select("client_id", *columns)).where(~is_test_client(F.col("client_id")))
-
-
 def match_events(events: DataFrame) -> DataFrame:
     """The reminder and payment events of one invoice, at most ``MATCH_DAYS`` apart, of which one ``is_new``.
 
@@ -49,7 +47,10 @@ def match_events(events: DataFrame) -> DataFrame:
 class ReminderPaymentMatches(SnapshotJob):
     """Appends each pair of a reminder and a payment that follows it on the same invoice, whichever comes first."""
 
-    tables = ("relances", "paiements")
+    inputs = {
+        "relances": ("relance_id", "date_relance", "facture_id", "client_id"),
+        "paiements": ("paiement_id", "date_paiement", "facture_id", "client_id"),
+    }
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -61,14 +62,13 @@ class ReminderPaymentMatches(SnapshotJob):
         self._events = BatchLog(spark, f"{folder}/events", StructType.fromDDL(events))
         self._matches = BatchLog(spark, f"{folder}/matches", StructType.fromDDL(matches))
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        sides = zip(streams, ("relance_id", "paiement_id"), ("date_relance", "date_paiement"), (True, False))
-        return stack(
-            _of_real_clients(raw, key, "facture_id", day).select(
-                F.lit(is_reminder).alias("is_reminder"), F.col(key).alias("id"), "facture_id", as_date(day).alias("day")
-            )
-            for raw, key, day, is_reminder in sides
-        ).dropna()
+    def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+        reminders = streams["relances"].withColumnsRenamed({"relance_id": "id", "date_relance": "day"})
+        payments = streams["paiements"].withColumnsRenamed({"paiement_id": "id", "date_paiement": "day"})
+        events = reminders.selectExpr("*", "true AS is_reminder").unionByName(
+            payments.selectExpr("*", "false AS is_reminder")
+        )
+        return of_real_clients(clean_columns(events)).withColumn("day", as_date("day")).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self._events.append_unseen(batch, batch_id).withColumn("is_new", F.lit(True))
@@ -102,7 +102,7 @@ class ReminderBursts(SnapshotJob):
     together. Other clients' are not touched.
     """
 
-    tables = ("relances",)
+    inputs = {"relances": ("relance_id", "date_relance", "client_id")}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -111,8 +111,8 @@ class ReminderBursts(SnapshotJob):
         self._contacts = BatchLog(spark, f"{folder}/contacts", StructType.fromDDL(contacts))
         self._bursts = KeyedTable(spark, f"{folder}/bursts", StructType.fromDDL(bursts), ["client_id"])
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        return dated_reminders(_of_real_clients(streams[0], "relance_id", "date_relance"))
+    def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+        return dated_reminders(of_real_clients(clean_columns(streams["relances"])))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self._contacts.append_unseen(batch, batch_id)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from dunlake.catalog import record_schema
+from dunlake.catalog import COLUMNS, record_schema
 from dunlake.plans.cleaning import clean_versions
 from dunlake.plans.incremental import MergedSilver
 from dunlake.plans.marts import aging_mart
@@ -16,11 +18,15 @@ from dunlake.streaming.job import SnapshotJob
 class SilverUpsert(SnapshotJob):
     """Upserts each batch of payments into stored silver."""
 
-    tables = ("paiements",)
+    inputs = {"paiements": COLUMNS["paiements"]}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.silver = MergedSilver(spark, f"{folder}/silver/{self.tables[0]}", self.tables[0])
+        [table] = self.inputs
+        self.silver = MergedSilver(spark, f"{folder}/silver/{table}", table)
+
+    def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+        return streams[self.silver.table]
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.silver.merge(batch)
@@ -36,7 +42,7 @@ class LiveAging(SilverUpsert):
     versions out one by one would touch as many rows, and distinct clients cannot be subtracted.
     """
 
-    tables = ("impayes",)
+    inputs = {"impayes": COLUMNS["impayes"]}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -57,14 +63,14 @@ class VersionFeed(SnapshotJob):
     would send all copies of a version to one task.
     """
 
-    tables = ("contrats",)
+    inputs = {"contrats": COLUMNS["contrats"]}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._feed = BatchLog(spark, f"{folder}/versions", record_schema(self.tables[0]).add("record_id", StringType()))
+        self._feed = BatchLog(spark, f"{folder}/versions", record_schema("contrats").add("record_id", StringType()))
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        return clean_versions(streams[0].drop("eventdate", "landed_at"))
+    def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
+        return clean_versions(streams["contrats"].drop("eventdate", "landed_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._feed.append_unseen(batch, batch_id)

@@ -13,7 +13,7 @@ from dunlake.plans.ingest import pull_api, run_ingest, run_summary
 from dunlake.sources.api import ApiClient, http_get
 from dunlake.sources.archive import RESPONSE_SCHEMA
 from dunlake.sources.landing import landed_counts, read_landed
-from dunlake.sources.pages import Page, read_page, record_texts
+from dunlake.sources.pages import Page, read_page
 from tests.support import in_order, rows_of
 
 DAY = date(2025, 7, 1)
@@ -38,14 +38,21 @@ def test_unreadable_bodies(body):
     assert read_page(body) is None
 
 
+def test_a_body_that_is_cut_short_or_lacks_any_separator_is_unreadable():
+    body = '{"donnees":[{"a":[1,"x"]},{}],"a_page_suivante":true}'
+    damaged = [body[:end] for end in range(len(body))] + [body.replace("{}", "{},"), body.replace("x", "\n")]
+    damaged += [body[:at] + body[at + 1 :] for at, character in enumerate(body) if character in '{}[]:,"']
+    assert read_page(body) and not any(map(read_page, damaged))
+
+
 def test_only_json_true_leads_to_a_next_page():
-    assert read_page('{"a_page_suivante": "true", "total_pages": "3"}') == Page(0, False, 0)
-    assert read_page(page({}, 1, more=True, total_pages=3)) == Page(2, True, 3)
+    assert read_page('{"a_page_suivante": "true", "total_pages": "3"}') == Page([], False, 0)
+    assert read_page(page({}, 1, more=True, total_pages=3)) == Page(["{}", "1"], True, 3)
 
 
 def test_records_are_cut_out_as_sent():
     body = ' {"x": {"donnees": [0]},\r\n "donnees" : [ {"a":\n12.50, "b": "],\\n\\u00e9"} , 1E3,[], null ], "y": "]"}'
-    assert record_texts(body) == ['{"a":12.50, "b": "],\\n\\u00e9"}', "1E3", "[]", "null"]
+    assert read_page(body).records == ['{"a":12.50, "b": "],\\n\\u00e9"}', "1E3", "[]", "null"]
 
 
 def test_an_extraction_ends_at_the_first_page_that_does_not_lead_on(spark, tmp_path):
