@@ -20,11 +20,15 @@ from dunlake.sources.archive import read_archive
 GONE, MISLABELLED = "sorti", "invalide"
 
 
-def split_open_and_vanished(raw: DataFrame) -> DataFrame:
-    """The ageing mart, split into items that the last snapshot day still has and those that only silver keeps."""
+def items_with_open_flag(raw: DataFrame) -> DataFrame:
+    """Silver's unpaid items; ``open`` says that the last snapshot day still has the item, so it is not yet paid."""
     last_day = raw.agg(F.unix_date(F.max("eventdate"))).first()[0]
-    is_open = F.unix_date("snapshot_date") == F.lit(last_day)
-    items = aged_items(current_rows(raw, "impayes")).withColumns({"open": is_open, "amount": as_amount("montant_impaye")})
+    return current_rows(raw, "impayes").withColumn("open", F.unix_date("snapshot_date") == F.lit(last_day))
+
+
+def split_open_and_vanished(raw: DataFrame) -> DataFrame:
+    """The ageing mart, split into items that the source still has and those that only silver keeps."""
+    items = aged_items(items_with_open_flag(raw)).withColumn("amount", as_amount("montant_impaye"))
     return items.groupBy("bucket_anciennete").agg(
         F.expr("count(impaye_id) FILTER (WHERE open) AS nb_open"),
         F.expr("count(impaye_id) FILTER (WHERE NOT open) AS nb_vanished"),

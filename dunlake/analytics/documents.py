@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dunlake.catalog import ACTIVE_DISPUTE
 from dunlake.functions.casts import AMOUNT, as_amount, as_date
 
 
@@ -30,6 +31,11 @@ def dated_reminders(relances: DataFrame) -> DataFrame:
     return typed.where("relance_id IS NOT NULL AND date_relance IS NOT NULL")
 
 
+def disputed_invoices(litiges: DataFrame) -> DataFrame:
+    """The ``facture_id`` of each active dispute, with ``disputed`` true."""
+    return litiges.where(F.col("statut_litige").isin(*ACTIVE_DISPUTE)).selectExpr("facture_id", "true AS disputed")
+
+
 def typed_entries(mouvements_financiers: DataFrame) -> DataFrame:
     """Ledger entries with their date, and their amount in exact cents."""
     return mouvements_financiers.withColumns(

@@ -12,7 +12,7 @@ from dunlake.catalog import KEYS
 from dunlake.functions.measures import or_zero
 from dunlake.plans.cleaning import current_rows, daily_states
 from dunlake.plans.marts import client_mart
-from dunlake.sources.archive import read_archive
+from dunlake.sources.archive import read_archive, read_archives
 
 
 def follow_records(raw: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
@@ -97,7 +97,7 @@ def client_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_migration(spark: SparkSession, data_dir: str, since: date = date(2025, 3, 31)) -> DataFrame:
     """How clients have moved between risk levels since a snapshot day."""
-    bronze = {table: read_archive(spark, data_dir, table) for table in ("clients", "impayes")}
+    bronze = read_archives(spark, data_dir, "clients", "impayes")
 
     def mart(tables: Mapping[str, DataFrame]) -> DataFrame:
         return client_mart(**{table: current_rows(raw, table) for table, raw in tables.items()})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.analytics.documents import typed_invoices, typed_payments
+from dunlake.analytics.documents import disputed_invoices, typed_invoices, typed_payments
 from dunlake.functions.casts import AMOUNT, GRAND_TOTAL, as_amount, as_date, as_int
 from dunlake.operators.frames import stack
 from dunlake.operators.running import Slices, max_before, running_max, running_sum
@@ -23,12 +23,11 @@ def settle_invoices(factures: DataFrame, paiements: DataFrame, litiges: DataFram
         .groupBy("facture_id")
         .agg(F.count("*").alias("payments"), F.sum("montant_paye").alias("paid"), F.max("date_paiement").alias("last"))
     )
-    disputed = litiges.where("statut_litige IN ('ouvert', 'en cours')").selectExpr("facture_id", "true AS disputed")
     return (
         typed_invoices(factures)
         .where("facture_id IS NOT NULL")
         .join(paid, "facture_id", "left")
-        .join(disputed.distinct(), "facture_id", "left")
+        .join(disputed_invoices(litiges).distinct(), "facture_id", "left")
         .withColumn("reste", F.expr("montant_total - coalesce(paid, 0)").cast(GRAND_TOTAL))
         .selectExpr(
             "facture_id",

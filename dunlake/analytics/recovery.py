@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dunlake.analytics.documents import typed_invoices, typed_payments
+from dunlake.analytics.history import follow_records
 from dunlake.catalog import AGENCIES
 from dunlake.functions.casts import GRAND_TOTAL, TOTAL, as_amount
 from dunlake.functions.measures import or_zero
 from dunlake.operators.frames import stack
 from dunlake.plans.cleaning import load_current
 from dunlake.plans.marts import client_mart
+from dunlake.sources.archive import read_archive
 
 OTHER_AGENCY = "AUTRE"
 CURVE_MONTHS = 12
@@ -42,6 +44,23 @@ def allocate_recovery(dossiers_recouvrement: DataFrame, clients: DataFrame) -> D
     )
 
 
+def handovers(raw: DataFrame) -> DataFrame:
+    """The cases, and their debt, that pass from one valid agency to another between two snapshot days."""
+    return (
+        follow_records(raw, "dossiers_recouvrement", ["agence_recouvrement", "montant_total_dette"])
+        .selectExpr(
+            "next_day AS eventdate",
+            "state.agence_recouvrement AS from_agence",
+            "next_state.agence_recouvrement AS to_agence",
+            "next_state.montant_total_dette",
+        )
+        .where(F.col("from_agence").isin(*AGENCIES) & F.col("to_agence").isin(*AGENCIES))
+        .where("from_agence != to_agence")
+        .groupBy("eventdate", "from_agence", "to_agence")
+        .agg(F.count("*").alias("nb_dossiers"), or_zero(F.sum(as_amount("montant_total_dette"))).alias("montant_dette"))
+    )
+
+
 def recovery_curves(factures: DataFrame, paiements: DataFrame, months: int = CURVE_MONTHS) -> DataFrame:
     """For each month's invoices, what had been collected on them at every age from 0 to ``months`` months."""
     invoices = (
@@ -107,6 +126,11 @@ def agency_recovery_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate_recovery(cases, client_mart(clients, paiements=paiements))
 
 
+def agency_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that changed agency, which the agency mart credits wholly to the agency that has them now."""
+    return handovers(read_archive(spark, data_dir, "dossiers_recouvrement"))
+
+
 def vintage_recovery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's billing that was collected after zero to twelve months."""
     return recovery_curves(**load_current(spark, data_dir, "factures", "paiements"))

@@ -1,14 +1,18 @@
-"""What reminders achieve, judged by the payments that follow them."""
+"""What reminders achieve, judged by the payments that follow them, and where they are lacking."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.analytics.documents import dated_reminders, typed_payments
+from dunlake.analytics.aging import items_with_open_flag
+from dunlake.analytics.documents import dated_reminders, disputed_invoices, typed_payments
+from dunlake.functions.casts import as_amount, as_int
 from dunlake.operators.dedup import first_per_key
-from dunlake.operators.joins import nearest_event
+from dunlake.operators.frames import stack
+from dunlake.operators.joins import lookup, nearest_event
 from dunlake.plans.cleaning import load_current
+from dunlake.sources.archive import read_archive
 
 RESPONSE_DAYS = 30
 
@@ -47,6 +51,31 @@ def promise_outcomes(relances: DataFrame, paiements: DataFrame, within_days: int
     )
 
 
+def neglected_items(
+    items: DataFrame, relances: DataFrame, litiges: DataFrame, within_days: int = RESPONSE_DAYS
+) -> DataFrame:
+    """The open ``items`` over ``within_days`` days late, not disputed, and without a reminder in as many days.
+
+    Days count back from the item's snapshot. An item that names no invoice cannot have been reminded of.
+    """
+    follow_up = (
+        stack([dated_reminders(relances), disputed_invoices(litiges)])
+        .groupBy("facture_id")
+        .agg(F.max("date_relance").alias("derniere_relance"), F.bool_or("disputed").alias("disputed"))
+    )
+    overdue = (
+        items.withColumns({"montant_impaye": as_amount("montant_impaye"), "jours_retard": as_int("jours_retard")})
+        .where(f"open AND impaye_id IS NOT NULL AND jours_retard > {within_days}")
+        .select("impaye_id", "client_id", "facture_id", "montant_impaye", "jours_retard", "snapshot_date")
+    )
+    return (
+        lookup(overdue, follow_up, "facture_id")
+        .where("disputed IS NULL")
+        .where(f"derniere_relance IS NULL OR datediff(snapshot_date, derniere_relance) > {within_days}")
+        .drop("snapshot_date", "disputed")
+    )
+
+
 def payment_reminder_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reminder that gets the credit for each payment."""
     return attribute_payments(**load_current(spark, data_dir, "paiements", "relances"))
@@ -55,3 +84,9 @@ def payment_reminder_attribution(spark: SparkSession, data_dir: str) -> DataFram
 def promise_kept_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of promises to pay that are kept within thirty days, by month and channel."""
     return promise_outcomes(**load_current(spark, data_dir, "relances", "paiements"))
+
+
+def dunning_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collectors' call list: overdue, undisputed items whose invoice has had no reminder for thirty days."""
+    items = items_with_open_flag(read_archive(spark, data_dir, "impayes"))
+    return neglected_items(items, **load_current(spark, data_dir, "relances", "litiges"))

@@ -18,7 +18,7 @@ from dunlake.functions.measures import or_zero, percentage
 from dunlake.operators.dedup import first_per_key
 from dunlake.operators.frames import stack
 from dunlake.plans.cleaning import clean_versions, newest_first
-from dunlake.sources.archive import read_archive
+from dunlake.sources.archive import read_archives
 
 KPI_TABLES = ("clients", "factures", "paiements", "impayes", "litiges", "contrats")
 
@@ -105,4 +105,4 @@ def kpi_history(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's trend lines: the headline figures as of every archived snapshot day."""
-    return kpi_history({table: read_archive(spark, data_dir, table) for table in KPI_TABLES})
+    return kpi_history(read_archives(spark, data_dir, *KPI_TABLES))

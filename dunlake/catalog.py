@@ -43,6 +43,9 @@ TEST_CLIENT_IDS = ("999999", "9999999")
 AGING_BUCKETS = ("0-30 jours", "31-60 jours", "61-90 jours", "91-180 jours", "181-365 jours", "365+ jours")
 AGENCIES = ("Interne", "RecouvreTout", "Agence Alpha", "DebtCollect Pro")
 
+# The most days late in each ageing bucket but the last.
+AGING_LIMITS = (30, 60, 90, 180, 365)
+
 # Labels that the marts count, each with the mart column that holds its count.
 REMINDER_RESULTS = {
     "paiement effectue": "nb_paiements_suite_relance",
@@ -61,6 +64,9 @@ CONTRACT_STATUSES = {
     "suspendu": "nb_contrats_suspendus",
 }
 
+# A dispute in one of these states is still active.
+ACTIVE_DISPUTE = ("ouvert", "en cours")
+
 # Risk levels, worst first, each with the days late that must be exceeded; below them all a client is healthy.
 RISK_DAYS = {"CRITIQUE": 360, "ELEVE": 180, "MOYEN": 90, "FAIBLE": 30}
 HEALTHY = "SAIN"

@@ -1,24 +1,27 @@
-"""The command line: one subcommand per job. Each prints its report as JSON lines."""
+"""The command line: one subcommand per job. Jobs print their report as JSON lines."""
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import json
 import logging
-import pkgutil
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from dunlake.catalog import TABLES
+from dunlake.plans.archiving import run_archive
 from dunlake.plans.gold import run_gold
 from dunlake.plans.ingest import pull_api, run_ingest
 from dunlake.plans.refresh import run_refresh
-from dunlake.plans.silver import SILVER_ORDER, run_silver
+from dunlake.plans.silver import SILVER_ORDER, SilverRunError, build_silver, run_silver, silver_report
+from dunlake.reports import REPORTS
 from dunlake.session import build_session
 from dunlake.sources.api import ApiClient
-from dunlake.sources.archive import read_archives, read_responses
+from dunlake.sources.archive import read_archive, read_responses
 from dunlake.streaming.monitors import LandingMonitor, RiskAlerts
 from dunlake.streaming.reminders import ReminderBursts, ReminderPaymentMatches
 from dunlake.streaming.silver import LiveAging, SilverUpsert, VersionFeed
@@ -33,107 +36,177 @@ STREAMS = {
     "reminder-bursts": ReminderBursts,
 }
 
+_BRONZE_HELP = "folder that holds incoming/<table>"
+_ARCHIVE_HELP = "folder that holds bronze_<table>.parquet"
+
 
 def _print(report: DataFrame) -> list[Row]:
+    """Print a job's report, which has a row per table and run or day."""
     rows = report.collect()
     for row in rows:
         print(json.dumps(row.asDict(), default=str, ensure_ascii=False))
     return rows
 
 
-def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _source_options(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--api", metavar="URL", help="root URL of the source's API")
+    source.add_argument("--recorded", metavar="FOLDER", help="folder with recorded answers in api_pages.parquet")
+    command.add_argument("--header", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    command.add_argument("--page-size", type=int, default=ApiClient.page_size, help="records per request")
+    command.add_argument("--connections", type=int, default=ApiClient.connections, help="requests in flight")
+
+
+def _responses(spark: SparkSession, args: Namespace, tables: Sequence[str]) -> DataFrame:
     if args.recorded:
         return read_responses(spark, args.recorded)
     headers = {**ApiClient().headers, **dict(args.header)}
     client = ApiClient(page_size=args.page_size, connections=args.connections, headers=headers)
-    return pull_api(spark, args.api, getattr(args, "tables", TABLES), client)
+    return pull_api(spark, args.api, tables, client)
+
+
+def _run_date_option(command: ArgumentParser) -> None:
+    today = datetime.now(UTC).date()
+    command.add_argument("--run-date", type=date.fromisoformat, default=today, help="by default today in UTC")
+
 
+def _lake_options(command: ArgumentParser) -> None:
+    command.add_argument("--lake", required=True, help="folder that holds silver/<table>")
+    _run_date_option(command)
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
+
+def _ingest_options(command: ArgumentParser) -> None:
+    _source_options(command)
+    command.add_argument("--bronze", required=True, help=_BRONZE_HELP)
+    command.add_argument("--tables", nargs="+", default=TABLES)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Pull tables from the API into bronze. Exits with 1 if no table succeeded, so that cleaning need not follow."""
-    report = _print(run_ingest(_responses(spark, args), args.bronze, args.tables))
+    report = _print(run_ingest(_responses(spark, args, args.tables), args.bronze, args.tables))
     return 0 if any(row.statut == "ok" for row in report) else 1
 
 
-def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Clean the JSON snapshots into silver tables."""
-    options = {"infer_schema": not args.declared_columns, "multi_line": args.multi_line}
-    _print(run_silver(spark, args.bronze, args.lake, args.run_date, args.tables, **options))
+def _archive_options(command: ArgumentParser) -> None:
+    command.add_argument("--bronze", required=True, help=_BRONZE_HELP)
+    command.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
+    command.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
+    command.add_argument("--batch-bytes", type=int, help="commit after about this much input")
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Append newly landed JSON snapshots to the Parquet archive."""
+    _print(run_archive(spark, args.bronze, args.archive, args.tables, args.batch_bytes))
 
 
-def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
+def _silver_options(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--bronze", help=_BRONZE_HELP)
+    source.add_argument("--archive", help=_ARCHIVE_HELP)
+    _lake_options(command)
+    command.add_argument("--tables", nargs="+", default=SILVER_ORDER)
+    command.add_argument("--declared-columns", action="store_true", help="skip the pass that looks for new fields")
+    command.add_argument("--multi-line", action="store_true", help="each file holds one indented JSON array")
+
+
+def _silver(spark: SparkSession, args: Namespace) -> None:
+    """Clean the snapshots into silver tables. The report is also printed when a table fails."""
+    try:
+        if args.archive:
+            bronze = partial(read_archive, spark, args.archive)
+            _print(silver_report(spark, build_silver(spark, bronze, args.lake, args.run_date, args.tables)))
+        else:
+            options = {"infer_schema": not args.declared_columns, "multi_line": args.multi_line}
+            _print(run_silver(spark, args.bronze, args.lake, args.run_date, args.tables, **options))
+    except SilverRunError as error:
+        _print(silver_report(spark, error.outcomes))
+        raise
+
+
+def _gold_options(command: ArgumentParser) -> None:
+    _lake_options(command)
+    command.add_argument("--gold", required=True, help="folder that holds the marts")
+
+
+def _gold(spark: SparkSession, args: Namespace) -> None:
     """Build the seven marts from the silver tables."""
     _print(run_gold(spark, args.lake, args.gold, args.run_date))
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh_options(command: ArgumentParser) -> None:
+    _source_options(command)
+    _lake_options(command)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, silver and gold in one folder."""
-    _print(run_refresh(_responses(spark, args), args.lake, args.run_date).report)
+    _print(run_refresh(_responses(spark, args, TABLES), args.lake, args.run_date).report)
+
 
+def _stream_options(command: ArgumentParser) -> None:
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
+    command.add_argument("--folder", required=True, help="folder for the job's checkpoint and tables")
+    command.add_argument("--batch-bytes", type=int, help="commit after about this much input")
+    end = command.add_mutually_exclusive_group()
+    end.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
+    end.add_argument("--out", help="once caught up, write the result as plain Parquet to this new folder")
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run or resume a streaming job over an inbox of Parquet snapshots."""
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run or resume a streaming job that follows the archive."""
     job = STREAMS[args.job](spark, args.folder)
-    if args.backfill:
-        job.backfill(read_archives(spark, args.backfill, *job.inputs), args.inbox)
-    job.start(args.inbox, **({"processingTime": args.every} if args.every else {})).awaitTermination()
-
-
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compute a report, check or model over the Parquet archive and write it to a new folder."""
-    pkgutil.resolve_name(f"dunlake.{args.name}")(spark, args.archive).write.parquet(args.out)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dunlake", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    ingest, silver, gold, refresh, stream, report = (
-        commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        for run in (_ingest, _silver, _gold, _refresh, _stream, _report)
-    )
-    for command in (ingest, refresh):
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--api", metavar="URL", help="root URL of the source's API")
-        source.add_argument("--recorded", metavar="FOLDER", help="folder with recorded answers in api_pages.parquet")
-        command.add_argument("--header", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-        command.add_argument("--page-size", type=int, default=ApiClient.page_size)
-        command.add_argument("--connections", type=int, default=ApiClient.connections)
-    for command in (ingest, silver):
-        command.add_argument("--bronze", required=True, help="folder that holds incoming/<table>")
-    for command in (silver, gold, refresh):
-        command.add_argument("--lake", required=True, help="folder that holds silver/<table>")
-        command.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date())
-
-    ingest.set_defaults(run=_ingest)
-    ingest.add_argument("--tables", nargs="+", default=TABLES)
-
-    silver.set_defaults(run=_silver)
-    silver.add_argument("--tables", nargs="+", default=SILVER_ORDER)
-    silver.add_argument("--declared-columns", action="store_true", help="skip the pass that looks for new fields")
-    silver.add_argument("--multi-line", action="store_true", help="each file holds one indented JSON array")
-
-    gold.set_defaults(run=_gold)
-    gold.add_argument("--gold", required=True, help="folder that holds the marts")
-
-    refresh.set_defaults(run=_refresh)
-
-    stream.set_defaults(run=_stream)
-    stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder in which snapshots arrive under <table>")
-    stream.add_argument("--folder", required=True, help="folder for the job's checkpoint and tables")
-    stream.add_argument("--backfill", metavar="ARCHIVE", help="first deliver this archive to the inbox")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
-
-    report.set_defaults(run=_report)
-    report.add_argument("name", help="module and function, such as analytics.payments.invoice_settlement")
-    report.add_argument("--archive", required=True, help="folder that holds bronze_<table>.parquet")
-    report.add_argument("--out", required=True)
-    return parser
+    job.start(args.archive, args.batch_bytes, args.every).awaitTermination()
+    if args.out:
+        job.read().write.parquet(args.out)
+
+
+def _report_options(command: ArgumentParser) -> None:
+    """One subcommand per report, with an option for each date that the report takes."""
+    reports = command.add_subparsers(required=True, metavar="REPORT")
+    for report in REPORTS:
+        options = reports.add_parser(report.__name__, help=_summary(report), description=report.__doc__)
+        options.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
+        options.add_argument("--out", required=True, help="new folder for the result")
+        dates = [taken for taken in inspect.signature(report).parameters.values() if isinstance(taken.default, date)]
+        for taken in dates:
+            if taken.name == "run_date":
+                _run_date_option(options)
+            else:
+                flag = "--" + taken.name.replace("_", "-")
+                options.add_argument(flag, type=date.fromisoformat, default=taken.default, help="default: %(default)s")
+        options.set_defaults(report=report, dates=[taken.name for taken in dates])
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Compute a report, check or model over the archive and write it as Parquet."""
+    args.report(spark, args.archive, **{name: getattr(args, name) for name in args.dates}).write.parquet(args.out)
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("%", "%%")
+
+
+_COMMANDS = {
+    "ingest": (_ingest_options, _ingest),
+    "archive": (_archive_options, _archive),
+    "silver": (_silver_options, _silver),
+    "gold": (_gold_options, _gold),
+    "refresh": (_refresh_options, _refresh),
+    "stream": (_stream_options, _stream),
+    "report": (_report_options, _report),
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = ArgumentParser(prog="dunlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (add_options, run) in _COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(run), description=run.__doc__)
+        command.set_defaults(run=run)
+        add_options(command)
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dunlake").setLevel(logging.INFO)
     return args.run(spark or build_session(), args) or 0

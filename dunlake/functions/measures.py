@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dunlake.catalog import HEALTHY, RISK_DAYS
+from dunlake.catalog import AGING_BUCKETS, AGING_LIMITS, HEALTHY, RISK_DAYS
 from dunlake.functions.names import quoted
 
 
@@ -29,6 +29,12 @@ def risk_level(days_late: Column) -> Column:
     return F.coalesce(*[F.when(days_late > days, level) for level, days in RISK_DAYS.items()], F.lit(HEALTHY))
 
 
+def aging_bucket(days_late: Column) -> Column:
+    """The ageing bucket that the days late fall in; null if they are."""
+    limits_passed = sum((days_late > limit).cast("int") for limit in AGING_LIMITS)
+    return F.get(F.lit(list(AGING_BUCKETS)), limits_passed)
+
+
 def content_hash(names: Iterable[str]) -> Column:
     """Hex MD5 of the named columns as text, in name order, joined by ``||`` with nulls skipped."""
     texts = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in sorted(names))

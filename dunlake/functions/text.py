@@ -18,19 +18,36 @@ STRAY_SUFFIX = "#@!"
 # A column whose name contains one of these holds categories, so its case carries no meaning.
 CATEGORY_HINTS = ("statut", "email", "categorie", "segment", "type", "genre", "etat", "mode")
 
-# Most values need no cleaning, and one match proves it: they are no blank, their words are printable ASCII or
-# Latin-1 letters (never a misread UTF-8 continuation byte) between single spaces, and no stray character ends them.
-_ALREADY_CLEAN = (
-    rf"\A(?!(?i:{'|'.join(BLANKS)})\z)[!-~\xC0-\xFF]++(?: [!-~\xC0-\xFF]++)*+(?<![{STRAY_SUFFIX}])\z"
-)
+
+def _looks_misread(value: str) -> str:
+    # The first character beyond ASCII begins a UTF-8 sequence, and none lies beyond Latin-1, where `encode` raises.
+    pattern = r"\A[\x00-\x7F]*+[\xC2-\xF4][\x80-\xBF][\x00-\xFF]*+\z"
+    return f"(octet_length({value}) > length({value}) AND {value} RLIKE r'{pattern}')"
 
 
 def _repaired(value: str) -> str:
-    # `encode` raises on characters beyond Latin-1, so those values must not reach it.
-    return rf"""coalesce(
-        CASE WHEN octet_length({value}) > length({value}) AND {value} NOT RLIKE r'[^\x00-\xFF]'
-             THEN try_validate_utf8(CAST(encode({value}, 'ISO-8859-1') AS STRING)) END,
-        {value})"""
+    reread = f"try_validate_utf8(CAST(encode({value}, 'ISO-8859-1') AS STRING))"
+    return f"coalesce(IF({_looks_misread(value)}, {reread}, NULL), {value})"
+
+
+def _is_blank(value: str) -> str:
+    blanks = ", ".join(f"'{blank.upper()}'" for blank in BLANKS)
+    return f"(length({value}) <= {max(map(len, BLANKS))} AND upper({value}) IN ({blanks}))"
+
+
+def _looks_dirty(value: str) -> str:
+    strays = [f"contains({value}, '{text}')" for text in (*STRAY_SUFFIX, "  ")]
+    padding = [f"startswith({value}, ' ')", f"endswith({value}, ' ')"]
+    return " OR ".join([*strays, *padding, _looks_misread(value), _is_blank(value)])
+
+
+def _cleaned(value: str) -> str:
+    stray = f"[{STRAY_SUFFIX}]"
+    tidied = f"trim(regexp_replace(trim({_repaired(value)}), '(?<!{stray}){stray}++$| (?= )', ''))"
+    # The one-element `transform` names the tidied value so that it is computed once. It also keeps this rare
+    # branch out of generated code, where a whole table's worth of it makes a method too long for the JIT compiler.
+    scrubbed = f"transform(array({tidied}), tidy -> IF({_is_blank('tidy')}, NULL, tidy))[0]"
+    return f"IF({_looks_dirty(value)}, {scrubbed}, {value})"
 
 
 def repair_encoding(name: str) -> Column:
@@ -41,26 +58,14 @@ def repair_encoding(name: str) -> Column:
     return F.expr(_repaired(quoted(name)))
 
 
-def is_plainly_clean(name: str) -> Column:
-    """True only for values that ``clean_text`` leaves alone, and cheaply true for most of them."""
-    return F.col(quoted(name)).rlike(_ALREADY_CLEAN)
+def looks_dirty(name: str) -> Column:
+    """A cheap test that is true for every value that ``clean_text`` changes, and for few others."""
+    return F.expr(_looks_dirty(quoted(name)))
 
 
 def clean_text(name: str) -> Column:
-    """Repair the encoding, drop padding and one stray suffix, make blanks null and collapse runs of spaces."""
-    value = quoted(name)
-    stripped = f"trim(regexp_replace(trim({_repaired(value)}), '[{STRAY_SUFFIX}]+$', ''))"
-    blanks = ", ".join(f"'{blank.upper()}'" for blank in BLANKS)
-    # The one-element `transform` names the stripped value so that it is computed once. It also keeps this rare
-    # branch out of generated code, where a whole table's worth of it makes a method too long for the JIT compiler.
-    return F.expr(
-        f"""CASE WHEN {value} IS NULL OR {value} RLIKE r'{_ALREADY_CLEAN}' THEN {value}
-            ELSE transform(array({stripped}), bare ->
-                CASE WHEN upper(bare) IN ({blanks}) THEN NULL
-                     WHEN contains(bare, '  ') THEN regexp_replace(bare, ' +', ' ')
-                     ELSE bare END)[0]
-            END"""
-    )
+    """Repair the encoding, drop padding and one stray suffix, collapse runs of spaces and make blanks null."""
+    return F.expr(_cleaned(quoted(name)))
 
 
 def is_categorical(name: str) -> bool:
@@ -69,5 +74,7 @@ def is_categorical(name: str) -> bool:
 
 
 def clean_column(name: str) -> Column:
-    """``clean_text``, lower-cased if the column is categorical."""
-    return F.lower(clean_text(name)) if is_categorical(name) else clean_text(name)
+    """``clean_text`` under the column's own name, lower-cased if the column is categorical."""
+    value = quoted(name)
+    cleaned = f"lower({_cleaned(value)})" if is_categorical(name) else _cleaned(value)
+    return F.expr(f"{cleaned} AS {value}")

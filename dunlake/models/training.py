@@ -87,4 +87,4 @@ def predict_out_of_fold(examples: DataFrame, key: str, learner: Learner, folds:
     def predict_fold(number: str) -> DataFrame:
         return _predict(learner, stored.where(teaches[number]), found[number], stored.where(fold == int(number)))
 
-    return stack(side_by_side(examples.sparkSession, predict_fold, teaches))
+    return stack(side_by_side(examples.sparkSession, predict_fold, teaches).values())

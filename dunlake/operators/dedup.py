@@ -11,6 +11,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from dunlake.functions.names import quoted
 from dunlake.operators.frames import aggregate_by
 
+_DAY_BITS, _INSTANT_BITS = 15, 48
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order. Nulls form one key."""
@@ -25,18 +27,21 @@ def least_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 
 def latest_copies(rows: DataFrame, content: Sequence[str], day: str, instant: str) -> DataFrame:
-    """One row per distinct ``content``, with the greatest (``day``, ``instant``) among its copies."""
-    # As one number the pair has a fixed width, which lets Spark aggregate by hashing instead of sorting.
-    recency = f"CAST(unix_date({day}) AS DECIMAL(10, 0)) * {10**20} + unix_micros({instant})"
+    """Thin out copies: of the rows with equal ``content``, keep the one with the greatest (``day``, ``instant``).
+
+    Spark aggregates by hashing, without a sort, only if the pair is compared as one number. A long holds the low
+    bits of both, which span an era of about nine years. Each era keeps its own latest copy.
+    """
+    days, micros = f"bigint(unix_date({day}))", f"unix_micros({instant})"
+    recency = f"shiftleft(pmod({days}, {2**_DAY_BITS}), {_INSTANT_BITS}) + pmod({micros}, {2**_INSTANT_BITS})"
+    keys = [f"shiftright({days}, {_DAY_BITS}) AS _day_era", f"shiftright({micros}, {_INSTANT_BITS}) AS _instant_era"]
     aggregates = [f"max({day}) AS {day}", f"max_by({instant}, {recency}) AS {instant}"]
-    keys = []
     for position, name in enumerate(content):
         column = quoted(name)
         if isinstance(rows.schema[name].dataType, (DoubleType, FloatType)):
             # Grouping turns -0.0 into 0.0, so zeros are told apart by their text and the value is taken from a copy.
-            keys.append(f"struct({column}, IF({column} = 0, string({column}), NULL)) AS _float_{position}")
+            keys += [f"{column} AS _float_{position}", f"IF({column} = 0, string({column}), NULL) AS _zero_{position}"]
             aggregates.append(f"first({column}) AS {column}")
         else:
             keys.append(column)
-    merged = aggregate_by(rows, list(map(F.expr, keys)), *map(F.expr, aggregates))
-    return merged.selectExpr(*map(quoted, content), day, instant)
+    return aggregate_by(rows, keys, *map(F.expr, aggregates)).selectExpr(*map(quoted, content), day, instant)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -17,6 +17,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_tables(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """The ``columns`` that the named tables have in common, each row with its ``table_name``."""
+    return stack(rows.select(F.lit(table).alias("table_name"), *columns) for table, rows in tables.items())
+
+
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``select`` for costly expressions that are filtered on afterwards.
 
@@ -26,14 +31,14 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(*columns).selectExpr("inline(array(struct(*)))")
 
 
-def aggregate_by(rows: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
-    """``groupBy(*keys).agg(*aggregates)`` for text keys that form millions of groups.
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(*keys).agg(*aggregates)`` for keys, given as SQL, that form millions of groups.
 
     Packed in a struct, the keys bypass Spark's small first-level hash map. That map is full after the first rows
     and is then searched in vain for all others. Unpacking them with ``inline`` keeps later expressions out of the
     aggregate, which would lose its generated code to any that has none.
     """
-    groups = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    groups = rows.groupBy(F.expr(f"struct({', '.join(keys)}) AS _keys")).agg(*aggregates)
     return groups.selectExpr("inline(array(_keys))", "* EXCEPT (_keys)")
 
 

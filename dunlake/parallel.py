@@ -18,8 +18,8 @@ Result = TypeVar("Result")
 
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], concurrency: int = DEFAULT_CONCURRENCY
-) -> list[Result]:
-    """Run ``job`` on each item, starting them in order, and return the results in that order.
+) -> dict[Item, Result]:
+    """Run ``job`` on each item, starting them in order, and return the results by item.
 
     After a failure no further job starts. Those under way finish, so that none leaves a half-written table,
     and then the first failure is raised.
@@ -36,5 +36,5 @@ def side_by_side(
             raise
 
     with ThreadPoolExecutor(concurrency) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
-    return [future.result() for future in started]
+        started = {item: pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items}
+    return {item: future.result() for item, future in started.items()}

@@ -20,6 +20,7 @@ from dunlake.functions.names import quoted, text_columns
 from dunlake.functions.text import clean_column
 from dunlake.operators.dedup import first_per_key, latest_copies, least_per_key
 from dunlake.operators.frames import computed_once
+from dunlake.parallel import side_by_side
 from dunlake.sources.archive import read_archive
 
 logger = logging.getLogger(__name__)
@@ -37,8 +38,7 @@ def business_columns(raw: DataFrame) -> list[str]:
 def clean_columns(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """Clean every top-level text column, or ``only`` some; numbers and nested values pass through."""
     text = [name for name in text_columns(rows) if only is None or name in only]
-    cleaned = [clean_column(name).alias(name) if name in text else quoted(name) for name in rows.columns]
-    return computed_once(rows, *cleaned)
+    return computed_once(rows, *[clean_column(name) if name in text else quoted(name) for name in rows.columns])
 
 
 def is_test_client(client_id: Column) -> Column:
@@ -103,15 +103,15 @@ def current_rows(raw: DataFrame, table: str) -> DataFrame:
     """
     key = KEYS.get(table)
     rows = winning_versions(raw, key) if key in raw.columns else distinct_contents(raw, table)
-    return rows.where(has_valid_amount(rows)) if "montant" in rows.columns else rows
+    return rows.where(has_valid_amount(rows))
 
 
 def daily_states(raw: DataFrame, table: str) -> DataFrame:
     """What silver would hold if it were made from each ``snapshot_date`` alone, for all days at once."""
     rows = first_per_key(clean_versions(raw), [KEYS[table], "snapshot_date"], newest_first())
-    return rows.where(has_valid_amount(rows)) if "montant" in rows.columns else rows
+    return rows.where(has_valid_amount(rows))
 
 
 def load_current(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
     """The current rows of archived tables by name, computed on demand and stored nowhere."""
-    return {table: current_rows(read_archive(spark, data_dir, table), table) for table in tables}
+    return side_by_side(spark, lambda table: current_rows(read_archive(spark, data_dir, table), table), tables)

@@ -74,7 +74,7 @@ def build_gold(
     A missing silver table raises ``MissingTableError`` before any mart is touched. ``on_mart`` is called before
     each mart is started, and may raise to stop the run there. Running again replaces every mart.
     """
-    silver = dict(zip(GOLD_INPUTS, side_by_side(spark, partial(read_silver, spark, lake_dir), GOLD_INPUTS)))
+    silver = side_by_side(spark, partial(read_silver, spark, lake_dir), GOLD_INPUTS)
 
     def store(planned: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         def announced() -> Iterator[str]:
@@ -86,7 +86,7 @@ def build_gold(
         def write(mart: str) -> DataFrame:
             return write_mart(planned[mart], gold_dir, mart, run_date)
 
-        return dict(zip(planned, side_by_side(spark, write, announced(), concurrency)))
+        return side_by_side(spark, write, announced(), concurrency)
 
     stored = store(
         {

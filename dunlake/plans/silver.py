@@ -19,7 +19,7 @@ from dunlake.plans.cleaning import business_columns, current_rows
 from dunlake.sources.archive import read_archive
 from dunlake.sources.landing import CORRUPT_TEXT, read_landed
 from dunlake.sources.tables import read_table, write_table
-from dunlake.storage import materialize, scratch_folder
+from dunlake.storage import Storage, materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -100,8 +100,11 @@ def write_silver(raw: DataFrame, lake_dir: str, table: str, run_date: date) -> T
     rows = to_silver(well_formed(tally.rows), table, run_date)
     rows_out = write_table(rows, silver_path(lake_dir, table), "eventdate")
     outcome = TableOutcome(table, "written", rows_out=rows_out, **tally.counts())
+    rejects = rejects_path(lake_dir, table)
     if outcome.rows_rejected:
-        write_table(malformed(raw), rejects_path(lake_dir, table), "eventdate")
+        write_table(malformed(raw), rejects, "eventdate")
+    elif CORRUPT_TEXT in raw.columns and Storage(raw.sparkSession, rejects).exists(rejects):
+        write_table(malformed(raw).limit(0), rejects, "eventdate")
     return outcome
 
 
@@ -159,7 +162,7 @@ def build_silver(
     def write(named_input: tuple[str, DataFrame]) -> None:
         table, raw = named_input
         outcomes[table] = TableOutcome(table, "failed")
-        if skip_empty and raw.isEmpty():
+        if skip_empty and not raw.select().take(1):
             outcomes[table] = TableOutcome(table, "skipped")
         else:
             outcomes[table] = write_silver(raw, lake_dir, table, run_date)

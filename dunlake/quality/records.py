@@ -19,7 +19,7 @@ from dunlake.catalog import (
 from dunlake.functions.casts import AMOUNT, as_amount
 from dunlake.functions.measures import content_hash
 from dunlake.functions.text import clean_column
-from dunlake.operators.frames import aggregate_by, computed_once, stack
+from dunlake.operators.frames import aggregate_by, computed_once, stack, stack_tables
 from dunlake.operators.joins import lookup
 from dunlake.plans.cleaning import (
     business_columns,
@@ -59,7 +59,7 @@ def row_fates(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """
     client = F.col("client_id")
     first_fate = F.when(client.isNull(), "null_client").when(is_test_client(client), "test_client")
-    clients = stack(raw.select(F.lit(table).alias("table_name"), "eventdate", "client_id") for table, raw in bronze.items())
+    clients = stack_tables(bronze, "eventdate", "client_id")
     entries = [
         clean_columns(clients, only=["client_id"]).select(
             "table_name", "eventdate", first_fate.otherwise("superseded").alias("fate"), F.lit(1).alias("nb_rows")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dunlake.catalog import TABLES
 from dunlake.functions.casts import as_amount, as_date, as_int
 from dunlake.functions.names import quoted, text_columns
-from dunlake.functions.text import clean_text, is_categorical, is_plainly_clean, repair_encoding
+from dunlake.functions.text import clean_text, is_categorical, looks_dirty, repair_encoding
 from dunlake.operators.frames import aggregate_by, computed_once, stack
 from dunlake.plans.cleaning import load_current
 from dunlake.sources.archive import read_archives
@@ -72,7 +72,7 @@ def changed_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw text value that cleaning changes, with what it becomes and how many rows hold it."""
     cells = _Cells(tables)
     # Ids and dates that are plainly clean make up most cells; dropping them first keeps them out of the shuffle.
-    suspects = cells.cleaned(cells.is_category() | ~is_plainly_clean("raw_value"))
+    suspects = cells.cleaned(cells.is_category() | looks_dirty("raw_value"))
     changed = suspects.where("NOT raw_value <=> clean_value")
     return cells.named(changed.select("column_number", "raw_value", "clean_value", "nb_rows"))
 

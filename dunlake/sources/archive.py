@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType, TimestampType
 
 from dunlake.catalog import record_schema
+from dunlake.sources.tables import arriving_files, require_table
 
 RESPONSE_SCHEMA = (
     "response_id bigint, run_id bigint, table_name string, page int, attempt int, "
@@ -18,9 +19,14 @@ def bronze_schema(table: str) -> StructType:
     return record_schema(table).add("eventdate", DateType()).add("landed_at", TimestampType())
 
 
+def archive_path(data_dir: str, table: str) -> str:
+    """Where a table's snapshots are archived: in one file, or in a folder that grows."""
+    return f"{data_dir}/bronze_{table}.parquet"
+
+
 def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Every archived snapshot of a source table."""
-    return spark.read.schema(bronze_schema(table)).parquet(f"{data_dir}/bronze_{table}.parquet")
+    return spark.read.schema(bronze_schema(table)).parquet(require_table(spark, archive_path(data_dir, table)))
 
 
 def read_archives(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
@@ -28,6 +34,11 @@ def read_archives(spark: SparkSession, data_dir: str, *tables: str) -> dict[str,
     return {table: read_archive(spark, data_dir, table) for table in tables}
 
 
+def stream_archive(spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """A growing archive's snapshots of a table as a stream, from the first on."""
+    return arriving_files(spark, archive_path(data_dir, table), "parquet", bronze_schema(table), batch_bytes)
+
+
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded answers of the paged API, one row per request."""
     return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir}/api_pages.parquet")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,9 +50,8 @@ class KeyedTable:
         merge = len(folders) > 1 and self._is_due_for_merge(folders)
         if merge:
             rows = first_per_key(self._scan(folders).union(rows), self._keys, self._order)
-        pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(pending)
-        self._storage.move(pending, f"{self._path}/{number:010d}-{'full' if merge or not folders else 'changes'}")
+        kind = "full" if merge or not folders else "changes"
+        _add_folder(rows, self._path, f"{number:010d}-{kind}")
 
     def _live_folders(self) -> list[str]:
         folders = self._storage.children(self._path)
@@ -87,12 +85,10 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless an earlier attempt already has, and return its stored rows."""
-        target = f"{self._path}/{self._folder(batch_id)}"
-        if not self._storage.exists(target):
-            pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
-            rows.select(*self._schema.names).write.parquet(pending)
-            self._storage.move(pending, target)
-        return self._spark.read.schema(self._schema).parquet(target)
+        folder = self._folder(batch_id)
+        if not self._storage.exists(f"{self._path}/{folder}"):
+            _add_folder(rows.select(*self._schema.names), self._path, folder)
+        return _read_folders(self._spark, self._path, [folder], self._schema)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``append`` the distinct rows that no earlier batch holds; null equals null."""
@@ -107,6 +103,13 @@ class BatchLog:
         return f"batch={batch_id:010d}"
 
 
+def _add_folder(rows: DataFrame, path: str, name: str) -> None:
+    storage = Storage(rows.sparkSession, path)
+    with storage.staging_folder(path) as staging:
+        rows.write.parquet(staging)
+        storage.move(staging, f"{path}/{name}")
+
+
 def _read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
     if not folders:
         return empty_frame(spark, schema)

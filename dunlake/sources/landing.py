@@ -2,7 +2,8 @@
 
 A snapshot is either one file put there by another tool, or a folder ``snapshot=<microseconds>_<unique name>``
 of files that Spark wrote in parallel. The folder's name carries the landing time, so the order of a day's
-snapshots survives a copy to other storage; for a lone file, its modification time stands in.
+snapshots survives a copy to other storage; for a lone file, its modification time stands in. A file outside any
+``eventdate`` folder counts for the day on which it landed.
 """
 
 from __future__ import annotations
@@ -17,18 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from dunlake.catalog import TABLES, record_schema
+from dunlake.functions.dates import utc_date
 from dunlake.operators.frames import empty_frame
-from dunlake.sources.tables import MissingTableError
+from dunlake.sources.tables import MissingTableError, arriving_files
 from dunlake.storage import Storage
 
 CORRUPT_TEXT = "_corrupt_record"
 
 _PARALLEL_RENAMES = 16
-_SNAPSHOT_DAY = "CAST(substr(substring_index(_metadata.file_path, '/eventdate=', -1), 1, 10) AS DATE)"
-_LANDING_TIME = """CASE WHEN startswith(substring_index(_metadata.file_path, '/', -2), 'snapshot=')
-    THEN timestamp_micros(
-        CAST(substring_index(substring_index(_metadata.file_path, '/snapshot=', -1), '_', 1) AS BIGINT))
-    ELSE _metadata.file_modification_time END"""
+_SNAPSHOT_DAY = "try_cast(substr(substring_index(_metadata.file_path, '/eventdate=', -1), 1, 10) AS DATE)"
+_LANDING_MICROS = "substring_index(substring_index(_metadata.file_path, '/snapshot=', -1), '_', 1)"
+_LANDING_TIME = f"""coalesce(
+    IF(contains(_metadata.file_path, '/snapshot='), timestamp_micros(try_cast({_LANDING_MICROS} AS BIGINT)), NULL),
+    _metadata.file_modification_time)"""
 
 
 def table_folder(bronze_dir: str, table: str) -> str:
@@ -36,6 +38,12 @@ def table_folder(bronze_dir: str, table: str) -> str:
     return f"{bronze_dir}/incoming/{table}"
 
 
+def _with_landing_columns(records: DataFrame) -> DataFrame:
+    landed_at = F.expr(_LANDING_TIME)
+    eventdate = F.coalesce(F.expr(_SNAPSHOT_DAY), utc_date(landed_at))
+    return records.withColumns({"eventdate": eventdate, "landed_at": landed_at})
+
+
 def read_landed(
     spark: SparkSession,
     bronze_dir: str,
@@ -66,7 +74,13 @@ def read_landed(
         found = spark.read.options(**options).json(folder).schema
         fields = [declared.get(field.name, field) for field in found if field.name != CORRUPT_TEXT]
     records = spark.read.options(**options).schema(StructType(fields).add(CORRUPT_TEXT, StringType())).json(folder)
-    return records.withColumns({"eventdate": F.expr(_SNAPSHOT_DAY), "landed_at": F.expr(_LANDING_TIME)})
+    return _with_landing_columns(records)
+
+
+def stream_landed(spark: SparkSession, bronze_dir: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """``read_landed`` as a stream, with the declared columns."""
+    schema = record_schema(table).add(CORRUPT_TEXT, StringType())
+    return _with_landing_columns(arriving_files(spark, table_folder(bronze_dir, table), "json", schema, batch_bytes))
 
 
 def landed_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -93,20 +107,18 @@ def land_snapshots(
     then published by renaming its folder. ``on_table`` is called before a table's snapshots are published, and
     may raise to stop the run there. ``lines_per_file`` starts a new file after so many rows; 0 never does.
     """
-    token = uuid.uuid4().hex
-    staging = f"{bronze_dir}/_staging/{token}"
-    snapshot = F.concat_ws("_", F.unix_micros("landed_at"), "run_id", F.lit(token)).alias("snapshot")
+    snapshot = F.concat_ws("_", F.unix_micros("landed_at"), "run_id", F.lit(uuid.uuid4().hex)).alias("snapshot")
     writer = lines.select("table_name", "eventdate", snapshot, "json").write.option("maxRecordsPerFile", lines_per_file)
-    writer.partitionBy("table_name", "eventdate", "snapshot").text(staging)
-
     storage = Storage(lines.sparkSession, bronze_dir)
-    staged = [name.removeprefix("table_name=") for name in storage.children(staging)]
-    for table in sorted(staged, key=lambda name: TABLES.index(name) if name in TABLES else len(TABLES)):
-        if on_table:
-            on_table(table)
-        # A leading dot or underscore would hide the folder from readers, or lead out of the landing zone.
-        visible = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", table)
-        _publish(storage, f"{staging}/table_name={table}", table_folder(bronze_dir, visible))
+    with storage.staging_folder(bronze_dir) as staging:
+        writer.partitionBy("table_name", "eventdate", "snapshot").text(staging)
+        staged = [name.removeprefix("table_name=") for name in storage.children(staging)]
+        for table in sorted(staged, key=lambda name: TABLES.index(name) if name in TABLES else len(TABLES)):
+            if on_table:
+                on_table(table)
+            # A leading dot or underscore would hide the folder from readers, or lead out of the landing zone.
+            visible = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", table)
+            _publish(storage, f"{staging}/table_name={table}", table_folder(bronze_dir, visible))
 
 
 def _publish(storage: Storage, staged: str, target: str) -> None:

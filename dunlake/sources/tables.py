@@ -1,4 +1,4 @@
-"""The stored silver tables and gold marts: snappy Parquet folders, replaced whole on each run."""
+"""Tables stored as folders. Silver tables and gold marts are snappy Parquet, replaced whole on each run."""
 
 from __future__ import annotations
 
@@ -13,6 +13,13 @@ class MissingTableError(FileNotFoundError):
     """A job's input table has never been written."""
 
 
+def require_table(spark: SparkSession, path: str) -> str:
+    """Return the path, or raise ``MissingTableError`` if nothing is there."""
+    if not Storage(spark, path).exists(path):
+        raise MissingTableError(f"no table at {path}; run the job that writes it first")
+    return path
+
+
 def write_table(rows: DataFrame, path: str, partition_column: str | None = None) -> int:
     """Replace the table at ``path``, old partitions included, and return the number of rows written."""
     observation = Observation()
@@ -32,10 +39,21 @@ def read_table(
 
     A caller that knows the ``schema`` saves a job and gets the columns in that order.
     """
-    if not Storage(spark, path).exists(path):
-        raise MissingTableError(f"no table at {path}; run the job that writes it first")
+    require_table(spark, path)
     if schema is not None:
         return spark.read.schema(schema).parquet(path).to(schema.toNullable())
     found = spark.read.parquet(path).schema
     fields = [StructField(field.name, StringType()) if field.name == partition_column else field for field in found]
     return spark.read.schema(StructType(fields)).parquet(path)
+
+
+def arriving_files(
+    spark: SparkSession, folder: str, file_format: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """A stream of the rows in the files that appear, at any depth, in a folder that need not exist yet."""
+    Storage(spark, folder).make_folder(folder)
+    # By default Spark passes over a file that is a week older than the newest, such as a restored snapshot.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if batch_bytes:
+        options["maxBytesPerTrigger"] = batch_bytes
+    return spark.readStream.load(folder, file_format, schema, **options)

@@ -35,8 +35,28 @@ class Storage:
         return self._files.getContentSummary(self._path(folder)).getLength()
 
     def make_folder(self, folder: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(folder))
 
+    def session_folder(self, parent: str, label: str) -> str:
+        """Make a uniquely named folder in ``parent`` that is removed when the application ends."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent``, hidden from its readers, for files that are published with ``move``.
+
+        Whatever is still in it after the ``with`` block is removed.
+        """
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, which makes all of it appear at once. Nothing is ever replaced."""
         destination = self._path(target)
@@ -60,22 +80,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_root(spark)}/dunlake-{label}-{uuid.uuid4().hex}"
-    storage = Storage(spark, folder)
-    storage.make_folder(folder)
-    storage._files.deleteOnExit(storage._path(folder))
-    return folder
-
-
-@contextmanager
-def short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new scratch folder for bulky files that are of no use after the ``with`` block."""
-    folder = scratch_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        storage = Storage(spark, folder)
-        storage._files.delete(storage._path(folder), True)
+    root = shared_root(spark)
+    return Storage(spark, root).session_folder(root, f"dunlake-{label}")
 
 
 def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:

@@ -1,14 +1,13 @@
-"""What the streaming jobs share: an inbox of snapshot files, a checkpoint, and a backfill from the archive.
+"""What the streaming jobs share: they follow a growing archive, resume from a checkpoint and can replay history.
 
 No job sets a watermark. A snapshot may land months after the day it describes and must still count.
 """
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import ClassVar, Self
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dunlake.operators.frames import stack
 from dunlake.parallel import side_by_side
-from dunlake.sources.archive import bronze_schema, read_archive
+from dunlake.sources.archive import archive_path, read_archive, stream_archive
 from dunlake.storage import Storage, scratch_folder
 
-BACKFILL_WAVES = 3
-
-
-def read_inbox(spark: SparkSession, inbox: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """A stream of the raw rows in the Parquet files that arrive, at any depth, under ``<inbox>/<table>``."""
-    Storage(spark, inbox).make_folder(f"{inbox}/{table}")
-    reader = spark.readStream.schema(bronze_schema(table)).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(f"{inbox}/{table}")
+REPLAY_WAVES = 3
 
 
 class SnapshotJob(ABC):
@@ -57,46 +47,50 @@ class SnapshotJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as stored now."""
 
-    def start(self, inbox: str, max_bytes_per_batch: int | None = None, **trigger: str | bool) -> StreamingQuery:
-        """Start the job, or resume it from its checkpoint. By default it ends once the inbox is drained."""
-        streams = self._needed(lambda table: read_inbox(self.spark, inbox, table, max_bytes_per_batch))
+    def start(self, archive_dir: str, batch_bytes: int | None = None, every: str | None = None) -> StreamingQuery:
+        """Start the job, or resume it from its checkpoint.
+
+        It ends once it has caught up with the archive, unless it is to look for new files ``every`` so often.
+        """
+        streams = self._needed(lambda table: stream_archive(self.spark, archive_dir, table, batch_bytes))
         return (
             self.prepare(streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
-    def backfill(self, history: Mapping[str, DataFrame], inbox: str, waves: int = BACKFILL_WAVES) -> Self:
-        """Deliver past raw rows, by table, to ``inbox`` in landing order, and drain it after each wave."""
-        wave_number = _wave_number(history.values(), waves)
-        delivery = uuid.uuid4().hex
-        staging = f"{inbox}/_staging/{delivery}"
+    @classmethod
+    def replay(cls, spark: SparkSession, data_dir: str, waves: int = REPLAY_WAVES) -> DataFrame:
+        """The result that the job would have now, had it been run a few times while the archive was growing."""
+        job = cls(spark, scratch_folder(spark, "stream"))
+        history = cls._needed(lambda table: read_archive(spark, data_dir, table))
+        for archive_dir in _regrow(spark, history, f"{job.folder}/archive", waves):
+            job.start(archive_dir).awaitTermination()
+        return job.read()
+
+    @classmethod
+    def _needed(cls, read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        return {table: read(table).select(*names, "eventdate", "landed_at") for table, names in cls.inputs.items()}
+
+
+def _regrow(spark: SparkSession, history: Mapping[str, DataFrame], archive_dir: str, waves: int) -> Iterator[str]:
+    """Deliver past raw rows to a new archive in landing order, and yield its folder after each wave."""
+    wave_number = _wave_number(history.values(), waves)
+    storage = Storage(spark, archive_dir)
+    with storage.staging_folder(archive_dir) as staging:
 
         def stage(table: str) -> None:
             history[table].withColumn("wave", wave_number).write.partitionBy("wave").parquet(f"{staging}/{table}")
 
-        side_by_side(self.spark, stage, history)
-        storage = Storage(self.spark, inbox)
+        side_by_side(spark, stage, history)
         for wave in range(waves):
             for table in history:
                 if storage.exists(f"{staging}/{table}/wave={wave}"):
-                    storage.move(f"{staging}/{table}/wave={wave}", f"{inbox}/{table}/backfill-{delivery}-{wave}")
-            self.start(inbox).awaitTermination()
-        return self
-
-    @classmethod
-    def over_archive(cls, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Backfill a new job, with a scratch folder and an inbox of its own, and return its result."""
-        folder = scratch_folder(spark, "stream")
-        history = cls._needed(lambda table: read_archive(spark, data_dir, table))
-        return cls(spark, folder).backfill(history, f"{folder}/inbox").read()
-
-    @classmethod
-    def _needed(cls, read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        return {table: read(table).select(*names, "eventdate", "landed_at") for table, names in cls.inputs.items()}
+                    storage.move(f"{staging}/{table}/wave={wave}", f"{archive_path(archive_dir, table)}/wave-{wave}")
+            yield archive_dir
 
 
 def _wave_number(history: Iterable[DataFrame], waves: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from dunlake.catalog import RISK_DAYS
 from dunlake.functions.casts import as_int
 from dunlake.functions.dates import utc_date
-from dunlake.operators.frames import stack
+from dunlake.operators.frames import stack_tables
 from dunlake.plans.cleaning import clean_columns, is_test_client, of_real_clients
 from dunlake.sources.keyed import KeyedTable
 from dunlake.streaming.job import SnapshotJob
@@ -49,7 +49,7 @@ class LandingMonitor(_RunningAggregate):
     )
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        arrivals = stack(stream.withColumn("table_name", F.lit(table)) for table, stream in streams.items())
+        arrivals = stack_tables(streams, "client_id", "eventdate", "landed_at")
         hour = F.expr("timestamp_seconds(floor(unix_seconds(landed_at) / 3600) * 3600) AS window_start")
         return (
             clean_columns(arrivals, only=["client_id"])
@@ -88,9 +88,9 @@ class RiskAlerts(_RunningAggregate):
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly landing figures of the archived invoice, payment and ledger snapshots."""
-    return LandingMonitor.over_archive(spark, data_dir)
+    return LandingMonitor.replay(spark, data_dir)
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high and critical risk alerts that the archived snapshots raise."""
-    return RiskAlerts.over_archive(spark, data_dir)
+    return RiskAlerts.replay(spark, data_dir)

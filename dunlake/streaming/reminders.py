@@ -125,9 +125,9 @@ class ReminderBursts(SnapshotJob):
 
 def stream_reminder_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments in the archived snapshots that follow a reminder within two weeks."""
-    return ReminderPaymentMatches.over_archive(spark, data_dir)
+    return ReminderPaymentMatches.replay(spark, data_dir)
 
 
 def stream_reminder_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact pressure in the archived snapshots: every client's bursts of reminders."""
-    return ReminderBursts.over_archive(spark, data_dir)
+    return ReminderBursts.replay(spark, data_dir)

@@ -81,14 +81,14 @@ class VersionFeed(SnapshotJob):
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver payments that the stream arrives at from the archived snapshots."""
-    return SilverUpsert.over_archive(spark, data_dir)
+    return SilverUpsert.replay(spark, data_dir)
 
 
 def stream_gold_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ageing mart that the stream arrives at from the archived snapshots."""
-    return LiveAging.over_archive(spark, data_dir)
+    return LiveAging.replay(spark, data_dir)
 
 
 def stream_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of distinct contract versions in the archived snapshots."""
-    return VersionFeed.over_archive(spark, data_dir)
+    return VersionFeed.replay(spark, data_dir)

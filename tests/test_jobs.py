@@ -264,5 +264,5 @@ def test_command_line_from_api_answers_to_marts(spark, tmp_path, capsys):
 
 def test_command_line_report(spark, tmp_path):
     out = str(tmp_path / "out")
-    main(["report", "analytics.aging.aging_roll_rates", "--archive", data_folder("sf0.001"), "--out", out], spark)
+    main(["report", "aging_roll_rates", "--archive", data_folder("sf0.001"), "--out", out], spark)
     assert spark.read.parquet(out).where("roll_rate > 0").count() > 0

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dunlake.crosscheck import Statements
-from dunlake.models import anomalies, clients, collection, disputes
+from dunlake.models import anomalies, collection, disputes, portfolio
 from dunlake.models.training import PROBABILITY, predict_out_of_fold, with_features
 from dunlake.plans.marts import client_mart
 from tests.support import data_folder, rows_of, run_sql, silver
@@ -25,7 +25,7 @@ def area_under_curve(scored):
 
 @pytest.mark.parametrize(
     ("query", "least_area"),
-    [(collection.reminder_success_model, 0.62), (collection.late_payment_model, 0.60), (clients.churn_model, 0.64)],
+    [(collection.reminder_success_model, 0.62), (collection.late_payment_model, 0.60), (portfolio.churn_model, 0.64)],
 )
 def test_probabilities_rank_well_and_are_calibrated(spark, query, least_area):
     scored = on_sample(spark, query)
@@ -35,7 +35,7 @@ def test_probabilities_rank_well_and_are_calibrated(spark, query, least_area):
 
 
 def test_imputed_scores_beat_the_mean(spark):
-    scores = on_sample(spark, clients.risk_score_imputation)
+    scores = on_sample(spark, portfolio.risk_score_imputation)
     known = scores[~scores.is_imputed]
     assert np.sqrt(((known.known_score - known.predicted_score) ** 2).mean()) <= 0.9 * known.known_score.std()
     assert scores.final_score.equals(scores.known_score.fillna(scores.predicted_score))
@@ -49,9 +49,9 @@ def test_dispute_categories_are_recognised(spark):
 
 def test_debtor_distances_are_to_the_mean_of_the_returned_group(spark):
     mart = run_sql(Statements().complete("gold_recouvrement"), data_folder("sf0.1")).to_pandas().set_index("id_client")
-    traits = np.log1p(mart[mart.montant_impaye_total > 0][list(clients.DEBTOR_TRAITS)].astype(float).clip(lower=0))
+    traits = np.log1p(mart[mart.montant_impaye_total > 0][list(portfolio.DEBTOR_TRAITS)].astype(float).clip(lower=0))
     traits = (traits - traits.mean()) / traits.std(ddof=0)
-    found = on_sample(spark, clients.debtor_clusters).set_index("id_client")
+    found = on_sample(spark, portfolio.debtor_clusters).set_index("id_client")
     expected = ((traits - traits.groupby(found.cluster_number).transform("mean")) ** 2).sum(axis=1)
     assert found.squared_distance.to_dict() == pytest.approx(expected.to_dict())
     assert set(found.cluster_number) == set(range(5)) and found.squared_distance.mean() <= 1.7
@@ -62,9 +62,9 @@ def test_debtor_distances_are_to_the_mean_of_the_returned_group(spark):
     [
         collection.reminder_success_model,
         collection.late_payment_model,
-        clients.churn_model,
-        clients.risk_score_imputation,
-        clients.debtor_clusters,
+        portfolio.churn_model,
+        portfolio.risk_score_imputation,
+        portfolio.debtor_clusters,
         disputes.dispute_category_model,
         anomalies.ledger_anomaly_scores,
     ],
@@ -116,7 +116,7 @@ def test_the_end_of_a_long_text_counts_and_unseen_categories_shift_nothing(spark
 def test_equal_debtors_form_one_group(spark):
     impayes = silver(spark, "impayes", *[[f"I{client}", client, "0.1", "3"] for client in "123"])
     mart = client_mart(silver(spark, "clients", *"123"), silver(spark, "factures"), silver(spark, "paiements"), impayes)
-    assert rows_of(clients.group_debtors(mart)) == [(client, 0, 0.0) for client in "123"]
+    assert rows_of(portfolio.group_debtors(mart)) == [(client, 0, 0.0) for client in "123"]
 
 
 def test_an_amount_is_unusual_only_for_its_own_client(spark):

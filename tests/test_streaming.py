@@ -2,11 +2,12 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dunlake.sources.archive import bronze_schema
+from dunlake.sources.archive import archive_path, bronze_schema
 from dunlake.streaming.monitors import LandingMonitor, RiskAlerts
 from dunlake.streaming.reminders import ReminderBursts, ReminderPaymentMatches
 from dunlake.streaming.silver import LiveAging, SilverUpsert, VersionFeed
@@ -18,11 +19,11 @@ MARCH, JUNE = "2025-03-31", "2025-06-30"
 @pytest.fixture
 def run(spark, tmp_path):
     """Gives the job's result after the first delivery, and after the second has been stored twice."""
-    inbox = tmp_path / "inbox"
+    archive = tmp_path / "archive"
 
     def deliver(name, tables):
         for table, records in tables.items():
-            write_parquet(inbox / table / f"{name}.parquet", records, bronze_schema(table))
+            write_parquet(Path(archive_path(str(archive), table), f"{name}.parquet"), records, bronze_schema(table))
 
     def results(job, first, second, *columns):
         class Killed(job):
@@ -32,7 +33,7 @@ def run(spark, tmp_path):
 
         def drained(kind):
             instance = kind(spark, str(tmp_path / "job"))
-            instance.start(str(inbox)).awaitTermination()
+            instance.start(str(archive)).awaitTermination()
             return rows_of(instance.read(), *columns)
 
         deliver("first", first)
