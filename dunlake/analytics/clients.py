@@ -79,8 +79,8 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     accounts = materialize(accounts)
     tied = accounts
     for contact in ("email", "telephone"):
-        stand_ins = accounts.groupBy(contact).agg(F.min("client_id").alias(f"by_{contact}"), F.count("*").alias("users"))
-        tied = lookup(tied, stand_ins.where("users > 1").drop("users"), contact)
+        users = accounts.groupBy(contact).agg(F.min("client_id").alias(f"by_{contact}"), F.count("*").alias("users"))
+        tied = lookup(tied, users.where("users > 1").drop("users"), contact)
     tied = materialize(tied.drop("email", "telephone"))
     components = connected_components(tied.selectExpr("by_email AS a", "by_telephone AS b"))
     members = lookup(tied.withColumn("node", F.coalesce("by_email", "by_telephone", "client_id")), components, "node")

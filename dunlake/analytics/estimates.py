@@ -90,8 +90,9 @@ def heavy_clients(raw: DataFrame) -> DataFrame:
     merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("nb_rows").alias("nb_rows_total"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_CLIENTS}) AS sketch")
     )
+    heaviest = f"inline(approx_top_k_estimate(sketch, {most_that_fit})) AS (client_id, approx_rows)"
     return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_that_fit})) AS (client_id, approx_rows)", "nb_rows_total")
+        merged.selectExpr(heaviest, "nb_rows_total")
         .where(F.col("approx_rows") >= HEAVY_SHARE * F.col("nb_rows_total"))
         .withColumn("is_test_client", is_test_client(F.col("client_id")))
     )

@@ -60,7 +60,8 @@ def versions_over_time(raw: DataFrame, table: str, tracked: Sequence[str]) -> Da
     key = KEYS[table]
     by_day = Window.partitionBy(key).orderBy("snapshot_date")
     values = F.struct(*tracked)
-    starts = daily_states(raw, table).withColumn("same", F.lag(values).over(by_day).eqNullSafe(values)).where("NOT same")
+    unchanged = F.lag(values).over(by_day).eqNullSafe(values)
+    starts = daily_states(raw, table).withColumn("unchanged", unchanged).where("NOT unchanged")
     return starts.select(
         key,
         F.row_number().over(by_day).alias("version_number"),

@@ -33,8 +33,12 @@ def reconcile(factures: DataFrame, paiements: DataFrame, mouvements_financiers:
         "montant AS posted",
         "true AS is_posting",
     )
-    invoices = typed_invoices(factures).selectExpr("'facture' type_piece", "facture_id piece_id", "montant_total due")
-    payments = typed_payments(paiements).selectExpr("'paiement' type_piece", "paiement_id piece_id", "montant_paye due")
+    invoices = typed_invoices(factures).selectExpr(
+        "'facture' AS type_piece", "facture_id AS piece_id", "montant_total AS due"
+    )
+    payments = typed_payments(paiements).selectExpr(
+        "'paiement' AS type_piece", "paiement_id AS piece_id", "montant_paye AS due"
+    )
     pieces = (
         stack([postings, invoices, payments])
         .where("type_piece IS NOT NULL AND piece_id IS NOT NULL")
@@ -53,8 +57,8 @@ def reconcile(factures: DataFrame, paiements: DataFrame, mouvements_financiers:
         WHEN montant_document IS NULL OR montant_posted IS NULL THEN 'unreadable_amount'
         WHEN montant_document != montant_posted THEN 'amount_differs'
         END AS break_type"""
-    checked = pieces.selectExpr("type_piece", "piece_id", break_type, "nb_postings", "montant_document", "montant_posted")
-    return checked.where("break_type IS NOT NULL")
+    figures = ["nb_postings", "montant_document", "montant_posted"]
+    return pieces.selectExpr("type_piece", "piece_id", break_type, *figures).where("break_type IS NOT NULL")
 
 
 def ledger_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,17 +99,14 @@ def recovery_curves(factures: DataFrame, paiements: DataFrame, months: int = CUR
 
 def receivables_by_month(clients: DataFrame, factures: DataFrame, paiements: DataFrame) -> DataFrame:
     """Per segment and month: billing, collections, the balance outstanding and the days of billing it equals."""
-    flows = stack(
-        [
-            typed_invoices(factures).selectExpr("client_id", "date_emission AS day", "montant_total AS montant_facture"),
-            typed_payments(paiements).selectExpr("client_id", "date_paiement AS day", "montant_paye"),
-        ]
-    )
+    billed = typed_invoices(factures).withColumnsRenamed({"date_emission": "day", "montant_total": "montant_facture"})
+    paid = typed_payments(paiements).withColumnRenamed("date_paiement", "day")
     sums = [or_zero(F.sum(name)).cast(TOTAL).alias(name) for name in ("montant_facture", "montant_paye")]
     balance = F.expr("sum(montant_facture - montant_paye) OVER (PARTITION BY segment ORDER BY month_start)")
     days_outstanding = "double(encours) / double(montant_facture) * day(last_day(month_start))"
     return (
-        flows.where("day IS NOT NULL AND coalesce(montant_facture, montant_paye) IS NOT NULL")
+        stack([billed, paid])
+        .where("day IS NOT NULL AND coalesce(montant_facture, montant_paye) IS NOT NULL")
         .groupBy("client_id", F.trunc("day", "month").alias("month_start"))
         .agg(*sums)
         .join(clients.select("client_id", "segment"), "client_id")

@@ -1,4 +1,5 @@
-SELECT if(@is_agency(agence_recouvrement), agence_recouvrement, 'AUTRE') AS agence_recouvrement, count(*) AS nb_dossiers,
+SELECT if(@is_agency(agence_recouvrement), agence_recouvrement, 'AUTRE') AS agence_recouvrement,
+    count(*) AS nb_dossiers,
     sum(debt)::DECIMAL(28, 2) AS montant_dette_total, sum(portion) AS montant_alloue
 FROM (
     SELECT *, coalesce(montant_recouvre, 0)::DOUBLE * debt / sum(debt) OVER (PARTITION BY client_id) AS portion

@@ -63,9 +63,9 @@ def trace_renewals(contrats: DataFrame) -> DataFrame:
     )
 
 
-def suspension_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspension_episodes(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Every continuous period in which a contract was without service."""
-    return merge_suspensions(**load_current(spark, data_dir, "suspensions_ligne"))
+    return merge_suspensions(**load_current(spark, data_dir, "suspensions_ligne"), run_date=run_date)
 
 
 def contract_renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,28 +7,33 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from dunlake.catalog import TABLES
+from dunlake.parallel import DEFAULT_CONCURRENCY
 from dunlake.plans.archiving import run_archive
 from dunlake.plans.gold import run_gold
+from dunlake.plans.incremental import ClientMartStore
 from dunlake.plans.ingest import pull_api, run_ingest
+from dunlake.plans.marts import CLIENT_MART_TABLES
 from dunlake.plans.refresh import run_refresh
-from dunlake.plans.silver import SILVER_ORDER, SilverRunError, build_silver, run_silver, silver_report
+from dunlake.plans.silver import SILVER_ORDER, SilverRunError, build_silver, silver_report
 from dunlake.reports import REPORTS
 from dunlake.session import build_session
 from dunlake.sources.api import ApiClient
-from dunlake.sources.archive import read_archive, read_responses
+from dunlake.sources.archive import read_archive, read_archives, read_responses
+from dunlake.sources.landing import read_landed
 from dunlake.streaming.monitors import LandingMonitor, RiskAlerts
 from dunlake.streaming.reminders import ReminderBursts, ReminderPaymentMatches
 from dunlake.streaming.silver import LiveAging, SilverUpsert, VersionFeed
 
+# Streaming jobs that work on any one table.
+TABLE_STREAMS = {"silver": SilverUpsert, "versions": VersionFeed}
 STREAMS = {
-    "silver-payments": SilverUpsert,
-    "contract-versions": VersionFeed,
+    **TABLE_STREAMS,
     "aging": LiveAging,
     "landing-monitor": LandingMonitor,
     "risk-alerts": RiskAlerts,
@@ -105,22 +110,24 @@ def _silver_options(command: ArgumentParser) -> None:
     source.add_argument("--archive", help=_ARCHIVE_HELP)
     _lake_options(command)
     command.add_argument("--tables", nargs="+", default=SILVER_ORDER)
+    command.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="tables written at a time")
     command.add_argument("--declared-columns", action="store_true", help="skip the pass that looks for new fields")
     command.add_argument("--multi-line", action="store_true", help="each file holds one indented JSON array")
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Clean the snapshots into silver tables. The report is also printed when a table fails."""
+    if args.archive:
+        bronze = partial(read_archive, spark, args.archive)
+    else:
+        options = {"infer_schema": not args.declared_columns, "multi_line": args.multi_line}
+        bronze = partial(read_landed, spark, args.bronze, **options)
     try:
-        if args.archive:
-            bronze = partial(read_archive, spark, args.archive)
-            _print(silver_report(spark, build_silver(spark, bronze, args.lake, args.run_date, args.tables)))
-        else:
-            options = {"infer_schema": not args.declared_columns, "multi_line": args.multi_line}
-            _print(run_silver(spark, args.bronze, args.lake, args.run_date, args.tables, **options))
+        outcomes = build_silver(spark, bronze, args.lake, args.run_date, args.tables, concurrency=args.concurrency)
     except SilverRunError as error:
         _print(silver_report(spark, error.outcomes))
         raise
+    _print(silver_report(spark, outcomes))
 
 
 def _gold_options(command: ArgumentParser) -> None:
@@ -143,19 +150,41 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _print(run_refresh(_responses(spark, args, TABLES), args.lake, args.run_date).report)
 
 
-def _stream_options(command: ArgumentParser) -> None:
-    command.add_argument("job", choices=STREAMS)
+def _update_options(command: ArgumentParser) -> None:
     command.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
-    command.add_argument("--folder", required=True, help="folder for the job's checkpoint and tables")
-    command.add_argument("--batch-bytes", type=int, help="commit after about this much input")
-    end = command.add_mutually_exclusive_group()
-    end.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
-    end.add_argument("--out", help="once caught up, write the result as plain Parquet to this new folder")
+    command.add_argument("--folder", required=True, help="folder for the upserted silver tables and mart")
+    command.add_argument("--out", required=True, help="new folder for the clients that changed")
+    command.add_argument("--landed-from", type=date.fromisoformat, help="first UTC day to read; overlap is harmless")
+    _run_date_option(command)
+
+
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Merge recently landed snapshots into a stored client mart and list the clients whose row changed."""
+    arrivals = read_archives(spark, args.archive, *CLIENT_MART_TABLES)
+    if args.landed_from:
+        start = datetime.combine(args.landed_from, time.min, UTC)
+        arrivals = {table: raw.where(raw.landed_at >= start) for table, raw in arrivals.items()}
+    ClientMartStore(spark, args.folder).refresh(arrivals, args.run_date).write.parquet(args.out)
+
+
+def _stream_options(command: ArgumentParser) -> None:
+    jobs = command.add_subparsers(required=True, metavar="JOB", dest="job")
+    for name, job in STREAMS.items():
+        options = jobs.add_parser(name, help=_summary(job), description=job.__doc__)
+        if name in TABLE_STREAMS:
+            options.add_argument("table", choices=TABLES)
+        options.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
+        options.add_argument("--folder", required=True, help="folder for the job's checkpoint and tables")
+        options.add_argument("--batch-bytes", type=int, help="commit after about this much input")
+        end = options.add_mutually_exclusive_group()
+        end.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
+        end.add_argument("--out", help="once caught up, write the result as plain Parquet to this new folder")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a streaming job that follows the archive."""
-    job = STREAMS[args.job](spark, args.folder)
+    options = {"table": args.table} if args.job in TABLE_STREAMS else {}
+    job = STREAMS[args.job](spark, args.folder, **options)
     job.start(args.archive, args.batch_bytes, args.every).awaitTermination()
     if args.out:
         job.read().write.parquet(args.out)
@@ -193,6 +222,7 @@ _COMMANDS = {
     "silver": (_silver_options, _silver),
     "gold": (_gold_options, _gold),
     "refresh": (_refresh_options, _refresh),
+    "update": (_update_options, _update),
     "stream": (_stream_options, _stream),
     "report": (_report_options, _report),
 }

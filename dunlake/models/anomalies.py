@@ -40,7 +40,9 @@ def score_entries(mouvements_financiers: DataFrame) -> DataFrame:
         F.expr("count(*) - 1 AS others"), F.sum("size").alias("total"), F.expr("sum(size * size) AS squares")
     )
     # One row for each of the five kinds.
-    portfolio = entries.groupBy("kind").agg(F.avg("size").alias("prior_mean"), F.var_pop("size").alias("prior_variance"))
+    portfolio = entries.groupBy("kind").agg(
+        F.avg("size").alias("prior_mean"), F.var_pop("size").alias("prior_variance")
+    )
     own_squares = "greatest(squares - size * size - others * expected * expected, 0)"
     variance = f"({own_squares} + {PRIOR_WEIGHT} * prior_variance) / (others + {PRIOR_WEIGHT})"
     scored = (

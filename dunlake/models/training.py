@@ -32,8 +32,8 @@ class Learner(NamedTuple):
 
 def _logistic_regression(training: DataFrame, scored: DataFrame) -> DataFrame:
     # With few features, reweighted least squares needs about five passes where gradient steps need thirty.
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=0.05, maxIter=10, tol=0.01, predictionCol="predicted")
-    return estimator.fit(training).transform(scored)
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=0.05, maxIter=10, tol=0.01)
+    return estimator.fit(training).transform(scored).withColumnRenamed("prediction", "predicted")
 
 
 PROBABILITY = Learner(_logistic_regression, uninformed=0.5)
@@ -55,13 +55,14 @@ def score_inputs() -> list[Column]:
     return [F.coalesce(known_score(), F.lit(50)), known_score().isNull()]
 
 
-def with_features(rows: DataFrame, keep: Sequence[str], numbers: Sequence[Column], categories: Sequence[str]) -> DataFrame:
+def with_features(
+    rows: DataFrame, keep: Sequence[str], numbers: Sequence[Column], categories: Sequence[str]
+) -> DataFrame:
     """The ``keep`` columns and a ``features`` vector of non-null ``numbers`` and one-hot ``categories``."""
-    names = [f"_number_{position}" for position in range(len(numbers))]
-    inputs = rows.select(*keep, *categories, *[number.cast("double").alias(name) for number, name in zip(numbers, names)])
+    named = {f"_number_{position}": number.cast("double") for position, number in enumerate(numbers)}
     hashed = FeatureHasher(inputCols=list(categories), outputCol="_categories", numFeatures=CATEGORY_SLOTS)
-    assembled = VectorAssembler(inputCols=[*names, "_categories"], outputCol="features")
-    return assembled.transform(hashed.transform(inputs)).select(*keep, "features")
+    assembled = VectorAssembler(inputCols=[*named, "_categories"], outputCol="features")
+    return assembled.transform(hashed.transform(rows.withColumns(named))).select(*keep, "features")
 
 
 def _predict(learner: Learner, training: DataFrame, nb_training: int, scored: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dunlake.catalog import KEYS, TEST_CLIENT_IDS
+from dunlake.catalog import COLUMNS, KEYS, TEST_CLIENT_IDS
 from dunlake.functions.casts import as_amount
 from dunlake.functions.measures import content_hash
 from dunlake.functions.names import quoted, text_columns
 from dunlake.functions.text import clean_column
 from dunlake.operators.dedup import first_per_key, latest_copies, least_per_key
-from dunlake.operators.frames import computed_once
+from dunlake.operators.frames import aggregate_by, computed_once
 from dunlake.parallel import side_by_side
 from dunlake.sources.archive import read_archive
 
@@ -63,14 +63,18 @@ def has_valid_amount(rows: DataFrame) -> Column:
     return valid.eqNullSafe(True)
 
 
+def _cleaned_and_hashed(rows: DataFrame, business: Sequence[str]) -> DataFrame:
+    cleaned = clean_columns(rows)
+    if "client_id" in business:
+        cleaned = of_real_clients(cleaned)
+    return cleaned.withColumn("record_id", content_hash(business))
+
+
 def clean_versions(raw: DataFrame) -> DataFrame:
     """Every raw row cleaned and hashed into ``record_id``, without null and test clients. Works on streams too."""
     business = business_columns(raw)
     landing = ["eventdate AS snapshot_date", "landed_at"] if "landed_at" in raw.columns else []
-    rows = clean_columns(raw.selectExpr(*map(quoted, business), *landing))
-    if "client_id" in business:
-        rows = of_real_clients(rows)
-    return rows.withColumn("record_id", content_hash(business))
+    return _cleaned_and_hashed(raw.selectExpr(*map(quoted, business), *landing), business)
 
 
 def newest_first(*tie_breaks: Column) -> list[Column]:
@@ -78,21 +82,27 @@ def newest_first(*tie_breaks: Column) -> list[Column]:
     return [F.desc("snapshot_date"), F.desc("landed_at"), *tie_breaks, F.asc("record_id")]
 
 
-def winning_versions(raw: DataFrame, key: str) -> DataFrame:
+def winning_versions(raw: DataFrame, table: str) -> DataFrame:
     """The newest cleaned version of each business key.
 
     Full snapshots repeat most records unchanged, so identical copies are merged first. Cleaning, hashing and
     ranking then grow with the number of edits, not with the number of snapshots.
     """
-    distinct = latest_copies(raw, business_columns(raw), "eventdate", "landed_at")
-    return first_per_key(clean_versions(distinct), [key], newest_first())
+    business = business_columns(raw)
+    declared = [name for name in business if name in COLUMNS[table]]
+    # The archive has only the declared columns. Letting them settle ties gives it the same winners as the JSON.
+    tie_breaks = [] if declared == business else [content_hash(declared)]
+    distinct = latest_copies(raw, business, "eventdate", "landed_at")
+    return first_per_key(clean_versions(distinct), [KEYS[table]], newest_first(*tie_breaks))
 
 
 def distinct_contents(raw: DataFrame, table: str) -> DataFrame:
     """For a table without its business key: one row per ``record_id``, with ``nb_rows``, its number of copies."""
     logger.warning("the business key of %s is missing; keeping one row per content hash instead", table)
-    content = sorted(set(business_columns(raw)) - {"record_id"})
-    return least_per_key(clean_versions(raw), "record_id", content)
+    business = business_columns(raw)
+    counted = aggregate_by(raw, list(map(quoted, business)) or ["true"], F.count("*").alias("_copies"))
+    content = sorted(set(business) - {"record_id"})
+    return least_per_key(_cleaned_and_hashed(counted, business), "record_id", content, "_copies")
 
 
 def current_rows(raw: DataFrame, table: str) -> DataFrame:
@@ -101,8 +111,7 @@ def current_rows(raw: DataFrame, table: str) -> DataFrame:
     The amount rule comes last: a record whose newest version has a bad amount is gone, and no older version
     takes its place.
     """
-    key = KEYS.get(table)
-    rows = winning_versions(raw, key) if key in raw.columns else distinct_contents(raw, table)
+    rows = winning_versions(raw, table) if KEYS.get(table) in raw.columns else distinct_contents(raw, table)
     return rows.where(has_valid_amount(rows))
 
 

@@ -109,28 +109,20 @@ def build_gold(
 
 def gold_report(stored: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """One row per stored mart: its partition column, and the rows and partitions that can be read back."""
-    spark = next(iter(stored.values())).sparkSession
-    rows = [
-        mart.selectExpr(f"'{name}' AS table_name", f"{PARTITION_COLUMNS[name] or 'NULL'} AS value", "1 AS found")
-        for name, mart in stored.items()
-    ]
-    # A weightless row per mart keeps empty marts in the report.
-    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(stored))).alias("table_name"), F.lit(0).alias("found"))
-    partition_column = F.create_map(*[F.lit(part) for pair in PARTITION_COLUMNS.items() for part in pair])
-    return (
-        stack([*rows, names])
-        .groupBy("table_name", "value")
-        .agg(F.sum("found").alias("found"))
-        .groupBy("table_name", partition_column[F.col("table_name")].alias("partition_column"))
-        .agg(F.sum("found").alias("nb_rows"), F.count_if(F.col("found") > 0).alias("nb_values"))
-        .selectExpr(
-            "table_name",
-            "partition_column",
-            "nb_rows",
-            "IF(partition_column IS NULL, 0, nb_values) AS nb_partitions",
-            f"'{run_date.isoformat()}' AS eventdate",
+
+    def counted(mart: str) -> DataFrame:
+        column = PARTITION_COLUMNS[mart]
+        # Inside an array, null counts as a value.
+        nb_partitions = F.count_distinct(F.array(column)) if column else F.lit(0).cast("bigint")
+        return stored[mart].select(
+            F.lit(mart).alias("table_name"),
+            F.lit(column).cast("string").alias("partition_column"),
+            F.count("*").alias("nb_rows"),
+            nb_partitions.alias("nb_partitions"),
+            F.lit(run_date.isoformat()).alias("eventdate"),
         )
-    )
+
+    return stack(map(counted, stored))
 
 
 def run_gold(spark: SparkSession, lake_dir: str, gold_dir: str, run_date: date) -> DataFrame:

@@ -33,7 +33,7 @@ class MergedSilver:
 
     def merge(self, raw: DataFrame) -> None:
         """Take in raw rows. Their order does not matter, and rows that were merged before change nothing."""
-        self._stored.upsert(winning_versions(raw, KEYS[self.table]))
+        self._stored.upsert(winning_versions(raw, self.table))
 
     def read(self) -> DataFrame:
         """The live rows: business columns, ``record_id`` and the winner's ``snapshot_date``."""

@@ -8,6 +8,8 @@ FROM (
         sum(coalesce(paid, 0)) AS montant_recouvre_total, sum(if(late > 360, 1, 0))::BIGINT AS nb_clients_critique,
         sum(if(late BETWEEN 181 AND 360, 1, 0))::BIGINT AS nb_clients_eleve
     FROM refreshed_clients
-    LEFT JOIN (SELECT client_id, sum(@as_amount(montant_total)) billed FROM refreshed_factures GROUP BY 1) USING (client_id)
-    LEFT JOIN (SELECT client_id, sum(@as_amount(montant_paye)) paid FROM refreshed_paiements GROUP BY 1) USING (client_id)
+    LEFT JOIN (SELECT client_id, sum(@as_amount(montant_total)) billed FROM refreshed_factures GROUP BY 1)
+        USING (client_id)
+    LEFT JOIN (SELECT client_id, sum(@as_amount(montant_paye)) paid FROM refreshed_paiements GROUP BY 1)
+        USING (client_id)
     LEFT JOIN (SELECT client_id, max(@as_int(jours_retard)) late FROM refreshed_impayes GROUP BY 1) USING (client_id))

@@ -1,4 +1,5 @@
-SELECT *, @percentage(montant_recouvre_total, montant_dette_total) AS taux_recouvrement_agence, '2025-08-01' AS eventdate
+SELECT *, @percentage(montant_recouvre_total, montant_dette_total) AS taux_recouvrement_agence,
+    '2025-08-01' AS eventdate
 FROM (
     SELECT agence_recouvrement, count(dossier_id) AS nb_dossiers,
         sum(@as_amount(montant_total_dette))::DECIMAL(28, 2) AS montant_dette_total,

@@ -66,7 +66,7 @@ def row_fates(bronze: Mapping[str, DataFrame]) -> DataFrame:
         )
     ]
     for table, raw in bronze.items():
-        winners = winning_versions(raw, KEYS[table])
+        winners = winning_versions(raw, table)
         won = F.when(has_valid_amount(winners), "kept").otherwise("bad_amount")
         moves = F.create_map(won, F.lit(1), F.lit("superseded"), F.lit(-1))
         entries.append(

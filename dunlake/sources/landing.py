@@ -57,8 +57,8 @@ def read_landed(
 
     A line holds one record or an array of records; pass ``multi_line`` for files that each hold one indented
     array. The text of a line that cannot be read is in ``CORRUPT_TEXT``, which is null for all others.
-    With ``infer_schema`` a first pass finds the fields of all records; without it the declared columns are read.
-    Either way those keep their declared type, so an id stays text even when a snapshot sends it as a number.
+    With ``infer_schema`` a first pass finds the fields of all records; without it, or without any, the declared
+    columns are read. Those always keep their declared type, so an id stays text even when it is sent as a number.
     A table that never landed raises ``MissingTableError`` if it is ``required``, and otherwise has no rows.
     """
     folder = table_folder(bronze_dir, table)
@@ -72,7 +72,7 @@ def read_landed(
     if infer_schema or not fields:
         declared = {field.name: field for field in fields}
         found = spark.read.options(**options).json(folder).schema
-        fields = [declared.get(field.name, field) for field in found if field.name != CORRUPT_TEXT]
+        fields = [declared.get(field.name, field) for field in found if field.name != CORRUPT_TEXT] or fields
     records = spark.read.options(**options).schema(StructType(fields).add(CORRUPT_TEXT, StringType())).json(folder)
     return _with_landing_columns(records)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ class Storage:
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
     def children(self, folder: str) -> list[str]:
@@ -84,6 +85,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Storage(spark, root).session_folder(root, f"dunlake-{label}")
 
 
+def short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder on shared storage for bulky files that are of no use after the ``with`` block."""
+    root = shared_root(spark)
+    return Storage(spark, root).staging_folder(root)
+
+
+def _write_and_read(rows: DataFrame, path: str, wide_rows: bool) -> DataFrame:
+    options = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8} if wide_rows else {}
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table.
 
@@ -91,11 +104,14 @@ def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
     and the planner knows its true size. ``wide_rows`` is for rows of megabytes, of which Parquet would otherwise
     buffer a hundred before it first checks their size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    options = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8} if wide_rows else {}
-    rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", wide_rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, wide_rows: bool = False) -> Iterator[DataFrame]:
+    """``materialize`` bulky rows for the length of a ``with`` block."""
+    with short_lived_folder(rows.sparkSession) as folder:
+        yield _write_and_read(rows, f"{folder}/rows", wide_rows)
 
 
 def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:

@@ -6,7 +6,7 @@ No job sets a watermark. A snapshot may land months after the day it describes a
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dunlake.operators.frames import stack
 from dunlake.parallel import side_by_side
 from dunlake.sources.archive import archive_path, read_archive, stream_archive
-from dunlake.storage import Storage, scratch_folder
+from dunlake.storage import Storage, scratch_folder, short_lived_folder
 
 REPLAY_WAVES = 3
 
@@ -28,12 +28,11 @@ class SnapshotJob(ABC):
     is written so that a repeat changes nothing, which makes the results exactly-once.
     """
 
-    # The tables that the job reads, each with the business columns that it needs.
-    inputs: ClassVar[Mapping[str, Sequence[str]]]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, inputs: Mapping[str, Sequence[str]]):
+        """``inputs`` names the tables that the job reads, each with the business columns that it needs."""
+        self.spark, self.folder, self.inputs = spark, folder, inputs
 
     @abstractmethod
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,31 +65,24 @@ class SnapshotJob(ABC):
     def replay(cls, spark: SparkSession, data_dir: str, waves: int = REPLAY_WAVES) -> DataFrame:
         """The result that the job would have now, had it been run a few times while the archive was growing."""
         job = cls(spark, scratch_folder(spark, "stream"))
-        history = cls._needed(lambda table: read_archive(spark, data_dir, table))
-        for archive_dir in _regrow(spark, history, f"{job.folder}/archive", waves):
-            job.start(archive_dir).awaitTermination()
+        history = job._needed(lambda table: read_archive(spark, data_dir, table))
+        wave_number = _wave_number(history.values(), waves)
+        with short_lived_folder(spark) as folder:
+
+            def split(table: str) -> None:
+                history[table].withColumn("wave", wave_number).write.partitionBy("wave").parquet(f"{folder}/{table}")
+
+            side_by_side(spark, split, history)
+            storage = Storage(spark, folder)
+            for wave in range(waves):
+                for table in history:
+                    if storage.exists(f"{folder}/{table}/wave={wave}"):
+                        storage.move(f"{folder}/{table}/wave={wave}", f"{archive_path(folder, table)}/wave-{wave}")
+                job.start(folder).awaitTermination()
         return job.read()
 
-    @classmethod
-    def _needed(cls, read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-        return {table: read(table).select(*names, "eventdate", "landed_at") for table, names in cls.inputs.items()}
-
-
-def _regrow(spark: SparkSession, history: Mapping[str, DataFrame], archive_dir: str, waves: int) -> Iterator[str]:
-    """Deliver past raw rows to a new archive in landing order, and yield its folder after each wave."""
-    wave_number = _wave_number(history.values(), waves)
-    storage = Storage(spark, archive_dir)
-    with storage.staging_folder(archive_dir) as staging:
-
-        def stage(table: str) -> None:
-            history[table].withColumn("wave", wave_number).write.partitionBy("wave").parquet(f"{staging}/{table}")
-
-        side_by_side(spark, stage, history)
-        for wave in range(waves):
-            for table in history:
-                if storage.exists(f"{staging}/{table}/wave={wave}"):
-                    storage.move(f"{staging}/{table}/wave={wave}", f"{archive_path(archive_dir, table)}/wave-{wave}")
-            yield archive_dir
+    def _needed(self, read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        return {table: read(table).select(*names, "eventdate", "landed_at") for table, names in self.inputs.items()}
 
 
 def _wave_number(history: Iterable[DataFrame], waves: int) -> Column:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import ClassVar
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +16,22 @@ from dunlake.plans.cleaning import clean_columns, is_test_client, of_real_client
 from dunlake.sources.keyed import KeyedTable
 from dunlake.streaming.job import SnapshotJob
 
+WATCHED_TABLES = ("factures", "paiements", "mouvements_financiers")
 ALERT_LEVELS = ("ELEVE", "CRITIQUE")
 # A snapshot taken late in the evening may land after midnight; later than that it is late.
 GRACE_DAYS = 1
 
 
 class _RunningAggregate(SnapshotJob):
+    """A job whose ``prepare`` aggregates by ``keys`` into rows with the given ``columns``."""
+
     output_mode = "update"
-    keys: ClassVar[tuple[str, ...]]
-    columns: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._result = KeyedTable(spark, f"{folder}/result", StructType.fromDDL(self.columns), self.keys)
+    def __init__(
+        self, spark: SparkSession, folder: str, inputs: Mapping[str, Sequence[str]], columns: str, keys: Sequence[str]
+    ):
+        super().__init__(spark, folder, inputs)
+        self._result = KeyedTable(spark, f"{folder}/result", StructType.fromDDL(columns), keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._result.upsert(batch)
@@ -41,12 +43,12 @@ class _RunningAggregate(SnapshotJob):
 class LandingMonitor(_RunningAggregate):
     """Counts the rows that land per table and UTC hour, those without a usable client and those that come late."""
 
-    inputs = dict.fromkeys(("factures", "paiements", "mouvements_financiers"), ("client_id",))
-    keys = ("table_name", "window_start")
-    columns = (
-        "table_name string, window_start timestamp, "
-        "nb_rows bigint, nb_null_client bigint, nb_test_client bigint, nb_late bigint"
-    )
+    def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str] = WATCHED_TABLES):
+        columns = (
+            "table_name string, window_start timestamp, "
+            "nb_rows bigint, nb_null_client bigint, nb_test_client bigint, nb_late bigint"
+        )
+        super().__init__(spark, folder, dict.fromkeys(tables, ("client_id",)), columns, ["table_name", "window_start"])
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         arrivals = stack_tables(streams, "client_id", "eventdate", "landed_at")
@@ -69,9 +71,9 @@ class RiskAlerts(_RunningAggregate):
     An older snapshot that lands late corrects the alert in place. Alerts are never withdrawn.
     """
 
-    inputs = {"impayes": ("client_id", "jours_retard")}
-    keys = ("client_id", "niveau")
-    columns = "client_id string, niveau string, first_eventdate date, jours_retard int"
+    def __init__(self, spark: SparkSession, folder: str):
+        columns = "client_id string, niveau string, first_eventdate date, jours_retard int"
+        super().__init__(spark, folder, {"impayes": ("client_id", "jours_retard")}, columns, ["client_id", "niveau"])
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         thresholds = F.create_map(*[F.lit(part) for level in ALERT_LEVELS for part in (level, RISK_DAYS[level])])

@@ -26,16 +26,21 @@ def match_events(events: DataFrame) -> DataFrame:
     A reminder meets only the payments of its own calendar period and the next, so an invoice's events are never
     paired across its whole life.
     """
-    length = MATCH_DAYS + 1
-    reminders = events.where("is_reminder").select(
-        *["facture_id", F.expr("id AS relance_id"), F.expr("day AS date_relance"), F.expr("is_new AS new_reminder")],
-        F.explode(F.array(period_number("day", length), period_number("day", length) + 1)).alias("period"),
+    events = events.withColumn("period", period_number("day", MATCH_DAYS + 1))
+    reminders = events.where("is_reminder").selectExpr(
+        "facture_id",
+        "id AS relance_id",
+        "day AS date_relance",
+        "is_new AS new_reminder",
+        "explode(array(period, period + 1)) AS period",
     )
-    payments = events.where("NOT is_reminder").select(
-        *["facture_id", F.expr("id AS paiement_id"), F.expr("day AS date_paiement")],
-        period_number("day", length).alias("period"),
+    payments = events.where("NOT is_reminder").selectExpr(
+        "facture_id",
+        "id AS paiement_id",
+        "day AS date_paiement",
+        "period",
         # An old payment has already met the old reminders.
-        F.expr("explode(IF(is_new, array(true, false), array(true))) AS new_reminder"),
+        "explode(IF(is_new, array(true, false), array(true))) AS new_reminder",
     )
     return (
         reminders.join(payments, ["facture_id", "period", "new_reminder"])
@@ -47,13 +52,12 @@ def match_events(events: DataFrame) -> DataFrame:
 class ReminderPaymentMatches(SnapshotJob):
     """Appends each pair of a reminder and a payment that follows it on the same invoice, whichever comes first."""
 
-    inputs = {
-        "relances": ("relance_id", "date_relance", "facture_id", "client_id"),
-        "paiements": ("paiement_id", "date_paiement", "facture_id", "client_id"),
-    }
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        inputs = {
+            "relances": ("relance_id", "date_relance", "facture_id", "client_id"),
+            "paiements": ("paiement_id", "date_paiement", "facture_id", "client_id"),
+        }
+        super().__init__(spark, folder, inputs)
         events = "is_reminder boolean, id string, facture_id string, day date"
         matches = (
             "relance_id string, paiement_id string, facture_id string, "
@@ -65,10 +69,8 @@ class ReminderPaymentMatches(SnapshotJob):
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         reminders = streams["relances"].withColumnsRenamed({"relance_id": "id", "date_relance": "day"})
         payments = streams["paiements"].withColumnsRenamed({"paiement_id": "id", "date_paiement": "day"})
-        events = reminders.selectExpr("*", "true AS is_reminder").unionByName(
-            payments.selectExpr("*", "false AS is_reminder")
-        )
-        return of_real_clients(clean_columns(events)).withColumn("day", as_date("day")).dropna()
+        sides = [reminders.withColumn("is_reminder", F.lit(True)), payments.withColumn("is_reminder", F.lit(False))]
+        return of_real_clients(clean_columns(stack(sides))).withColumn("day", as_date("day")).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self._events.append_unseen(batch, batch_id).withColumn("is_new", F.lit(True))
@@ -89,9 +91,13 @@ def bursts_per_client(contact_days: DataFrame) -> DataFrame:
         contact_days.withColumn("gap", F.datediff("date_relance", F.lag("date_relance").over(by_day)))
         .withColumn("burst", F.count_if(F.col("gap") > BURST_GAP_DAYS).over(by_day))
         .groupBy("client_id", "burst")
-        .agg(F.expr("struct(min(date_relance) first_date, max(date_relance) last_date, sum(contacts) nb_relances) found"))
+        .agg(
+            F.min("date_relance").alias("first_date"),
+            F.max("date_relance").alias("last_date"),
+            F.sum("contacts").alias("nb_relances"),
+        )
         .groupBy("client_id")
-        .agg(F.collect_list("found").alias("bursts"))
+        .agg(F.collect_list(F.struct("first_date", "last_date", "nb_relances")).alias("bursts"))
     )
 
 
@@ -102,10 +108,8 @@ class ReminderBursts(SnapshotJob):
     together. Other clients' are not touched.
     """
 
-    inputs = {"relances": ("relance_id", "date_relance", "client_id")}
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, {"relances": ("relance_id", "date_relance", "client_id")})
         contacts = "client_id string, relance_id string, date_relance date"
         bursts = "client_id string, bursts array<struct<first_date date, last_date date, nb_relances bigint>>"
         self._contacts = BatchLog(spark, f"{folder}/contacts", StructType.fromDDL(contacts))

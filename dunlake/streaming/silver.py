@@ -16,13 +16,10 @@ from dunlake.streaming.job import SnapshotJob
 
 
 class SilverUpsert(SnapshotJob):
-    """Upserts each batch of payments into stored silver."""
+    """Upserts each batch of a table into its stored silver."""
 
-    inputs = {"paiements": COLUMNS["paiements"]}
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        [table] = self.inputs
+    def __init__(self, spark: SparkSession, folder: str, table: str = "paiements"):
+        super().__init__(spark, folder, {table: COLUMNS[table]})
         self.silver = MergedSilver(spark, f"{folder}/silver/{table}", table)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,10 +39,8 @@ class LiveAging(SilverUpsert):
     versions out one by one would touch as many rows, and distinct clients cannot be subtracted.
     """
 
-    inputs = {"impayes": COLUMNS["impayes"]}
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "impayes")
         self._editions = BatchLog(spark, f"{folder}/gold/gold_aging", aging_mart(self.silver.read()).schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -57,20 +52,19 @@ class LiveAging(SilverUpsert):
 
 
 class VersionFeed(SnapshotJob):
-    """Appends each distinct cleaned version of a contract to a feed, the first time it is seen.
+    """Appends each distinct cleaned version of a record to a feed, the first time it is seen.
 
     The feed is its own memory of what was seen. A state store would hold a second copy of it for ever, and
     would send all copies of a version to one task.
     """
 
-    inputs = {"contrats": COLUMNS["contrats"]}
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._feed = BatchLog(spark, f"{folder}/versions", record_schema("contrats").add("record_id", StringType()))
+    def __init__(self, spark: SparkSession, folder: str, table: str = "contrats"):
+        super().__init__(spark, folder, {table: COLUMNS[table]})
+        self._feed = BatchLog(spark, f"{folder}/versions", record_schema(table).add("record_id", StringType()))
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        return clean_versions(streams["contrats"].drop("eventdate", "landed_at"))
+        [raw] = streams.values()
+        return clean_versions(raw.drop("eventdate", "landed_at"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._feed.append_unseen(batch, batch_id)

@@ -67,7 +67,9 @@ def _value(draw: random.Random, table: str, column: str) -> str | float | None:
 
 
 def _soiled(draw: random.Random, value: str | float | None) -> str | float | None:
-    return draw.choice([" {} ", "{}#@!", "{} !"]).format(value) if isinstance(value, str) and draw.random() < 0.08 else value
+    if isinstance(value, str) and draw.random() < 0.08:
+        return draw.choice([" {} ", "{}#@!", "{} !"]).format(value)
+    return value
 
 
 def _row(draw: random.Random, table: str, number: int) -> list:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -55,6 +56,18 @@ def write_archive(folder: Path, tables: Mapping[str, list[dict]], responses: Ite
     return str(folder)
 
 
+def land_text(folder: Path, table: str, day: str, text: str, name: str = "snapshot") -> Path:
+    """Put one file in the landing zone, as a tool other than the ingest job would."""
+    path = folder / "incoming" / table / f"eventdate={day}" / f"{name}.json"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, encoding="utf-8")
+    return path
+
+
+def land(folder: Path, table: str, day: str, rows: Iterable[Sequence], name: str = "snapshot", **layout) -> Path:
+    return land_text(folder, table, day, json.dumps([dict(zip(COLUMNS[table], row)) for row in rows], **layout), name)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")

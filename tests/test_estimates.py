@@ -91,7 +91,8 @@ def test_exit_probability_is_the_limit_of_many_moves(spark, data_dir):
     chance = defaultdict(float, sorti=1.0)
     for _ in range(2000):
         for bucket in AGING_BUCKETS[:-1]:
-            chance[bucket] = sum(count * chance[to] for to, count in moves[bucket].items()) / (moves[bucket].total() or 1)
+            onward = moves[bucket]
+            chance[bucket] = sum(count * chance[to] for to, count in onward.items()) / (onward.total() or 1)
     expected = [(bucket, moves[bucket].total(), pytest.approx(chance[bucket])) for bucket in sorted(AGING_BUCKETS[:-1])]
     assert rows_of(aging_exit_probability(spark, data_dir)) == expected
 
@@ -100,4 +101,5 @@ def test_buckets_that_only_feed_each_other_never_exit(spark):
     young, second, third = AGING_BUCKETS[:3]
     moves = [(young, "sorti"), (young, young), (young, second), (second, third), (third, second)]
     found = exit_probabilities(small_frame(spark, moves, "from_bucket string, to_bucket string"))
-    assert dict(rows_of(found, "bucket_anciennete", "exit_probability")) == dict.fromkeys(AGING_BUCKETS[:-1], 0) | {young: 0.5}
+    expected = dict.fromkeys(AGING_BUCKETS[:-1], 0) | {young: 0.5}
+    assert dict(rows_of(found, "bucket_anciennete", "exit_probability")) == expected

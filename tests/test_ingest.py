@@ -8,8 +8,10 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from dunlake.catalog import COLUMNS
 from dunlake.operators.frames import small_frame
 from dunlake.plans.ingest import pull_api, run_ingest, run_summary
+from dunlake.plans.refresh import run_refresh
 from dunlake.sources.api import ApiClient, http_get
 from dunlake.sources.archive import RESPONSE_SCHEMA
 from dunlake.sources.landing import landed_counts, read_landed
@@ -109,6 +111,14 @@ def test_a_stopped_run_shows_only_whole_snapshots_and_a_new_run_appends(spark, t
     assert rows_of(landed_counts(spark, str(tmp_path))) == [("clients", DAY, 4), ("impayes", DAY, 1)]
 
 
+def test_a_first_refresh_copes_with_tables_that_are_empty_or_never_answered(spark, tmp_path):
+    client = dict.fromkeys(COLUMNS["clients"], "1")
+    answers = responses(spark, ("clients", 1, 1, 200, page(client)), ("factures", 1, 1, 200, page()))
+    marts = run_refresh(answers, str(tmp_path), DAY).marts
+    assert rows_of(marts["gold_recouvrement"], "id_client", "nb_factures") == [("1", 0)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["gold", "incoming", "reports", "silver"]
+
+
 def test_table_names_cannot_leave_the_landing_zone(spark, tmp_path):
     names = ["..", "../up", "_hidden", "a b+c%2F"]
     run_ingest(responses(spark, *[(name, 1, 1, 200, page({})) for name in names]), str(tmp_path), tables=None)

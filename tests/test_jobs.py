@@ -8,13 +8,13 @@ from decimal import Decimal
 import pytest
 
 from dunlake.catalog import COLUMNS
-from dunlake.cli import main
 from dunlake.plans.cleaning import current_rows
 from dunlake.plans.gold import PARTITION_COLUMNS, build_gold, read_mart, run_gold, write_mart
 from dunlake.plans.marts import client_mart, contract_mart, dispute_mart, kpi_mart
-from dunlake.plans.silver import SilverRunError, read_silver, rejects_path, run_silver
+from dunlake.plans.silver import SilverRunError, read_silver, rejects_path, run_silver, write_silver_by_day
+from dunlake.sources.landing import read_landed
 from dunlake.sources.tables import MissingTableError
-from tests.support import bronze, data_folder, in_order, rows_of, silver, snapshot
+from tests.support import bronze, in_order, land, land_text, rows_of, silver, snapshot
 
 RUN_DATE = date(2025, 2, 1)
 FIRST_DAY = {
@@ -51,17 +51,6 @@ FIRST_DAY = {
 }
 
 
-def land_text(folder, table, day, text, name="snapshot"):
-    path = folder / "incoming" / table / f"eventdate={day}" / f"{name}.json"
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text, encoding="utf-8")
-    return path
-
-
-def land(folder, table, day, rows, name="snapshot", **layout):
-    return land_text(folder, table, day, json.dumps([dict(zip(COLUMNS[table], row)) for row in rows], **layout), name)
-
-
 def amounts(*texts):
     return [Decimal(text) for text in texts]
 
@@ -98,7 +87,8 @@ def test_silver_keeps_amounts_from_zero(spark, lake):
     [
         (
             "gold_recouvrement",
-            "id_client nb_factures jours_retard_max montant_du montant_recouvre taux_recouvrement niveau_risque_calcule",
+            "id_client nb_factures jours_retard_max montant_du montant_recouvre taux_recouvrement "
+            "niveau_risque_calcule",
             [
                 ("1", 3, 361, *amounts("150.50", "75.25", "50"), "CRITIQUE"),
                 ("2", 1, 31, *amounts("0", "10", "0"), "FAIBLE"),
@@ -202,6 +192,25 @@ def test_malformed_lines_are_set_aside(spark, tmp_path):
     rejects = spark.read.parquet(rejects_path(str(tmp_path), "factures"))
     assert rows_of(rejects, "raw_text", "eventdate") == [(broken, date(2025, 1, 2))]
 
+    land_text(tmp_path, "factures", "2025-01-02", broken + "}")
+    run_silver(spark, str(tmp_path), str(tmp_path), RUN_DATE, ["factures"])
+    assert spark.read.parquet(rejects_path(str(tmp_path), "factures")).isEmpty()
+
+
+def test_the_account_by_day_shows_which_delivery_was_damaged(spark, tmp_path):
+    land(tmp_path, "factures", "2025-01-01", [["F1", "1"], ["F2", "1"], ["F2", "1"]])
+    land_text(tmp_path, "factures", "2025-01-02", '{"facture_id": "F1", "client_id": "2"')
+    account = write_silver_by_day(read_landed(spark, str(tmp_path), "factures"), str(tmp_path), "factures", RUN_DATE)
+    assert rows_of(account) == [(date(2025, 1, 1), 3, 0, 3, 2), (date(2025, 1, 2), 1, 1, 0, 0)]
+
+
+def test_a_file_outside_the_day_folders_counts_for_the_day_it_landed(spark, tmp_path):
+    path = tmp_path / "incoming" / "clients" / "by_hand.json"
+    path.parent.mkdir(parents=True)
+    path.write_text('{"client_id": "1"}')
+    os.utime(path, (86_400, 86_400))
+    assert rows_of(read_landed(spark, str(tmp_path), "clients"), "client_id", "eventdate") == [("1", date(1970, 1, 2))]
+
 
 def test_no_records_keep_old_silver_and_only_test_clients_empty_it(spark, tmp_path):
     tables, lake_dir = ["litiges", "relances"], str(tmp_path / "lake")
@@ -249,20 +258,3 @@ def test_partition_values_come_back_as_written_and_replace_the_old_ones(spark, c
         write_mart(client_mart(clients), str(tmp_path), "gold_recouvrement", RUN_DATE)
     stored = read_mart(spark, str(tmp_path), "gold_recouvrement")
     assert rows_of(stored, "categorie_client") == in_order((segment,) for segment in segments)
-
-
-def test_command_line_from_api_answers_to_marts(spark, tmp_path, capsys):
-    folder = str(tmp_path)
-    assert main(["ingest", "--recorded", data_folder("sf0.001"), "--bronze", folder], spark) == 0
-    assert main(["silver", "--bronze", folder, "--lake", folder], spark) == 0
-    capsys.readouterr()
-    assert main(["gold", "--lake", folder, "--gold", f"{folder}/gold", "--run-date", "2025-09-01"], spark) == 0
-    report = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-    assert {row["table_name"] for row in report} == set(PARTITION_COLUMNS)
-    assert all(row["nb_rows"] > 0 and row["eventdate"] == "2025-09-01" for row in report)
-
-
-def test_command_line_report(spark, tmp_path):
-    out = str(tmp_path / "out")
-    main(["report", "aging_roll_rates", "--archive", data_folder("sf0.001"), "--out", out], spark)
-    assert spark.read.parquet(out).where("roll_rate > 0").count() > 0

@@ -99,7 +99,9 @@ def test_a_track_record_holds_only_outcomes_known_before_the_issue(spark):
         ["F2", "1", "10", "2025-01-20", "2025-01-10"],
         ["F3", "1", "10", "2025-01-05", "2025-01-21"],
     )
-    paiements = silver(spark, "paiements", ["P1", "1", "10", "2025-01-10", None, "F1"], [None, "1", "10", "2025-01-21", None, "F2"])
+    paiements = silver(
+        spark, "paiements", ["P1", "1", "10", "2025-01-10", None, "F1"], [None, "1", "10", "2025-01-21", None, "F2"]
+    )
     invoices = collection.with_track_record(collection.label_late_invoices(factures, paiements, date(2025, 6, 1)))
     found = rows_of(invoices, "facture_id", "label", "past_invoices", "past_late")
     assert found == [("F1", 0, 0, 0), ("F2", 1, 0, 0), ("F3", 1, 2, 1)]

@@ -1,12 +1,13 @@
 """The skew-proof operators against brute force, on rows of which a third share one key."""
 
 import random
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from dunlake.operators.dedup import latest_copies
 from dunlake.operators.frames import small_frame
 from dunlake.operators.graphs import chain_roots, connected_components
 from dunlake.operators.joins import lookup, nearest_event
@@ -19,6 +20,23 @@ def skewed_key(draw):
     return "hot" if draw.random() < 1 / 3 else f"k{draw.randrange(40)}"
 
 
+def test_the_latest_copy_survives_in_any_century(spark):
+    draw = random.Random(5)
+    days = [date(1, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(2025, 3, 31), date(2025, 6, 30), date(9999, 1, 1)]
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    instants = [epoch + timedelta(microseconds=era * 2**48 + step) for era in (-1, 0, 6, 7) for step in (-2, -1, 0, 1)]
+    rows = [(skewed_key(draw), draw.choice(days), draw.choice(instants)) for _ in range(400)]
+    copies = small_frame(spark, rows, "content string, day date, at timestamp")
+    kept = rows_of(latest_copies(copies, ["content"], "day", "at"))
+    latest = {max(row for row in rows if row[0] == content) for content, _, _ in rows}
+    assert latest <= set(kept) < set(rows)
+
+
+def test_copies_keep_the_sign_of_zero(spark):
+    rows = spark.sql("SELECT explode(array(0D, double('-0.0'), 0D)) AS value, current_date() AS day, now() AS at")
+    assert sorted(str(row.value) for row in latest_copies(rows, ["value"], "day", "at").collect()) == ["-0.0", "0.0"]
+
+
 def test_running_aggregates_continue_across_slices(spark, spread_out):
     draw = random.Random(1)
     rows = [(skewed_key(draw), position, draw.randint(-50, 50)) for position in range(900)]
@@ -124,3 +142,16 @@ def test_tally_is_exact(spark, action):
     tally = Tally(spark.range(100), every=F.lit(True), small=F.col("id") < 10)
     action(tally.rows)
     assert tally.counts() == {"every": 100, "small": 10}
+
+
+def test_tally_is_exact_when_shuffle_files_are_lost_and_written_again(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    (tmp_path / "lines.json").write_text('{"amount": 1}\n{"amount": "x"}\n{"amo')
+    raw = spark.read.schema("amount double, _corrupt_record string").json(str(tmp_path))
+    tally = Tally(raw, every=F.lit(True), bad=F.col("_corrupt_record").isNotNull())
+    shuffled = tally.rows.repartition(2, "amount")
+    shuffled._jdf.queryExecution().toRdd()
+    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert len(shuffled.collect()) == 3
+    assert tally._observation.get["every"] == 6
+    assert tally.counts() == {"every": 3, "bad": 2}

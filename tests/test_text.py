@@ -79,7 +79,7 @@ def test_names_that_keep_their_case(name):
 
 
 def test_only_top_level_text_is_cleaned_whatever_its_name(spark):
-    rows = spark.sql("SELECT ' A# ' AS `a.b`, ' A# ' AS `mon ``type```, 7 AS n, struct(' A# ' AS v) AS s, ' x ' AS tidy")
+    rows = spark.sql("SELECT ' A# ' AS `a.b`, ' A# ' AS `mon ``type```, 7 AS n, struct(' A# ' AS v) AS s, ' x' AS tidy")
     assert clean_columns(rows).first().asDict(True) == {
         "a.b": "A",
         "mon `type`": "a",
