@@ -1,4 +1,4 @@
-"""What reminders achieve, judged by the payments that follow them, and where they are lacking."""
+"""What reminders achieve, measured by the payments that follow them, and where they are lacking."""
 
 from __future__ import annotations
 

@@ -44,7 +44,7 @@ def _payment_behaviour() -> list[Column]:
 
 
 def score_churn(clients: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The chance that each client with a contract has churned, judged without any contract data or account state."""
+    """The chance that each client with a contract has churned, scored without any contract data or account state."""
     labels = contracts.selectExpr("id_client", "int(statut_global = 'CLIENT_CHURN') AS label")
     numbers = [*score_inputs(), *_payment_behaviour()]
     examples = with_features(clients.join(labels, "id_client"), ["id_client", "label"], numbers, ["categorie_client"])

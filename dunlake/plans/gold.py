@@ -19,7 +19,7 @@ from dunlake.plans.marts import CLIENT_MART_TABLES
 from dunlake.plans.silver import build_silver, read_silver
 from dunlake.sources.archive import read_archive
 from dunlake.sources.tables import read_table, write_table
-from dunlake.storage import scratch_folder
+from dunlake.storage import Storage, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +49,8 @@ def write_mart(rows: DataFrame, gold_dir: str, mart: str, run_date: date) -> Dat
         columns.append(F.current_timestamp().alias("date_generation"))
     stamped = rows.select(*columns)
     if partition_column := PARTITION_COLUMNS[mart]:
-        # Otherwise every task leaves a small file in every partition. A large partition is still split among tasks.
+        Storage(rows.sparkSession, gold_dir).require_unicode_names()
+        # Without this, every task leaves a small file in every partition. A large partition is still split.
         stamped = stamped.hint("rebalance", partition_column)
     nb_rows = write_table(stamped, f"{gold_dir}/{mart}", partition_column)
     logger.info("gold: wrote %d rows to %s", nb_rows, mart)

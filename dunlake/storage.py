@@ -17,9 +17,15 @@ class Storage:
     """The Hadoop file system that holds ``location``, be it HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def require_unicode_names(self) -> None:
+        """Raise unless folder names can hold accents. On a local disk that depends on the JVM's locale."""
+        if self._files.getUri().getScheme() == "file" and self._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+            raise RuntimeError("folder names may hold accents; start Spark in a UTF-8 locale such as LC_ALL=C.UTF-8")
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))

@@ -165,7 +165,7 @@ def test_http_bodies_must_be_utf8():
 
 
 def test_every_page_is_pulled_once_whatever_total_pages_claims(spark, tmp_path):
-    claims = {"clients": 11, "factures": 4, "impayes": 40, "litiges": None}
+    claims = {"clients": 11, "factures": 4, "impayes": 40, "litiges": None, "paiements": 10**30}
 
     def source(url, headers, timeout):
         parts = urllib.parse.urlsplit(url)
@@ -177,6 +177,6 @@ def test_every_page_is_pulled_once_whatever_total_pages_claims(spark, tmp_path):
 
     client = ApiClient(transport=source, pause_seconds=0, connections=2, pages_per_range=3)
     answers = pull_api(spark, "https://source.example", [*claims, "archives"], client)
-    assert answers.where("http_status = 200").count() == 44
+    assert answers.where("http_status = 200").count() == 11 * len(claims)
     report = run_ingest(answers, str(tmp_path), tables=None)
     assert rows_of(report, "table_name", "lignes") == [("archives", 0), *[(table, 11) for table in claims]]

@@ -151,7 +151,8 @@ def test_tally_is_exact_when_shuffle_files_are_lost_and_written_again(spark, tmp
     tally = Tally(raw, every=F.lit(True), bad=F.col("_corrupt_record").isNotNull())
     shuffled = tally.rows.repartition(2, "amount")
     shuffled._jdf.queryExecution().toRdd()
-    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert len(shuffled.collect()) == 3
     assert tally._observation.get["every"] == 6
     assert tally.counts() == {"every": 3, "bad": 2}
