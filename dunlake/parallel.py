@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import takewhile
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,7 @@ def side_by_side(
             failed.set()
             raise
 
+    wanted = takewhile(lambda _: not failed.is_set(), items)
     with ThreadPoolExecutor(concurrency) as pool:
-        started = {item: pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items}
+        started = {item: pool.submit(inheritable_thread_target(spark)(attempt), item) for item in wanted}
     return {item: future.result() for item, future in started.items()}

@@ -41,4 +41,4 @@ def stream_archive(spark: SparkSession, data_dir: str, table: str, batch_bytes:
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded answers of the paged API, one row per request."""
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir}/api_pages.parquet")
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(require_table(spark, f"{data_dir}/api_pages.parquet"))

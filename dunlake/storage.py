@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Left alone, Parquet buffers a hundred rows before it first checks their size, and reads thousands at a time.
+_WIDE_ROW_OPTIONS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+    "parquet.block.size": 8 * 2**20,
+}
+
 
 class Storage:
     """The Hadoop file system that holds ``location``, be it HDFS, an object store or a local disk."""
@@ -98,8 +105,7 @@ def short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 
 def _write_and_read(rows: DataFrame, path: str, wide_rows: bool) -> DataFrame:
-    options = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 8} if wide_rows else {}
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -107,8 +113,7 @@ def materialize(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once, into a scratch Parquet table.
 
     Unlike a cache, the table survives lost executors. Unlike a checkpoint, its readers can skip columns,
-    and the planner knows its true size. ``wide_rows`` is for rows of megabytes, of which Parquet would otherwise
-    buffer a hundred before it first checks their size.
+    and the planner knows its true size. ``wide_rows`` keeps memory use low when a row may hold megabytes.
     """
     return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", wide_rows)
 

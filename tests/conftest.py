@@ -47,5 +47,5 @@ def spread_out(configure):
 
 
 @pytest.fixture(scope="session")
-def odd_archive(tmp_path_factory):
+def odd_archive(spark, tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("odd"), odd_tables(), odd_responses())
