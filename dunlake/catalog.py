@@ -31,7 +31,7 @@ TABLES = tuple(COLUMNS)
 KEYS = {table: columns[0] for table, columns in COLUMNS.items()}
 
 # The one business column that the source sends as a number; all others are text.
-_NUMERIC_COLUMNS = {("mouvements_financiers", "montant")}
+NUMERIC_COLUMNS = {("mouvements_financiers", "montant")}
 
 # Value of the `source` audit column in silver.
 SOURCE_SYSTEM = "api_externe"
@@ -79,7 +79,7 @@ def record_schema(table: str) -> StructType:
     """The declared business columns of a source table."""
     return StructType(
         [
-            StructField(name, DoubleType() if (table, name) in _NUMERIC_COLUMNS else StringType())
+            StructField(name, DoubleType() if (table, name) in NUMERIC_COLUMNS else StringType())
             for name in COLUMNS[table]
         ]
     )

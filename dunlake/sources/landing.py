@@ -10,27 +10,25 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from dunlake.catalog import TABLES, record_schema
+from dunlake.catalog import COLUMNS, NUMERIC_COLUMNS, TABLES
 from dunlake.functions.dates import utc_date
 from dunlake.operators.frames import empty_frame
+from dunlake.sources.archive import bronze_schema
 from dunlake.sources.tables import MissingTableError, arriving_files
 from dunlake.storage import Storage
 
 CORRUPT_TEXT = "_corrupt_record"
 
 _PARALLEL_RENAMES = 16
-_SNAPSHOT_DAY = "try_cast(substr(substring_index(_metadata.file_path, '/eventdate=', -1), 1, 10) AS DATE)"
-_LANDING_MICROS = "substring_index(substring_index(_metadata.file_path, '/snapshot=', -1), '_', 1)"
-_LANDING_TIME = f"""coalesce(
-    IF(contains(_metadata.file_path, '/snapshot='), timestamp_micros(try_cast({_LANDING_MICROS} AS BIGINT)), NULL),
-    _metadata.file_modification_time)"""
+_DAY_FOLDER = r"/eventdate=([^/]+)/"
+_SNAPSHOT_FOLDER = r"/snapshot=(-?\d{1,18})_"
 
 
 def table_folder(bronze_dir: str, table: str) -> str:
@@ -38,10 +36,26 @@ def table_folder(bronze_dir: str, table: str) -> str:
     return f"{bronze_dir}/incoming/{table}"
 
 
-def _with_landing_columns(records: DataFrame) -> DataFrame:
-    landed_at = F.expr(_LANDING_TIME)
-    eventdate = F.coalesce(F.expr(_SNAPSHOT_DAY), utc_date(landed_at))
-    return records.withColumns({"eventdate": eventdate, "landed_at": landed_at})
+def _from_path(pattern: str) -> Column:
+    return F.try_element_at(F.regexp_extract_all("_metadata.file_path", F.lit(pattern)), F.lit(-1))
+
+
+def _reading_schema(table: str, found: Sequence[StructField] = ()) -> StructType:
+    # Declared columns are read as text, which any value can be. Spark would reject a whole array of records for
+    # one amount in quotes.
+    declared = {name: StructField(name, StringType()) for name in COLUMNS.get(table, ())}
+    fields = [declared.get(field.name, field) for field in found if field.name != CORRUPT_TEXT]
+    schema = StructType(fields or list(declared.values()))
+    # Spark refuses to read the corrupt text without any other column.
+    return schema.add(CORRUPT_TEXT, StringType()) if schema.fields or found else schema
+
+
+def _as_raw_rows(records: DataFrame, table: str) -> DataFrame:
+    named_time = F.timestamp_micros(_from_path(_SNAPSHOT_FOLDER).cast("bigint"))
+    landed_at = F.coalesce(named_time, "_metadata.file_modification_time")
+    eventdate = F.coalesce(_from_path(_DAY_FOLDER).try_cast("date"), utc_date(landed_at))
+    numbers = {name: F.col(name).try_cast("double") for name in records.columns if (table, name) in NUMERIC_COLUMNS}
+    return records.withColumns({**numbers, "eventdate": eventdate, "landed_at": landed_at})
 
 
 def read_landed(
@@ -59,28 +73,22 @@ def read_landed(
     array. The text of a line that cannot be read is in ``CORRUPT_TEXT``, which is null for all others.
     With ``infer_schema`` a first pass finds the fields of all records; without it, or without any, the declared
     columns are read. Those always keep their declared type, so an id stays text even when it is sent as a number.
-    A table that never landed raises ``MissingTableError`` if it is ``required``, and otherwise has no rows.
+    A table that never landed raises ``MissingTableError``; a declared one that is not ``required`` has no rows.
     """
     folder = table_folder(bronze_dir, table)
-    fields = record_schema(table).fields if table in TABLES else []
     if not Storage(spark, folder).exists(folder):
         if required:
             raise MissingTableError(f"no snapshots of {table} at {folder}")
-        landing = StructType.fromDDL(f"{CORRUPT_TEXT} string, eventdate date, landed_at timestamp")
-        return empty_frame(spark, StructType(fields + landing.fields))
+        return empty_frame(spark, bronze_schema(table).add(CORRUPT_TEXT, StringType()))
     options = {"recursiveFileLookup": True, "multiLine": multi_line, "columnNameOfCorruptRecord": CORRUPT_TEXT}
-    if infer_schema or not fields:
-        declared = {field.name: field for field in fields}
-        found = spark.read.options(**options).json(folder).schema
-        fields = [declared.get(field.name, field) for field in found if field.name != CORRUPT_TEXT] or fields
-    records = spark.read.options(**options).schema(StructType(fields).add(CORRUPT_TEXT, StringType())).json(folder)
-    return _with_landing_columns(records)
+    found = spark.read.json(folder, **options).schema.fields if infer_schema or table not in COLUMNS else ()
+    return _as_raw_rows(spark.read.json(folder, _reading_schema(table, found), **options), table)
 
 
 def stream_landed(spark: SparkSession, bronze_dir: str, table: str, batch_bytes: int | None = None) -> DataFrame:
     """``read_landed`` as a stream, with the declared columns."""
-    schema = record_schema(table).add(CORRUPT_TEXT, StringType())
-    return _with_landing_columns(arriving_files(spark, table_folder(bronze_dir, table), "json", schema, batch_bytes))
+    records = arriving_files(spark, table_folder(bronze_dir, table), "json", _reading_schema(table), batch_bytes)
+    return _as_raw_rows(records, table)
 
 
 def landed_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -89,12 +97,13 @@ def landed_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     if not Storage(spark, folder).exists(folder):
         return empty_frame(spark, StructType.fromDDL("table_name string, eventdate date, nb_records bigint"))
     records = spark.read.schema(StructType()).json(folder, recursiveFileLookup=True)
-    per_file = records.groupBy("_metadata.file_path", F.expr(_SNAPSHOT_DAY).alias("eventdate")).count()
+    per_file = records.groupBy("_metadata.file_path").count()
+    day = F.regexp_extract("file_path", _DAY_FOLDER, 1).try_cast("date").alias("eventdate")
     table = F.substring_index(F.substring_index("file_path", "/eventdate=", 1), "/", -1)
     # The name was escaped once to make it a folder name, and the path once more to make it a URI.
     for _ in range(2):
         table = F.url_decode(F.replace(table, F.lit("+"), F.lit("%2B")))
-    return per_file.groupBy(table.alias("table_name"), "eventdate").agg(F.sum("count").alias("nb_records"))
+    return per_file.groupBy(table.alias("table_name"), day).agg(F.sum("count").alias("nb_records"))
 
 
 def land_snapshots(

@@ -197,6 +197,27 @@ def test_malformed_lines_are_set_aside(spark, tmp_path):
     assert spark.read.parquet(rejects_path(str(tmp_path), "factures")).isEmpty()
 
 
+def test_an_amount_of_the_wrong_type_harms_no_other_record_of_its_file(spark, tmp_path):
+    table = "mouvements_financiers"
+    land(tmp_path, table, "2025-01-01", [["M1", "1", 1], ["M2", "1", "2.5"], ["M3", "1", "abc"], ["M4", "1", [4]]])
+    run_silver(spark, str(tmp_path), str(tmp_path), RUN_DATE, [table])
+    assert rows_of(read_silver(spark, str(tmp_path), table), "mouvement_id", "montant") == [("M1", 1.0), ("M2", 2.5)]
+
+
+def test_records_without_any_field_become_one_row(spark, tmp_path):
+    land_text(tmp_path, "visites", "2025-01-01", "[{}, {}]")
+    run_silver(spark, str(tmp_path), str(tmp_path), RUN_DATE, ["visites"])
+    assert rows_of(read_silver(spark, str(tmp_path), "visites"), "record_id") == [("no_data",)]
+
+
+def test_a_new_field_does_not_change_which_of_two_tied_versions_wins(spark):
+    versions = [[f"F{number}", "1", amount] for number in range(20) for amount in ("5", "6")]
+    raw = bronze(spark, "factures", snapshot("factures", "2025-01-31", *versions))
+    winners = rows_of(current_rows(raw, "factures"), "facture_id", "montant_total")
+    widened = current_rows(raw.selectExpr("*", "'x' AS remise"), "factures")
+    assert rows_of(widened, "facture_id", "montant_total") == winners
+
+
 def test_the_account_by_day_shows_which_delivery_was_damaged(spark, tmp_path):
     land(tmp_path, "factures", "2025-01-01", [["F1", "1"], ["F2", "1"], ["F2", "1"]])
     land_text(tmp_path, "factures", "2025-01-02", '{"facture_id": "F1", "client_id": "2"')
