@@ -61,7 +61,10 @@ def _client_states(bronze: Mapping[str, DataFrame]) -> DataFrame:
         clean_versions(bronze[table]).select(
             F.lit(table).alias("table_name"),
             F.col(KEYS[table]).alias("key"),
-            *["client_id", "snapshot_date", "landed_at", "record_id"],
+            "client_id",
+            "snapshot_date",
+            "landed_at",
+            "record_id",
             *[weight.alias(name) for name, weight in of_table.items()],
         )
         for table, of_table in weights.items()

@@ -45,12 +45,13 @@ def score_entries(mouvements_financiers: DataFrame) -> DataFrame:
     )
     own_squares = "greatest(squares - size * size - others * expected * expected, 0)"
     variance = f"({own_squares} + {PRIOR_WEIGHT} * prior_variance) / (others + {PRIOR_WEIGHT})"
+    shown = ["mouvement_id", "client_id", "date_mouvement", "kind", "montant"]
     scored = (
         lookup(entries, habits, ["client_id", "kind"])
         .join(F.broadcast(portfolio), "kind")
         .withColumn("expected", F.expr("coalesce(try_divide(total - size, others), prior_mean)"))
         .selectExpr(
-            *["mouvement_id", "client_id", "date_mouvement", "kind", "montant"],
+            *shown,
             "round(expm1(expected), 2) AS usual_amount",
             f"round(abs(size - expected) / greatest(sqrt({variance}), {MIN_SPREAD}), 4) AS anomaly_score",
         )

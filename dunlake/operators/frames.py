@@ -35,8 +35,8 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     """``groupBy(*keys).agg(*aggregates)`` for keys, given as SQL, that form millions of groups.
 
     Packed in a struct, the keys bypass Spark's small first-level hash map. That map is full after the first rows
-    and is then searched in vain for all others. Unpacking them with ``inline`` keeps later expressions out of the
-    aggregate, which would lose its generated code to any that has none.
+    and is then searched in vain for all others. They are unpacked with ``inline`` so that Spark does not fold later
+    expressions into the aggregate: a single one without generated code would turn it off for the whole aggregate.
     """
     groups = rows.groupBy(F.expr(f"struct({', '.join(keys)}) AS _keys")).agg(*aggregates)
     return groups.selectExpr("inline(array(_keys))", "* EXCEPT (_keys)")

@@ -21,7 +21,10 @@ from dunlake.storage import scratch_folder
 
 
 class Refresh(NamedTuple):
-    """The stored marts by name, and the stored report: ``nb_rows`` per ``stage`` and ``table_name``."""
+    """The stored marts by name, and the stored report: ``nb_rows`` per ``stage`` and ``table_name``.
+
+    Its ``nb_failures`` counts failed extractions in the bronze stage and malformed lines in the silver stage.
+    """
 
     marts: dict[str, DataFrame]
     report: DataFrame
@@ -45,13 +48,14 @@ def run_refresh(
     outcomes = build_silver(spark, bronze, lake_dir, run_date, skip_empty=False)
     marts = build_gold(spark, lake_dir, f"{lake_dir}/gold", run_date)
 
-    landed_rows = extractions.groupBy("table_name").agg(F.sum("lignes").alias("nb_rows"))
+    stages = {
+        "bronze": extractions.groupBy("table_name").agg(F.sum("lignes"), F.count("erreur")),
+        "silver": silver_report(spark, outcomes).select("table_name", "rows_out", "rows_rejected"),
+        "gold": gold_report(marts, run_date).select("table_name", "nb_rows", F.lit(0)),
+    }
     report = stack(
-        [
-            landed_rows.selectExpr("'bronze' AS stage", "table_name", "nb_rows"),
-            silver_report(spark, outcomes).selectExpr("'silver' AS stage", "table_name", "rows_out AS nb_rows"),
-            gold_report(marts, run_date).selectExpr("'gold' AS stage", "table_name", "nb_rows"),
-        ]
+        counts.select(F.lit(stage), "*").toDF("stage", "table_name", "nb_rows", "nb_failures")
+        for stage, counts in stages.items()
     )
     report_path = f"{lake_dir}/reports/{run_date.isoformat()}"
     write_table(report.coalesce(1), report_path)

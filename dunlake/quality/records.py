@@ -21,6 +21,7 @@ from dunlake.functions.measures import content_hash
 from dunlake.functions.text import clean_column
 from dunlake.operators.frames import aggregate_by, computed_once, stack, stack_tables
 from dunlake.operators.joins import lookup
+from dunlake.parallel import side_by_side
 from dunlake.plans.cleaning import (
     business_columns,
     clean_columns,
@@ -59,24 +60,18 @@ def row_fates(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """
     client = F.col("client_id")
     first_fate = F.when(client.isNull(), "null_client").when(is_test_client(client), "test_client")
-    clients = stack_tables(bronze, "eventdate", "client_id")
-    entries = [
-        clean_columns(clients, only=["client_id"]).select(
-            "table_name", "eventdate", first_fate.otherwise("superseded").alias("fate"), F.lit(1).alias("nb_rows")
-        )
-    ]
-    for table, raw in bronze.items():
-        winners = winning_versions(raw, table)
-        won = F.when(has_valid_amount(winners), "kept").otherwise("bad_amount")
-        moves = F.create_map(won, F.lit(1), F.lit("superseded"), F.lit(-1))
-        entries.append(
-            winners.select(
-                F.lit(table).alias("table_name"),
-                F.col("snapshot_date").alias("eventdate"),
-                F.explode(moves).alias("fate", "nb_rows"),
-            )
-        )
-    totals = stack(entries).groupBy("table_name", "eventdate", "fate").agg(F.sum("nb_rows").alias("nb_rows"))
+    arrivals = clean_columns(stack_tables(bronze, "eventdate", "client_id"), only=["client_id"]).select(
+        "table_name", "eventdate", first_fate.otherwise("superseded").alias("fate"), F.lit(1).alias("nb_rows")
+    )
+
+    def winners(table: str) -> DataFrame:
+        rows = winning_versions(bronze[table], table)
+        return rows.withColumn("won", F.when(has_valid_amount(rows), "kept").otherwise("bad_amount"))
+
+    moves = stack_tables(side_by_side(arrivals.sparkSession, winners, bronze), "snapshot_date", "won").selectExpr(
+        "table_name", "snapshot_date AS eventdate", "stack(2, won, 1, 'superseded', -1) AS (fate, nb_rows)"
+    )
+    totals = stack([arrivals, moves]).groupBy("table_name", "eventdate", "fate").agg(F.sum("nb_rows").alias("nb_rows"))
     return totals.where("nb_rows > 0")
 
 

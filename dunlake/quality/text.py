@@ -46,6 +46,7 @@ class _Cells:
         self._rows = stack(unpivoted)
 
     def is_category(self) -> Column:
+        """Whether a cell's column is lower-cased."""
         return F.lit([is_categorical(name) for _, name in self._columns])[F.col("column_number")]
 
     def counted(self, where: Column | str = "true") -> DataFrame:

@@ -8,6 +8,7 @@ snapshots survives a copy to other storage; for a lone file, its modification ti
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -24,6 +25,8 @@ from dunlake.sources.archive import bronze_schema
 from dunlake.sources.tables import MissingTableError, arriving_files
 from dunlake.storage import Storage
 
+logger = logging.getLogger(__name__)
+
 CORRUPT_TEXT = "_corrupt_record"
 
 _PARALLEL_RENAMES = 16
@@ -135,6 +138,7 @@ def _publish(storage: Storage, staged: str, target: str) -> None:
         for name in storage.children(f"{staged}/{snapshot}"):
             storage.move(f"{staged}/{snapshot}/{name}", f"{staged}/{snapshot}/{name.removesuffix('.txt')}.json")
         storage.move(f"{staged}/{snapshot}", f"{target}/{snapshot}")
+        logger.info("bronze: landed %s/%s", target, snapshot)
 
     snapshots = [f"{day}/{name}" for day in storage.children(staged) for name in storage.children(f"{staged}/{day}")]
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:

@@ -111,11 +111,14 @@ def test_a_stopped_run_shows_only_whole_snapshots_and_a_new_run_appends(spark, t
     assert rows_of(landed_counts(spark, str(tmp_path))) == [("clients", DAY, 4), ("impayes", DAY, 1)]
 
 
-def test_a_first_refresh_copes_with_tables_that_are_empty_or_never_answered(spark, tmp_path):
+def test_a_first_refresh_copes_with_tables_that_are_empty_failed_or_never_asked_for(spark, tmp_path):
     client = dict.fromkeys(COLUMNS["clients"], "1")
-    answers = responses(spark, ("clients", 1, 1, 200, page(client)), ("factures", 1, 1, 200, page()))
-    marts = run_refresh(answers, str(tmp_path), DAY).marts
+    answers = responses(
+        spark, ("clients", 1, 1, 200, page(client)), ("factures", 1, 1, 200, page()), ("impayes", 1, 1, 503, None)
+    )
+    marts, report = run_refresh(answers, str(tmp_path), DAY)
     assert rows_of(marts["gold_recouvrement"], "id_client", "nb_factures") == [("1", 0)]
+    assert rows_of(report.where("nb_failures > 0")) == [("bronze", "impayes", 0, 1)]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["gold", "incoming", "reports", "silver"]
 
 
