@@ -30,7 +30,11 @@ class _RunningAggregate(SnapshotJob):
     def __init__(
         self, spark: SparkSession, folder: str, inputs: Mapping[str, Sequence[str]], columns: str, keys: Sequence[str]
     ):
-        super().__init__(spark, folder, inputs)
+        # Every partition of the state writes a file per batch, so there is one per core, however many the batch
+        # jobs of the session shuffle into. The checkpoint keeps the number that the job first ran with.
+        own_session = spark.newSession()
+        own_session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+        super().__init__(own_session, folder, inputs)
         self._result = KeyedTable(spark, f"{folder}/result", StructType.fromDDL(columns), keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
