@@ -33,6 +33,10 @@ class Storage:
         if self._files.getUri().getScheme() == "file" and self._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
             raise RuntimeError("folder names may hold accents; start Spark in a UTF-8 locale such as LC_ALL=C.UTF-8")
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme, as a process with other defaults must be told it."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
