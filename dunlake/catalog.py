@@ -76,10 +76,10 @@ DEBIT, CREDIT = "débit", "crédit"
 
 
 def record_schema(table: str) -> StructType:
-    """The declared business columns of a source table."""
+    """The declared business columns of a source table; none for a table that the catalog does not know."""
     return StructType(
         [
             StructField(name, DoubleType() if (table, name) in NUMERIC_COLUMNS else StringType())
-            for name in COLUMNS[table]
+            for name in COLUMNS.get(table, ())
         ]
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
@@ -11,6 +13,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, after as many underscores as make it differ, in more than case, from all that are ``taken``."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name = f"_{name}"
+    return name
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """Names of the top-level string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

@@ -73,8 +73,14 @@ def is_categorical(name: str) -> bool:
     return any(hint in name.lower() for hint in CATEGORY_HINTS)
 
 
-def clean_column(name: str) -> Column:
-    """``clean_text`` under the column's own name, lower-cased if the column is categorical."""
+def clean_column(name: str, may_nest: bool = False) -> Column:
+    """``clean_text`` under the column's own name, lower-cased if the column is categorical.
+
+    A column that ``may_nest`` has text in some records and JSON objects or arrays in others; those stay as they are.
+    """
     value = quoted(name)
     cleaned = f"lower({_cleaned(value)})" if is_categorical(name) else _cleaned(value)
+    if may_nest:
+        is_json = f"json_object_keys({value}) IS NOT NULL OR json_array_length({value}) IS NOT NULL"
+        cleaned = f"IF(left({value}, 1) || right({value}, 1) IN ('{{}}', '[]') AND ({is_json}), {value}, {cleaned})"
     return F.expr(f"{cleaned} AS {value}")

@@ -21,9 +21,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def least_per_key(rows: DataFrame, key: str, columns: Sequence[str], copies: str) -> DataFrame:
-    """Per key, the least row by ``columns`` (nulls first) and ``nb_rows``, the sum of the key's ``copies``."""
+    """Per key, the least row by ``columns`` (nulls first) and the sum of the key's ``copies``."""
     least = F.min(F.struct(*map(quoted, columns))).alias("_least")
-    return rows.groupBy(key).agg(least, F.sum(copies).alias("nb_rows")).select(key, "_least.*", "nb_rows")
+    return rows.groupBy(key).agg(least, F.sum(copies).alias(copies)).select(key, "_least.*", copies)
 
 
 def latest_copies(rows: DataFrame, content: Sequence[str], day: str, instant: str) -> DataFrame:

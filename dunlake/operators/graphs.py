@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunlake.operators.frames import stack
-from dunlake.operators.joins import lookup
+from dunlake.operators.joins import lookup, sparse_lookup
 from dunlake.storage import materialize, materialize_counting
 
 
@@ -56,7 +56,7 @@ def chain_roots(nodes: DataFrame) -> DataFrame:
     a root have no gaps, so a pass in which no node arrives proves that the remaining ones never will.
     """
     nodes = materialize(nodes)
-    walkers = lookup(nodes, nodes.selectExpr("node AS parent", "node AS at"), "parent").selectExpr(
+    walkers = sparse_lookup(nodes, nodes.selectExpr("node AS parent", "node AS at"), "parent").selectExpr(
         "node", "at", "IF(at IS NULL, 0L, 1L) AS steps", "IF(at IS NULL, label, NULL) AS root"
     )
     has_arrived = F.col("at").isNull()

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from dunlake.functions.dates import period_number
+from dunlake.storage import materialize
+
+_BROADCAST_BYTES = 32 * 2**20
 
 
 def lookup(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +28,26 @@ def lookup(rows: DataFrame, details: DataFrame, keys: str | Sequence[str], how:
     return rows.join(details, same_key, how).drop(*twins.values())
 
 
+def sparse_lookup(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """``lookup`` for stored rows of which many lack the key. Those bypass the join instead of crowding one task."""
+    keyed = lookup(rows.where(F.isnotnull(key)), details, key)
+    return keyed.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """Store one side of a join and measure it. It is broadcast if it turns out small, and shuffled otherwise."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("size")))
+    return F.broadcast(stored) if (observation.get["size"] or 0) <= _BROADCAST_BYTES else stored
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys``, usually a ``join_side``, in all of its columns. Null equals null."""
+    twins = {key: f"_sought_{key}" for key in keys.columns}
+    same_key = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
+    return rows.join(keys.withColumnsRenamed(twins), same_key, "left_semi")
+
+
 def nearest_event(
     rows: DataFrame, events: DataFrame, key: str, row_day: str, event_day: str, within_days: int, *, after: bool = False
 ) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import takewhile
 from typing import TypeVar
@@ -17,26 +16,36 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def side_by_side(
+def in_turn(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], concurrency: int = DEFAULT_CONCURRENCY
-) -> dict[Item, Result]:
-    """Run ``job`` on each item, starting them in order, and return the results by item.
+) -> Iterator[tuple[Item, Result]]:
+    """Run ``job`` on several items at a time, and give each item with its result, in the order of the items.
 
-    After a failure no further job starts. Those under way finish, so that none leaves a half-written table,
-    and then the first failure is raised.
+    A failure is raised in its turn. No job after it starts, and those under way finish first, so that none leaves a
+    half-written table.
     """
-    failed = threading.Event()
+    failed_places = []
 
-    def attempt(item: Item) -> Result | None:
-        if failed.is_set():
+    def attempt(place: int, item: Item) -> Result | None:
+        if place > min(failed_places, default=place):
             return None
         try:
             return job(item)
         except BaseException:
-            failed.set()
+            failed_places.append(place)
             raise
 
-    wanted = takewhile(lambda _: not failed.is_set(), items)
+    wanted = enumerate(takewhile(lambda _: not failed_places, items))
     with ThreadPoolExecutor(concurrency) as pool:
-        started = {item: pool.submit(inheritable_thread_target(spark)(attempt), item) for item in wanted}
-    return {item: future.result() for item, future in started.items()}
+        started = [(item, pool.submit(inheritable_thread_target(spark)(attempt), place, item)) for place, item in wanted]
+        try:
+            yield from ((item, future.result()) for item, future in started)
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], concurrency: int = DEFAULT_CONCURRENCY
+) -> dict[Item, Result]:
+    """All results of ``in_turn``, by item."""
+    return dict(in_turn(spark, job, items, concurrency))

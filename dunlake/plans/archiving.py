@@ -7,17 +7,31 @@ reads only the files that it has not seen.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dunlake.catalog import COLUMNS, TABLES
-from dunlake.operators.frames import stack_tables
+from dunlake.operators.frames import empty_frame, stack, stack_tables
 from dunlake.parallel import side_by_side
 from dunlake.plans.ingest import run_ingest
-from dunlake.sources.archive import archive_path, read_archives, read_responses
-from dunlake.sources.landing import CORRUPT_TEXT, stream_landed
-from dunlake.storage import scratch_folder
+from dunlake.session import derived_session
+from dunlake.sources.archive import (
+    ARCHIVE_SETTINGS,
+    append_batch,
+    archive_path,
+    bronze_schema,
+    read_archives,
+    read_responses,
+)
+from dunlake.sources.fields import OTHER_FIELDS
+from dunlake.sources.landing import CORRUPT_TEXT, read_files, table_folder
+from dunlake.sources.tables import arriving_files
+from dunlake.storage import Storage, scratch_folder
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def archive_report(archive: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,6 +42,13 @@ def archive_report(archive: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _archive_files(spark: SparkSession, archive_dir: str, table: str, files: DataFrame, batch_id: int) -> None:
+    if paths := [row.path for row in files.collect()]:
+        raw = stack([empty_frame(spark, bronze_schema(table)), read_files(spark, paths, table)[0]])
+        readable = {name: F.when(F.isnull(CORRUPT_TEXT), F.col(name)) for name in (*COLUMNS[table], OTHER_FIELDS)}
+        append_batch(raw.withColumns(readable), archive_dir, table, batch_id)
+
+
 def run_archive(
     spark: SparkSession,
     bronze_dir: str,
@@ -37,18 +58,21 @@ def run_archive(
 ) -> DataFrame:
     """The archive job: append the snapshots that landed since its last run, and return the ``archive_report``.
 
-    Each file is taken exactly once, also when a run is stopped. Only declared columns are archived. A malformed
+    Each file is taken exactly once, also when a run is stopped, and with every field that it delivers. A malformed
     line becomes a row that has its text and no fields, so that it is counted but never reaches silver.
     """
+    session = derived_session(spark, ARCHIVE_SETTINGS)
 
     def append_new(table: str) -> None:
-        is_readable = F.col(CORRUPT_TEXT).isNull()
+        Storage(spark, archive_dir).make_folder(archive_path(archive_dir, table))
+        schema = StructType.fromDDL(_FILE_SCHEMA)
         (
-            stream_landed(spark, bronze_dir, table, batch_bytes)
-            .withColumns({name: F.when(is_readable, F.col(name)) for name in COLUMNS[table]})
-            .writeStream.option("checkpointLocation", f"{archive_dir}/_checkpoints/{table}")
+            arriving_files(spark, table_folder(bronze_dir, table), "binaryFile", schema, batch_bytes)
+            .select("path")
+            .writeStream.foreachBatch(partial(_archive_files, session, archive_dir, table))
+            .option("checkpointLocation", f"{archive_dir}/_checkpoints/{table}")
             .trigger(availableNow=True)
-            .start(archive_path(archive_dir, table), "parquet")
+            .start()
             .awaitTermination()
         )
 

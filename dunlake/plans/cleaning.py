@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dunlake.catalog import COLUMNS, KEYS, TEST_CLIENT_IDS
+from dunlake.catalog import COLUMNS, KEYS, TEST_CLIENT_IDS, record_schema
 from dunlake.functions.casts import as_amount
 from dunlake.functions.measures import content_hash
-from dunlake.functions.names import quoted, text_columns
+from dunlake.functions.names import quoted, text_columns, unused_name
 from dunlake.functions.text import clean_column
 from dunlake.operators.dedup import first_per_key, latest_copies, least_per_key
 from dunlake.operators.frames import aggregate_by, computed_once
 from dunlake.parallel import side_by_side
 from dunlake.sources.archive import read_archive
+from dunlake.sources.lake import Lake, silver_path
+from dunlake.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -29,16 +31,22 @@ logger = logging.getLogger(__name__)
 LAYOUT_COLUMNS = ("eventdate", "year", "month", "day", "landed_at")
 AUDIT_COLUMNS = ("ingested_at", "source", "table_name")
 
+_DECLARED = {name for names in COLUMNS.values() for name in names}
+
 
 def business_columns(raw: DataFrame) -> list[str]:
     """The columns of raw rows that describe the record itself."""
-    return [name for name in raw.columns if name not in LAYOUT_COLUMNS + AUDIT_COLUMNS]
+    return [name for name in raw.columns if name.lower() not in LAYOUT_COLUMNS + AUDIT_COLUMNS]
+
 
+def clean_columns(rows: DataFrame, only: Sequence[str] | None = None, may_nest: Sequence[str] = ()) -> DataFrame:
+    """Clean every top-level text column, or ``only`` some; numbers and nested values pass through.
 
-def clean_columns(rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-    """Clean every top-level text column, or ``only`` some; numbers and nested values pass through."""
+    So do JSON objects and arrays in the text columns that ``may_nest``.
+    """
     text = [name for name in text_columns(rows) if only is None or name in only]
-    return computed_once(rows, *[clean_column(name) if name in text else quoted(name) for name in rows.columns])
+    columns = [clean_column(name, name in may_nest) if name in text else quoted(name) for name in rows.columns]
+    return computed_once(rows, *columns)
 
 
 def is_test_client(client_id: Column) -> Column:
@@ -64,54 +72,56 @@ def has_valid_amount(rows: DataFrame) -> Column:
 
 
 def _cleaned_and_hashed(rows: DataFrame, business: Sequence[str]) -> DataFrame:
-    cleaned = clean_columns(rows)
+    cleaned = clean_columns(rows, may_nest=[name for name in business if name not in _DECLARED])
     if "client_id" in business:
         cleaned = of_real_clients(cleaned)
     return cleaned.withColumn("record_id", content_hash(business))
 
 
-def clean_versions(raw: DataFrame) -> DataFrame:
+def clean_versions(raw: DataFrame, day: str = "snapshot_date") -> DataFrame:
     """Every raw row cleaned and hashed into ``record_id``, without null and test clients. Works on streams too."""
     business = business_columns(raw)
-    landing = ["eventdate AS snapshot_date", "landed_at"] if "landed_at" in raw.columns else []
+    landing = [f"eventdate AS {day}", "landed_at"] if "landed_at" in raw.columns else []
     return _cleaned_and_hashed(raw.selectExpr(*map(quoted, business), *landing), business)
 
 
-def newest_first(*tie_breaks: Column) -> list[Column]:
+def newest_first(*tie_breaks: Column, day: str = "snapshot_date") -> list[Column]:
     """The order in which versions of a record win. The hash has the last word, so every run picks the same row."""
-    return [F.desc("snapshot_date"), F.desc("landed_at"), *tie_breaks, F.asc("record_id")]
+    return [F.desc(day), F.desc("landed_at"), *tie_breaks, F.asc("record_id")]
 
 
-def winning_versions(raw: DataFrame, table: str) -> DataFrame:
-    """The newest cleaned version of each business key.
+def winning_versions(raw: DataFrame, table: str, tie_breaks: Sequence[Column] = ()) -> DataFrame:
+    """The newest cleaned version of each business key; within a snapshot, the least by ``tie_breaks``.
 
     Full snapshots repeat most records unchanged, so identical copies are merged first. Cleaning, hashing and
     ranking then grow with the number of edits, not with the number of snapshots.
     """
     business = business_columns(raw)
     declared = [name for name in business if name in COLUMNS[table]]
-    # The archive has only the declared columns. Letting them settle ties gives it the same winners as the JSON.
-    tie_breaks = [] if declared == business else [content_hash(declared)]
-    distinct = latest_copies(raw, business, "eventdate", "landed_at")
-    return first_per_key(clean_versions(distinct), [KEYS[table]], newest_first(*tie_breaks))
+    if declared != business:
+        # Reports read only the declared columns. Letting those settle ties gives them the same winners as silver.
+        tie_breaks = [*tie_breaks, content_hash(declared)]
+    distinct, day = latest_copies(raw, business, "eventdate", "landed_at"), unused_name("snapshot_date", business)
+    return first_per_key(clean_versions(distinct, day), [KEYS[table]], newest_first(*tie_breaks, day=day))
 
 
 def distinct_contents(raw: DataFrame, table: str) -> DataFrame:
     """For a table without its business key: one row per ``record_id``, with ``nb_rows``, its number of copies."""
     logger.warning("the business key of %s is missing; keeping one row per content hash instead", table)
     business = business_columns(raw)
-    counted = aggregate_by(raw, list(map(quoted, business)) or ["true"], F.count("*").alias("_copies"))
-    content = sorted(set(business) - {"record_id"})
-    return least_per_key(_cleaned_and_hashed(counted, business), "record_id", content, "_copies")
+    copies = unused_name("nb_rows", business)
+    counted = aggregate_by(raw, list(map(quoted, business)) or ["true"], F.count("*").alias(copies))
+    content = sorted(name for name in business if name.lower() != "record_id")
+    return least_per_key(_cleaned_and_hashed(counted, business), "record_id", content, copies)
 
 
-def current_rows(raw: DataFrame, table: str) -> DataFrame:
+def current_rows(raw: DataFrame, table: str, tie_breaks: Sequence[Column] = ()) -> DataFrame:
     """The rows that belong in a table's silver.
 
     The amount rule comes last: a record whose newest version has a bad amount is gone, and no older version
     takes its place.
     """
-    rows = winning_versions(raw, table) if KEYS.get(table) in raw.columns else distinct_contents(raw, table)
+    rows = winning_versions(raw, table, tie_breaks) if KEYS.get(table) in raw.columns else distinct_contents(raw, table)
     return rows.where(has_valid_amount(rows))
 
 
@@ -122,5 +132,11 @@ def daily_states(raw: DataFrame, table: str) -> DataFrame:
 
 
 def load_current(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    """The current rows of archived tables by name, computed on demand and stored nowhere."""
-    return side_by_side(spark, lambda table: current_rows(read_archive(spark, data_dir, table), table), tables)
+    """The current rows of tables by name: read from a ``Lake``, or computed on demand from an archive."""
+
+    def load(table: str) -> DataFrame:
+        if isinstance(data_dir, Lake):
+            return read_table(spark, silver_path(data_dir, table), schema=record_schema(table).add("record_id", "string"))
+        return current_rows(read_archive(spark, data_dir, table), table)
+
+    return side_by_side(spark, load, tables)

@@ -134,7 +134,7 @@ def run_gold(spark: SparkSession, lake_dir: str, gold_dir: str, run_date: date)
 def gold_run(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Store the eight silver tables that the marts need from the archive, then run the silver-to-gold job."""
     lake_dir = scratch_folder(spark, "lake")
-    build_silver(spark, partial(read_archive, spark, data_dir), lake_dir, run_date, GOLD_INPUTS, skip_empty=False)
+    build_silver(spark, partial(read_archive, spark, data_dir), lake_dir, run_date, GOLD_INPUTS, create_empty=True)
     return run_gold(spark, lake_dir, f"{lake_dir}/gold", run_date)
 
 

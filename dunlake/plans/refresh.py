@@ -12,40 +12,67 @@ from pyspark.sql import functions as F
 from dunlake.catalog import REPORT_DATE
 from dunlake.operators.frames import stack
 from dunlake.plans.gold import build_gold, gold_report
-from dunlake.plans.ingest import run_ingest
-from dunlake.plans.silver import BronzeReader, build_silver, silver_report
+from dunlake.plans.ingest import overall_status, run_ingest
+from dunlake.plans.silver import BronzeReader, SilverRunError, build_silver, silver_report
 from dunlake.sources.archive import read_archive, read_responses
 from dunlake.sources.landing import read_landed
 from dunlake.sources.tables import read_table, write_table
 from dunlake.storage import scratch_folder
 
 
+class RefreshError(RuntimeError):
+    """The refresh stopped before the marts: at silver ``table``, or if that is None because nothing was ingested.
+
+    ``extractions`` is the ingest job's report, and ``status`` its ``overall_status``.
+    """
+
+    def __init__(self, extractions: DataFrame, status: str, table: str | None = None):
+        super().__init__(f"the refresh stopped at silver table {table}" if table else "no table was ingested")
+        self.extractions, self.status, self.table = extractions, status, table
+
+
 class Refresh(NamedTuple):
-    """The stored marts by name, and the stored report: ``nb_rows`` per ``stage`` and ``table_name``.
+    """The stored marts by name, the stored report, and the ``overall_status`` of the extractions.
 
-    Its ``nb_failures`` counts failed extractions in the bronze stage and malformed lines in the silver stage.
+    The report has ``nb_rows`` per ``stage`` and ``table_name``. Its ``nb_failures`` counts failed extractions in the
+    bronze stage and malformed lines in the silver stage.
     """
 
     marts: dict[str, DataFrame]
     report: DataFrame
+    status: str
 
 
 def run_refresh(
-    responses: DataFrame, lake_dir: str, run_date: date, history: BronzeReader | None = None, infer_schema: bool = True
+    responses: DataFrame,
+    lake_dir: str,
+    run_date: date,
+    history: BronzeReader | None = None,
+    *,
+    infer_schema: bool = True,
+    force: bool = False,
 ) -> Refresh:
     """Land the responses under ``lake_dir``, then rebuild its silver tables and marts.
 
-    Silver is made from everything ever landed there, plus the older snapshots that ``history`` gives. A failed
-    extraction therefore leaves its table as it was and does not stop the refresh.
+    Silver is made from everything ever landed there, plus the archived rows that ``history`` gives; a table without
+    any keeps the silver it has. A failed extraction therefore does not stop the refresh. But if none succeeds, it
+    raises ``RefreshError`` and rewrites nothing, unless ``force`` asks for a rebuild regardless. It raises that too,
+    and touches no mart, if a silver table cannot be written.
     """
     spark = responses.sparkSession
 
     def bronze(table: str) -> DataFrame:
-        landed = read_landed(spark, lake_dir, table, infer_schema=infer_schema, required=False)
-        return stack([landed, history(table)]) if history else landed
+        older = history and history(table)
+        return read_landed(spark, lake_dir, table, infer_schema=infer_schema, required=False, archived=older)
 
     extractions = run_ingest(responses, lake_dir, tables=None)
-    outcomes = build_silver(spark, bronze, lake_dir, run_date, skip_empty=False)
+    status = overall_status(extractions)
+    if status == "ERREUR" and not force:
+        raise RefreshError(extractions, status)
+    try:
+        outcomes = build_silver(spark, bronze, lake_dir, run_date, create_empty=True)
+    except SilverRunError as error:
+        raise RefreshError(extractions, status, error.table) from error
     marts = build_gold(spark, lake_dir, f"{lake_dir}/gold", run_date)
 
     stages = {
@@ -56,15 +83,15 @@ def run_refresh(
     report = stack(
         counts.select(F.lit(stage), "*").toDF("stage", "table_name", "nb_rows", "nb_failures")
         for stage, counts in stages.items()
-    )
+    ).withColumn("statut_ingest", F.lit(status))
     report_path = f"{lake_dir}/reports/{run_date.isoformat()}"
     write_table(report.coalesce(1), report_path)
-    return Refresh(marts, read_table(spark, report_path, schema=report.schema))
+    return Refresh(marts, read_table(spark, report_path, schema=report.schema), status)
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """Refresh from the recorded API runs on top of the archive, and return the stored headline figures."""
     history = partial(read_archive, spark, data_dir)
     lake_dir = scratch_folder(spark, "lake")
-    refresh = run_refresh(read_responses(spark, data_dir), lake_dir, run_date, history, infer_schema=False)
+    refresh = run_refresh(read_responses(spark, data_dir), lake_dir, run_date, history, infer_schema=False, force=True)
     return refresh.marts["gold_kpis_globaux"].drop("date_generation")

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunlake.catalog import REPORT_DATE, SOURCE_SYSTEM, TABLES
+from dunlake.catalog import REPORT_DATE, SOURCE_SYSTEM, TABLES, record_schema
 from dunlake.functions.names import quoted
 from dunlake.operators.frames import small_frame, stack
 from dunlake.operators.tally import Tally
-from dunlake.parallel import DEFAULT_CONCURRENCY, side_by_side
+from dunlake.parallel import DEFAULT_CONCURRENCY, in_turn, side_by_side
 from dunlake.plans.cleaning import business_columns, current_rows
 from dunlake.sources.archive import read_archive
+from dunlake.sources.lake import rejects_path, retired_folder, silver_path
 from dunlake.sources.landing import CORRUPT_TEXT, read_landed
 from dunlake.sources.tables import read_table, write_table
 from dunlake.storage import Storage, materialize, scratch_folder
@@ -48,25 +51,21 @@ class SilverRunError(RuntimeError):
         self.outcomes = list(outcomes)
 
 
-def silver_path(lake_dir: str, table: str) -> str:
-    """Where a silver table is stored."""
-    return f"{lake_dir}/silver/{table}"
-
-
-def rejects_path(lake_dir: str, table: str) -> str:
-    """Where the unreadable lines of a table's snapshots are kept for inspection."""
-    return f"{lake_dir}/rejects/{table}"
-
-
 def read_silver(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:
     """A stored silver table; raises ``MissingTableError`` if no run has written it."""
     return read_table(spark, silver_path(lake_dir, table), "eventdate")
 
 
 def with_audit_columns(current: DataFrame, business: Sequence[str], table: str, run_date: date) -> DataFrame:
-    """Lay current rows out as silver stores them: the business columns, then where and when they came from."""
+    """Lay current rows out as silver stores them: the business columns, then where and when they came from.
+
+    A declared column that no record has is null, since the source omits null fields and the marts count on it.
+    """
+    declared = record_schema(table)
     return current.select(
-        *[quoted(name) for name in business if name != "record_id"],
+        *[field.name if field.name in business else F.lit(None).cast(field.dataType).alias(field.name)
+          for field in declared],
+        *[quoted(name) for name in sorted(business) if name.lower() not in (*declared.names, "record_id")],
         F.current_timestamp().alias("ingested_at"),
         F.lit(SOURCE_SYSTEM).alias("source"),
         F.lit(table).alias("table_name"),
@@ -75,9 +74,9 @@ def with_audit_columns(current: DataFrame, business: Sequence[str], table: str,
     )
 
 
-def to_silver(raw: DataFrame, table: str, run_date: date) -> DataFrame:
+def to_silver(raw: DataFrame, table: str, run_date: date, tie_breaks: Sequence[Column] = ()) -> DataFrame:
     """The silver table that these raw snapshots give."""
-    return with_audit_columns(current_rows(raw, table), business_columns(raw), table, run_date)
+    return with_audit_columns(current_rows(raw, table, tie_breaks), business_columns(raw), table, run_date)
 
 
 def well_formed(raw: DataFrame) -> DataFrame:
@@ -93,21 +92,28 @@ def malformed(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_silver(raw: DataFrame, lake_dir: str, table: str, run_date: date) -> TableOutcome:
-    """Replace one silver table, counting its raw rows in the same pass, and set malformed lines aside."""
+def write_silver(
+    raw: DataFrame, lake_dir: str, table: str, run_date: date, tie_breaks: Sequence[Column] = ()
+) -> TableOutcome:
+    """Overwrite one silver table, counting its raw rows in the same pass, and set malformed lines aside."""
     is_malformed = F.col(CORRUPT_TEXT).isNotNull() if CORRUPT_TEXT in raw.columns else F.lit(False)
     tally = Tally(raw, rows_in=F.lit(True), rows_rejected=is_malformed)
-    rows = to_silver(well_formed(tally.rows), table, run_date)
+    rows = to_silver(well_formed(tally.rows), table, run_date, tie_breaks)
     rows_out = write_table(rows, silver_path(lake_dir, table), "eventdate")
     outcome = TableOutcome(table, "written", rows_out=rows_out, **tally.counts())
-    rejects = rejects_path(lake_dir, table)
     if outcome.rows_rejected:
-        write_table(malformed(raw), rejects, "eventdate")
-    elif CORRUPT_TEXT in raw.columns and Storage(raw.sparkSession, rejects).exists(rejects):
-        write_table(malformed(raw).limit(0), rejects, "eventdate")
+        write_table(malformed(raw), rejects_path(lake_dir, table), "eventdate")
     return outcome
 
 
+def _publish(storage: Storage, staging: str, lake_dir: str, retired: str, table: str) -> None:
+    """Put a staged table and its rejects in the place of the stored ones, which are retired."""
+    storage.swap(*[silver_path(folder, table) for folder in (staging, lake_dir, retired)])
+    for source, target in [(lake_dir, retired), (staging, lake_dir)]:
+        if storage.exists(rejects_path(source, table)):
+            storage.move(rejects_path(source, table), rejects_path(target, table))
+
+
 def write_silver_by_day(raw: DataFrame, lake_dir: str, table: str, run_date: date) -> DataFrame:
     """``write_silver`` for landed JSON, with an account per snapshot day that shows which deliveries were damaged.
 
@@ -138,41 +144,36 @@ def build_silver(
     run_date: date,
     tables: Sequence[str] = SILVER_ORDER,
     *,
-    skip_empty: bool = True,
+    create_empty: bool = False,
     concurrency: int = DEFAULT_CONCURRENCY,
 ) -> list[TableOutcome]:
-    """Write the silver tables from any bronze store, starting them in order, up to ``concurrency`` at a time.
+    """Write the silver tables from any bronze store.
 
-    The first table that fails stops the run with a ``SilverRunError``. What was written stays readable, and
-    since every write replaces its table, the remedy is to run again.
+    Up to ``concurrency`` tables are computed at a time in a hidden folder, and they are published in order, by
+    renaming. The first that fails stops the run with a ``SilverRunError``: the tables before it are new, and it and
+    all later ones keep their old rows. The remedy is to run again.
 
-    With ``skip_empty``, a table without raw rows keeps the silver it has. A first load turns it off, so that
-    every table exists afterwards.
+    A table without raw rows keeps the silver it has. If it has none, ``create_empty`` gives it an empty table.
     """
     outcomes = {table: TableOutcome(table, "not_run") for table in tables}
+    storage, retired = Storage(spark, lake_dir), f"{retired_folder(lake_dir)}/{run_date}-{uuid.uuid4().hex}"
+
+    def stage(table: str) -> TableOutcome:
+        raw = bronze(table)
+        if (create_empty and not storage.exists(silver_path(lake_dir, table))) or raw.select().take(1):
+            return write_silver(raw, staging, table, run_date)
+        return TableOutcome(table, "skipped")
 
-    def opened() -> Iterator[tuple[str, DataFrame]]:
+    with storage.staging_folder(lake_dir) as staging, closing(in_turn(spark, stage, [*outcomes], concurrency)) as staged:
         for table in outcomes:
             try:
-                yield table, bronze(table)
-            except Exception:
+                _, outcomes[table] = next(staged)
+                if outcomes[table].status == "written":
+                    _publish(storage, staging, lake_dir, retired, table)
+            except Exception as error:
                 outcomes[table] = TableOutcome(table, "failed")
-                raise
-
-    def write(named_input: tuple[str, DataFrame]) -> None:
-        table, raw = named_input
-        outcomes[table] = TableOutcome(table, "failed")
-        if skip_empty and not raw.select().take(1):
-            outcomes[table] = TableOutcome(table, "skipped")
-        else:
-            outcomes[table] = write_silver(raw, lake_dir, table, run_date)
-        logger.info("silver: %s", outcomes[table])
-
-    try:
-        side_by_side(spark, write, opened(), concurrency)
-    except Exception as error:
-        table = next(table for table, outcome in outcomes.items() if outcome.status == "failed")
-        raise SilverRunError(table, outcomes.values()) from error
+                raise SilverRunError(table, outcomes.values()) from error
+            logger.info("silver: %s", outcomes[table])
     return list(outcomes.values())
 
 
@@ -194,7 +195,6 @@ def run_silver(
     tables: Sequence[str] = SILVER_ORDER,
     *,
     infer_schema: bool = True,
-    multi_line: bool = False,
     concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """The bronze-to-silver job: clean the JSON snapshots under ``bronze_dir`` and return its ``silver_report``.
@@ -204,7 +204,7 @@ def run_silver(
     """
 
     def bronze(table: str) -> DataFrame:
-        return read_landed(spark, bronze_dir, table, infer_schema=infer_schema, multi_line=multi_line)
+        return read_landed(spark, bronze_dir, table, infer_schema=infer_schema)
 
     return silver_report(spark, build_silver(spark, bronze, lake_dir, run_date, tables, concurrency=concurrency))
 

@@ -25,3 +25,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session with ``SETTINGS``; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("dunlake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some ``settings``, which therefore never reach the caller's other work."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session

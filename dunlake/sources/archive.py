@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
 from dunlake.catalog import record_schema
-from dunlake.sources.tables import arriving_files, require_table
+from dunlake.functions.dates import utc_date
+from dunlake.sources.fields import OTHER_FIELDS, OTHER_FIELDS_TYPE, unpacked
+from dunlake.sources.tables import add_folder, arriving_files, require_table
+from dunlake.storage import Storage
+
+# The archive job partitions its files by the UTC day of `landed_at`.
+LANDING_DAY = "landed_on"
+# Spark's default encoding of timestamps has no statistics, so no filter on them could skip any rows.
+ARCHIVE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 RESPONSE_SCHEMA = (
     "response_id bigint, run_id bigint, table_name string, page int, attempt int, "
@@ -24,9 +35,33 @@ def archive_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/bronze_{table}.parquet"
 
 
-def read_archive(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Every archived snapshot of a source table."""
-    return spark.read.schema(bronze_schema(table)).parquet(require_table(spark, archive_path(data_dir, table)))
+def append_batch(raw: DataFrame, archive_dir: str, table: str, batch_id: int) -> None:
+    """Archive raw rows, whole or not at all, unless an earlier attempt at this batch already has."""
+    path, name = archive_path(archive_dir, table), f"batch={batch_id:010d}"
+    if not Storage(raw.sparkSession, path).exists(f"{path}/{name}"):
+        add_folder(raw.withColumn(LANDING_DAY, utc_date("landed_at")), path, name, LANDING_DAY)
+
+
+def read_archive(spark: SparkSession, data_dir: str, table: str, landed_from: date | None = None) -> DataFrame:
+    """The declared columns of a source table's archived snapshots: all, or those landed from a UTC day on."""
+    schema = bronze_schema(table)
+    raw = spark.read.schema(schema).parquet(require_table(spark, archive_path(data_dir, table)))
+    if landed_from:
+        raw = raw.where(F.col("landed_at") >= datetime.combine(landed_from, time.min, UTC))
+        if LANDING_DAY in raw.columns:
+            raw = raw.where(F.col(LANDING_DAY) >= landed_from)
+    return raw.selectExpr(*schema.names)
+
+
+def read_packed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``read_archive`` with the undeclared fields too, in ``OTHER_FIELDS``."""
+    schema = bronze_schema(table).add(OTHER_FIELDS, OTHER_FIELDS_TYPE)
+    return spark.read.schema(schema).parquet(require_table(spark, archive_path(data_dir, table))).select(*schema.names)
+
+
+def read_all_fields(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``read_archive`` with a column for each undeclared field too, just as reading the JSON again would give."""
+    return unpacked(read_packed(spark, data_dir, table))
 
 
 def read_archives(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:

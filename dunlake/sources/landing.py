@@ -1,7 +1,7 @@
 """The landing zone: raw JSON snapshots under ``incoming/<table>/eventdate=<day>``.
 
-A snapshot is either one file put there by another tool, or a folder ``snapshot=<microseconds>_<unique name>``
-of files that Spark wrote in parallel. The folder's name carries the landing time, so the order of a day's
+A snapshot is either one file put there by another tool, or a folder ``snapshot=<microseconds>_<unique name>.json``
+of JSON lines that Spark wrote in parallel. The folder's name carries the landing time, so the order of a day's
 snapshots survives a copy to other storage; for a lone file, its modification time stands in. A file outside any
 ``eventdate`` folder counts for the day on which it landed.
 """
@@ -13,25 +13,39 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dunlake.catalog import COLUMNS, NUMERIC_COLUMNS, TABLES
+from dunlake.catalog import COLUMNS, NUMERIC_COLUMNS, TABLES, record_schema
 from dunlake.functions.dates import utc_date
-from dunlake.operators.frames import empty_frame
+from dunlake.operators.frames import empty_frame, stack
 from dunlake.sources.archive import bronze_schema
-from dunlake.sources.tables import MissingTableError, arriving_files
-from dunlake.storage import Storage
+from dunlake.sources.fields import OTHER_FIELDS, exact_names, packed, unpacked
+from dunlake.sources.tables import MissingTableError
+from dunlake.storage import Storage, materialize
 
 logger = logging.getLogger(__name__)
 
 CORRUPT_TEXT = "_corrupt_record"
 
+_ABSENT = "_absent"
 _PARALLEL_RENAMES = 16
+_NAMELESS_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DAY_FOLDER = r"/eventdate=([^/]+)/"
 _SNAPSHOT_FOLDER = r"/snapshot=(-?\d{1,18})_"
+_SNAPSHOT_FILE = f"{_SNAPSHOT_FOLDER}[^/]*/[^/]+$"
+
+
+class Landing(NamedTuple):
+    """Where, within the bronze folder, a run's snapshot of a table lies; None if the storage refused it."""
+
+    run_id: int
+    table_name: str
+    snapshot_path: str | None
 
 
 def table_folder(bronze_dir: str, table: str) -> str:
@@ -43,22 +57,68 @@ def _from_path(pattern: str) -> Column:
     return F.try_element_at(F.regexp_extract_all("_metadata.file_path", F.lit(pattern)), F.lit(-1))
 
 
-def _reading_schema(table: str, found: Sequence[StructField] = ()) -> StructType:
-    # Declared columns are read as text, which any value can be. Spark would reject a whole array of records for
-    # one amount in quotes.
-    declared = {name: StructField(name, StringType()) for name in COLUMNS.get(table, ())}
-    fields = [declared.get(field.name, field) for field in found if field.name != CORRUPT_TEXT]
-    schema = StructType(fields or list(declared.values()))
-    # Spark refuses to read the corrupt text without any other column.
-    return schema.add(CORRUPT_TEXT, StringType()) if schema.fields or found else schema
-
-
-def _as_raw_rows(records: DataFrame, table: str) -> DataFrame:
+def _as_patterns(paths: Sequence[str]) -> list[str]:
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
+def _indented_files(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The files that hold one array over several lines: their first line that is not blank leaves it open."""
+    foreign = [path for path in paths if not re.search(_SNAPSHOT_FOLDER, path)]
+    if not foreign:
+        return set()
+    line = r"trim(BOTH ' \t\uFEFF' FROM value)"
+    lines = spark.read.text(_as_patterns(foreign)).where(f"_metadata.file_block_start = 0 AND {line} != ''")
+    lines = lines.selectExpr(
+        "_metadata.file_path",
+        "monotonically_increasing_id() AS place",
+        f"startswith({line}, '[') AND NOT endswith({line}, ']') AS is_open",
+    )
+    files = lines.groupBy("file_path").agg(F.min_by("is_open", "place").alias("is_open")).where("is_open")
+    found = {unquote(row.file_path) for row in files.collect()}
+    return {path for path in foreign if path.replace(":///", ":/", 1) in found or path in found}
+
+
+def read_files(
+    spark: SparkSession, paths: Sequence[str], table: str, infer_schema: bool = True
+) -> tuple[DataFrame, list[StructField] | None]:
+    """The raw rows of some landed files, with undeclared fields still ``packed``; and their types, if known."""
+    indented = _indented_files(spark, paths)
+    # JSON never holds a raw NUL, so with that for a separator a whole file is one line.
+    by_separator = {None: [path for path in paths if path not in indented], "\0": sorted(indented)}
+    parts = [_read_lines(spark, files, ending, table, infer_schema) for ending, files in by_separator.items() if files]
+    return parts[0] if len(parts) == 1 else (stack(raw for raw, _ in parts), None)
+
+
+def _read_lines(
+    spark: SparkSession, paths: Sequence[str], separator: str | None, table: str, infer_schema: bool
+) -> tuple[DataFrame, list[StructField]]:
+    options = {"lineSep": separator, "recursiveFileLookup": True, "columnNameOfCorruptRecord": CORRUPT_TEXT}
+    found = exact_names(spark).read.json(_as_patterns(paths), **options).schema if infer_schema else []
+    fields = [field for field in found if field.name != CORRUPT_TEXT] or record_schema(table).fields
+    # Spark would reject a whole array of records for one value of another type, so all are read as text.
+    names = [field.name for field in fields] or [_ABSENT]
+    texts = StructType([StructField(name, StringType()) for name in [*names, CORRUPT_TEXT]])
+
+    def read(session: SparkSession) -> DataFrame:
+        return _as_raw_rows(session.read.json(_as_patterns(paths), texts, **options), table, fields)
+
+    if len({field.name.lower() for field in fields}) == len(fields):
+        return read(spark), fields
+    # Only a session that tells such names apart can run this scan. A union belongs to the session of its first side.
+    stored = materialize(read(exact_names(spark)))
+    return empty_frame(spark, stored.schema).union(stored), fields
+
+
+def _as_raw_rows(records: DataFrame, table: str, fields: Sequence[StructField]) -> DataFrame:
     named_time = F.timestamp_micros(_from_path(_SNAPSHOT_FOLDER).cast("bigint"))
     landed_at = F.coalesce(named_time, "_metadata.file_modification_time")
     eventdate = F.coalesce(_from_path(_DAY_FOLDER).try_cast("date"), utc_date(landed_at))
-    numbers = {name: F.col(name).try_cast("double") for name in records.columns if (table, name) in NUMERIC_COLUMNS}
-    return records.withColumns({**numbers, "eventdate": eventdate, "landed_at": landed_at})
+    # Spark refuses to read the corrupt text without any other column.
+    corrupt = F.coalesce(CORRUPT_TEXT, *([] if fields else [_ABSENT])).alias(CORRUPT_TEXT)
+    landing = [corrupt, eventdate.alias("eventdate"), landed_at.alias("landed_at")]
+    raw = records.select(*packed(fields, COLUMNS.get(table, ())), *landing)
+    numbers = {name: F.col(name).try_cast("double") for name in raw.columns if (table, name) in NUMERIC_COLUMNS}
+    return raw.withColumns(numbers)
 
 
 def read_landed(
@@ -67,31 +127,31 @@ def read_landed(
     table: str,
     *,
     infer_schema: bool = True,
-    multi_line: bool = False,
     required: bool = True,
+    archived: DataFrame | None = None,
 ) -> DataFrame:
     """Every record of every snapshot of a table, with its ``eventdate`` and ``landed_at``.
 
-    A line holds one record or an array of records; pass ``multi_line`` for files that each hold one indented
-    array. The text of a line that cannot be read is in ``CORRUPT_TEXT``, which is null for all others.
+    A file holds one indented array, or on each line a record or an array of records. The text of a line or indented
+    file that cannot be read is in ``CORRUPT_TEXT``, which is null for all others.
     With ``infer_schema`` a first pass finds the fields of all records; without it, or without any, the declared
     columns are read. Those always keep their declared type, so an id stays text even when it is sent as a number.
     A table that never landed raises ``MissingTableError``; a declared one that is not ``required`` has no rows.
+    Any ``archived`` rows are added, and their undeclared fields are typed together with the landed ones.
     """
-    folder = table_folder(bronze_dir, table)
-    if not Storage(spark, folder).exists(folder):
-        if required:
-            raise MissingTableError(f"no snapshots of {table} at {folder}")
-        return empty_frame(spark, bronze_schema(table).add(CORRUPT_TEXT, StringType()))
-    options = {"recursiveFileLookup": True, "multiLine": multi_line, "columnNameOfCorruptRecord": CORRUPT_TEXT}
-    found = spark.read.json(folder, **options).schema.fields if infer_schema or table not in COLUMNS else ()
-    return _as_raw_rows(spark.read.json(folder, _reading_schema(table, found), **options), table)
-
-
-def stream_landed(spark: SparkSession, bronze_dir: str, table: str, batch_bytes: int | None = None) -> DataFrame:
-    """``read_landed`` as a stream, with the declared columns."""
-    records = arriving_files(spark, table_folder(bronze_dir, table), "json", _reading_schema(table), batch_bytes)
-    return _as_raw_rows(records, table)
+    folder, paths = table_folder(bronze_dir, table), []
+    if Storage(spark, folder).exists(folder):
+        files = map(unquote, spark.read.text(folder, recursiveFileLookup=True).inputFiles())
+        paths = sorted({file.rpartition("/")[0] if re.search(_SNAPSHOT_FILE, file) else file for file in files})
+    elif required:
+        raise MissingTableError(f"no snapshots of {table} at {folder}")
+    if paths:
+        raw, found = read_files(spark, paths, table, infer_schema or table not in COLUMNS)
+    else:
+        raw, found = empty_frame(spark, bronze_schema(table).add(CORRUPT_TEXT, StringType())), []
+    if archived is not None:
+        raw, found = stack([raw, archived]), None if OTHER_FIELDS in archived.columns else found
+    return unpacked(raw, found)
 
 
 def landed_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -111,16 +171,18 @@ def landed_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def land_snapshots(
     lines: DataFrame, bronze_dir: str, on_table: Callable[[str], None] | None = None, lines_per_file: int = 0
-) -> None:
+) -> list[Landing]:
     """Add snapshots to the landing zone; each appears whole or not at all, and none is ever replaced.
 
     ``lines`` has the columns ``table_name``, ``eventdate``, ``landed_at`` and ``run_id``, which together identify
     a snapshot, and ``json``, the text to write. One job writes all files to a hidden folder. Each snapshot is
-    then published by renaming its folder. ``on_table`` is called before a table's snapshots are published, and
-    may raise to stop the run there. ``lines_per_file`` starts a new file after so many rows; 0 never does.
+    then published by one rename of its folder, and one that the storage refuses holds up no other. ``on_table`` is
+    called before a table's snapshots are published, and may raise to stop the run there. ``lines_per_file`` starts a
+    new file after so many rows; 0 never does.
     """
-    snapshot = F.concat_ws("_", F.unix_micros("landed_at"), "run_id", F.lit(uuid.uuid4().hex)).alias("snapshot")
-    writer = lines.select("table_name", "eventdate", snapshot, "json").write.option("maxRecordsPerFile", lines_per_file)
+    snapshot = F.concat_ws("_", F.unix_micros("landed_at"), "run_id", F.lit(f"{uuid.uuid4().hex}.json"))
+    lines = lines.select("table_name", "eventdate", snapshot.alias("snapshot"), "json")
+    writer, landings = lines.write.option("maxRecordsPerFile", lines_per_file), []
     storage = Storage(lines.sparkSession, bronze_dir)
     with storage.staging_folder(bronze_dir) as staging:
         writer.partitionBy("table_name", "eventdate", "snapshot").text(staging)
@@ -128,18 +190,25 @@ def land_snapshots(
         for table in sorted(staged, key=lambda name: TABLES.index(name) if name in TABLES else len(TABLES)):
             if on_table:
                 on_table(table)
-            # A leading dot or underscore would hide the folder from readers, or lead out of the landing zone.
-            visible = re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", table)
-            _publish(storage, f"{staging}/table_name={table}", table_folder(bronze_dir, visible))
-
-
-def _publish(storage: Storage, staged: str, target: str) -> None:
-    def publish_snapshot(snapshot: str) -> None:
-        for name in storage.children(f"{staged}/{snapshot}"):
-            storage.move(f"{staged}/{snapshot}/{name}", f"{staged}/{snapshot}/{name.removesuffix('.txt')}.json")
-        storage.move(f"{staged}/{snapshot}", f"{target}/{snapshot}")
+            landings += _publish(storage, f"{staging}/table_name={table}", bronze_dir, table)
+    return landings
+
+
+def _publish(storage: Storage, staged: str, bronze_dir: str, escaped_table: str) -> list[Landing]:
+    table = "" if escaped_table == _NAMELESS_PARTITION else unquote(escaped_table)
+    # A leading dot or underscore would hide the folder from readers, or lead out of the landing zone.
+    target = table_folder(bronze_dir, re.sub(r"^[._]", lambda first: f"%{ord(first[0]):02X}", escaped_table))
+
+    def publish_snapshot(snapshot: str) -> Landing:
+        run_id = int(snapshot.rsplit("_", 2)[1])
+        try:
+            storage.move(f"{staged}/{snapshot}", f"{target}/{snapshot}")
+        except OSError as refusal:
+            logger.error("bronze: %s", refusal)
+            return Landing(run_id, table, None)
         logger.info("bronze: landed %s/%s", target, snapshot)
+        return Landing(run_id, table, f"{target}/{snapshot}".removeprefix(f"{bronze_dir}/"))
 
     snapshots = [f"{day}/{name}" for day in storage.children(staged) for name in storage.children(f"{staged}/{day}")]
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(publish_snapshot, snapshots))
+        return list(pool.map(publish_snapshot, snapshots))

@@ -32,6 +32,14 @@ def write_table(rows: DataFrame, path: str, partition_column: str | None = None)
     return nb_rows
 
 
+def add_folder(rows: DataFrame, path: str, name: str, partition_column: str | None = None) -> None:
+    """Write rows to a new folder under ``path``, which appears whole or not at all."""
+    storage = Storage(rows.sparkSession, path)
+    with storage.staging_folder(path) as staging:
+        rows.write.parquet(staging, partitionBy=partition_column)
+        storage.move(staging, f"{path}/{name}")
+
+
 def read_table(
     spark: SparkSession, path: str, partition_column: str | None = None, schema: StructType | None = None
 ) -> DataFrame:

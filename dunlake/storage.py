@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,12 +81,34 @@ class Storage:
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, which makes all of it appear at once. Nothing is ever replaced."""
         destination = self._path(target)
-        if self._files.exists(destination):
-            raise FileExistsError(target)
-        self._files.mkdirs(destination.getParent())
-        if not self._files.rename(self._path(source), destination):
+        try:
+            if self._files.exists(destination):
+                raise FileExistsError(target)
+            moved = self._files.mkdirs(destination.getParent()) and self._files.rename(self._path(source), destination)
+        except Py4JJavaError as refusal:
+            raise OSError(f"could not move {source} to {target}: {refusal.java_exception}") from refusal
+        if not moved:
             raise OSError(f"could not move {source} to {target}")
 
+    def swap(self, source: str, target: str, retired: str) -> None:
+        """Move ``source`` to ``target``. What was there is kept at ``retired``, and put back if the move fails."""
+        was_there = self.exists(target)
+        if was_there:
+            self.move(target, retired)
+        try:
+            self.move(source, target)
+        except OSError:
+            if was_there:
+                self.move(retired, target)
+            raise
+
+
+@cache
+def _local_root() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="dunlake-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -92,8 +117,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dunlake-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

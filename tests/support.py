@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -21,6 +21,8 @@ from dunlake.sources.archive import RESPONSE_SCHEMA, bronze_schema
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -106,6 +108,20 @@ def _close(value: object, other: object) -> bool:
     return value == other
 
 
+def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that all stages of some work write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    # Spark soon forgets the stages that it skipped.
+    known = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages = list(map(context.statusStore().lastStageAttempt, known))
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it was finally run."""
     result.collect()

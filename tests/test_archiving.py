@@ -3,10 +3,15 @@
 import os
 from datetime import date
 
+import pyarrow.parquet as pq
+
 from dunlake.plans.archiving import run_archive
 from dunlake.plans.cleaning import load_current
+from dunlake.plans.silver import to_silver, well_formed
 from dunlake.quality.controls import delivery_calendar
-from tests.support import bronze, land, land_text, rows_of, snapshot
+from dunlake.sources.archive import read_all_fields, read_archive
+from dunlake.sources.landing import read_landed
+from tests.support import bronze, data_folder, land, land_text, rows_of, snapshot
 
 JANUARY, FEBRUARY, MARCH = date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 31)
 
@@ -33,6 +38,29 @@ def test_a_malformed_line_is_counted_but_supplies_no_field(spark, tmp_path):
     assert load_current(spark, f"{tmp_path}/archive", "factures")["factures"].isEmpty()
 
 
+def test_the_archive_gives_the_same_silver_as_the_files_whatever_their_layout_and_fields(spark, tmp_path):
+    tables = ["clients", "factures", "impayes"]
+    files = pq.read_table(f"{data_folder('sf0.01')}/landing_files.parquet").to_pylist()
+    for delivery in (files[::2], files[1::2]):
+        for file in delivery:
+            land_text(tmp_path, file["table_name"], file["eventdate"], file["content"] or "", file["file_id"])
+        run_archive(spark, str(tmp_path), f"{tmp_path}/archive", tables)
+    for table, added in zip(tables, ["adresse", "remise", "etiquettes"]):
+        sources = well_formed(read_landed(spark, str(tmp_path), table)), read_all_fields(spark, f"{tmp_path}/archive", table)
+        from_files, from_archive = (to_silver(raw, table, MARCH).drop("ingested_at") for raw in sources)
+        assert added in from_archive.columns and from_archive.dtypes == from_files.dtypes
+        assert rows_of(from_archive) == rows_of(from_files)
+
+
+def test_indented_arrays_are_archived_and_old_files_are_not_opened_for_recent_ones(spark, tmp_path):
+    os.utime(land(tmp_path, "factures", "2025-01-31", [["F1", "1"]]), (1_000, 1_000))
+    land(tmp_path, "factures", "2025-02-28", [["F2", "1"], ["F3", "1"]], "a b%20[c]", indent=2)
+    assert archived(spark, tmp_path) == [(JANUARY, 1), (FEBRUARY, 2)]
+    (old,) = tmp_path.glob("archive/bronze_factures.parquet/*/landed_on=1970-01-01/*.parquet")
+    old.write_text("damaged on purpose")
+    assert rows_of(read_archive(spark, f"{tmp_path}/archive", "factures", MARCH), "facture_id") == [("F2",), ("F3",)]
+
+
 def test_the_calendar_shows_missing_and_shrunk_snapshots(spark):
     rows = [["1"]] * 10
     factures = bronze(

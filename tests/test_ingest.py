@@ -1,24 +1,29 @@
 """Paging, retries and landing. All bodies, the broken ones included, are made up for the tests."""
 
 import json
+import random
 import urllib.error
 import urllib.parse
 import urllib.request
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 
 from dunlake.catalog import COLUMNS
 from dunlake.operators.frames import small_frame
+from dunlake.plans.gold import build_gold
 from dunlake.plans.ingest import pull_api, run_ingest, run_summary
-from dunlake.plans.refresh import run_refresh
+from dunlake.plans.refresh import RefreshError, run_refresh
+from dunlake.plans.silver import build_silver, read_silver
 from dunlake.sources.api import ApiClient, http_get
-from dunlake.sources.archive import RESPONSE_SCHEMA
+from dunlake.sources.archive import RESPONSE_SCHEMA, read_archive
 from dunlake.sources.landing import landed_counts, read_landed
 from dunlake.sources.pages import Page, read_page
-from tests.support import in_order, rows_of
+from tests.support import in_order, land, rows_of, shuffled_by
 
 DAY = date(2025, 7, 1)
+CAUSES = ["storage", "bad_body", "HTTP 404", "Connexion impossible"]
 
 
 def page(*records, more=False, **others):
@@ -94,7 +99,7 @@ def test_landed_records_keep_their_text(spark, tmp_path):
     landed = read_landed(spark, str(tmp_path), "factures")
     expected = [(" É\n", "7", "12.50"), (None, None, None), (None, None, None)]
     assert rows_of(landed, "facture_id", "client_id", "montant_total") == in_order(expected)
-    assert len(list(tmp_path.glob("incoming/factures/eventdate=2025-07-01/*/*.json"))) == 1
+    assert len(list(tmp_path.glob("incoming/factures/eventdate=2025-07-01/*.json/part-*"))) == 1
 
 
 def test_a_stopped_run_shows_only_whole_snapshots_and_a_new_run_appends(spark, tmp_path):
@@ -116,12 +121,55 @@ def test_a_first_refresh_copes_with_tables_that_are_empty_failed_or_never_asked_
     answers = responses(
         spark, ("clients", 1, 1, 200, page(client)), ("factures", 1, 1, 200, page()), ("impayes", 1, 1, 503, None)
     )
-    marts, report = run_refresh(answers, str(tmp_path), DAY)
+    marts, report, status = run_refresh(answers, str(tmp_path), DAY)
+    assert status == "PARTIEL"
     assert rows_of(marts["gold_recouvrement"], "id_client", "nb_factures") == [("1", 0)]
-    assert rows_of(report.where("nb_failures > 0")) == [("bronze", "impayes", 0, 1)]
+    assert rows_of(report.where("nb_failures > 0")) == [("bronze", "impayes", 0, 1, "PARTIEL")]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["gold", "incoming", "reports", "silver"]
 
 
+def test_a_refresh_never_empties_what_it_has_no_records_for(spark, odd_archive, tmp_path):
+    def files(*folders):
+        return {path: path.stat().st_mtime_ns for folder in folders for path in (tmp_path / folder).rglob("*")}
+
+    build_silver(spark, partial(read_archive, spark, odd_archive), str(tmp_path), date(2025, 6, 30))
+    build_gold(spark, str(tmp_path), f"{tmp_path}/gold", date(2025, 6, 30))
+    lake, invoices = files("silver", "gold"), files("silver/factures")
+    with pytest.raises(RefreshError, match="no table was ingested"):
+        run_refresh(responses(spark, ("clients", 1, 3, 503, None), ("factures", 1, 3, 503, None)), str(tmp_path), DAY)
+    assert files("silver", "gold") == lake
+
+    land(tmp_path, "clients", "2025-06-30", [["2"]], indent=2)
+    answers = responses(spark, ("clients", 1, 1, 200, page({"client_id": 1})), ("factures", 1, 3, 503, None))
+    marts = run_refresh(answers, str(tmp_path), DAY).marts
+    assert files("silver/factures") == invoices
+    assert rows_of(read_silver(spark, str(tmp_path), "clients"), "client_id") == [("1",), ("2",)]
+    assert marts["gold_recouvrement"].where("id_client = '1'").first().nb_factures > 0
+
+
+def test_the_report_tells_why_a_table_failed_or_where_it_landed(spark, tmp_path):
+    (tmp_path / "incoming").mkdir()
+    (tmp_path / "incoming" / "clients").write_text("a file in place of the folder")
+    answers = responses(
+        spark,
+        ("clients", 1, 1, 200, page({})),
+        ("contrats", 1, 1, 200, "<html>"),
+        ("factures", 1, 2, 503, None),
+        ("factures", 1, 3, 404, None),
+        ("impayes", 1, 2, 503, None),
+        ("litiges", 1, 1, 200, page({"a": 1})),
+    )
+    *failed, landed = rows_of(run_ingest(answers, str(tmp_path), None), "table_name", "cause", "lignes", "snapshot_path")
+    assert [row[1:] for row in failed] == [(cause, 0, None) for cause in CAUSES]
+    assert rows_of(spark.read.json(f"{tmp_path}/{landed[3]}")) == [(1,)] and landed[1:3] == (None, 1)
+
+
+def test_records_are_never_shuffled(spark, spread_out, tmp_path):
+    noise = random.Random(0).randbytes(100_000).hex()
+    answers = responses(spark, *[("clients", n, 1, 200, page({"nom": noise}, more=n < 9)) for n in range(1, 10)])
+    assert shuffled_by(spark, lambda: run_ingest(answers, str(tmp_path), None))[1] < len(noise) / 10
+
+
 def test_table_names_cannot_leave_the_landing_zone(spark, tmp_path):
     names = ["..", "../up", "_hidden", "a b+c%2F"]
     run_ingest(responses(spark, *[(name, 1, 1, 200, page({})) for name in names]), str(tmp_path), tables=None)

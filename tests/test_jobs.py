@@ -6,14 +6,17 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dunlake.catalog import COLUMNS
 from dunlake.plans.cleaning import current_rows
 from dunlake.plans.gold import PARTITION_COLUMNS, build_gold, read_mart, run_gold, write_mart
 from dunlake.plans.marts import client_mart, contract_mart, dispute_mart, kpi_mart
-from dunlake.plans.silver import SilverRunError, read_silver, rejects_path, run_silver, write_silver_by_day
+from dunlake.plans.silver import SilverRunError, build_silver, read_silver, run_silver, write_silver_by_day
+from dunlake.sources.lake import rejects_path
 from dunlake.sources.landing import read_landed
 from dunlake.sources.tables import MissingTableError
+from dunlake.storage import Storage
 from tests.support import bronze, in_order, land, land_text, rows_of, silver, snapshot
 
 RUN_DATE = date(2025, 2, 1)
@@ -169,7 +172,7 @@ def test_a_table_without_its_key_is_deduplicated_by_content(spark, caplog):
 def test_of_two_files_of_one_day_the_later_wins(spark, tmp_path):
     for name, written in (("a", 2_000), ("b", 1_000)):
         os.utime(land(tmp_path, "clients", "2025-01-01", [["1", name]], name, indent=2), (written, written))
-    run_silver(spark, str(tmp_path), str(tmp_path), RUN_DATE, ["clients"], multi_line=True)
+    run_silver(spark, str(tmp_path), str(tmp_path), RUN_DATE, ["clients"])
     assert rows_of(read_silver(spark, str(tmp_path), "clients"), "nom") == [("a",)]
 
 
@@ -194,7 +197,7 @@ def test_malformed_lines_are_set_aside(spark, tmp_path):
 
     land_text(tmp_path, "factures", "2025-01-02", broken + "}")
     run_silver(spark, str(tmp_path), str(tmp_path), RUN_DATE, ["factures"])
-    assert spark.read.parquet(rejects_path(str(tmp_path), "factures")).isEmpty()
+    assert not os.path.exists(rejects_path(str(tmp_path), "factures"))
 
 
 def test_an_amount_of_the_wrong_type_harms_no_other_record_of_its_file(spark, tmp_path):
@@ -255,6 +258,29 @@ def test_silver_stops_at_the_first_table_that_fails(spark, tmp_path):
     assert [path.name for path in (tmp_path / "silver").iterdir()] == ["clients"]
 
 
+@pytest.mark.parametrize("fault", ["write", "publish"])
+def test_a_failed_table_and_all_later_ones_keep_their_old_rows(spark, tmp_path, monkeypatch, fault):
+    tables, lake_dir, move = ["clients", "contrats", "factures", "litiges"], str(tmp_path), Storage.move
+    raw = {table: bronze(spark, table, snapshot(table, "2025-01-01", ["1", "1"])) for table in tables}
+    build_silver(spark, raw.get, lake_dir, date(2025, 1, 1), tables)
+
+    def refuse_contracts(storage, source, target):
+        if "_staging" in source and target.endswith("contrats"):
+            raise OSError("the disk is full")
+        move(storage, source, target)
+
+    if fault == "write":
+        raw["contrats"] = raw["contrats"].repartition(2).withColumn("date_debut", F.raise_error("full").cast("string"))
+    else:
+        monkeypatch.setattr(Storage, "move", refuse_contracts)
+    with pytest.raises(SilverRunError, match="contrats") as stopped:
+        build_silver(spark, raw.get, lake_dir, RUN_DATE, tables)
+    assert [outcome.status for outcome in stopped.value.outcomes] == ["written", "failed", "not_run", "not_run"]
+    run_dates = [rows_of(read_silver(spark, lake_dir, table), "eventdate") for table in tables]
+    assert run_dates == [[("2025-02-01",)], *[[("2025-01-01",)]] * 3]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["retired", "silver"]
+
+
 def test_gold_names_a_missing_silver_table_before_writing(spark, tmp_path):
     with pytest.raises(MissingTableError, match="silver/clients"):
         run_gold(spark, str(tmp_path), str(tmp_path / "gold"), RUN_DATE)
