@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructType, TimestampType
 
 from dunlake.catalog import COLUMNS, KEYS, REPORT_DATE, record_schema
+from dunlake.operators.frames import empty_frame, stack
+from dunlake.operators.joins import among, join_side
 from dunlake.parallel import side_by_side
 from dunlake.plans.cleaning import has_valid_amount, newest_first, winning_versions
 from dunlake.plans.marts import CLIENT_MART_TABLES, client_mart
 from dunlake.sources.archive import read_archive
-from dunlake.sources.keyed import KeyedTable
-from dunlake.storage import materialize, scratch_folder
+from dunlake.sources.keyed import BatchLog, KeyedTable
+from dunlake.storage import Storage, materialize, scratch_folder
 
 
 class MergedSilver:
@@ -35,44 +39,80 @@ class MergedSilver:
         """Take in raw rows. Their order does not matter, and rows that were merged before change nothing."""
         self._stored.upsert(winning_versions(raw, self.table))
 
-    def read(self) -> DataFrame:
-        """The live rows: business columns, ``record_id`` and the winner's ``snapshot_date``."""
-        rows = self._stored.read()
+    def rehearse(self, raw: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+        """What ``merge`` would change, and the function that then merges; a caller can record the one before the other.
+
+        The changes are live rows with a ``sign``: -1 for one that would go, and 1 for one that would come. A record
+        that is merely restated has none.
+        """
+        key, names = [KEYS[self.table]], COLUMNS[self.table]
+        arriving = materialize(winning_versions(raw, self.table))
+        former = self._stored.rows_of(join_side(arriving.select(*key)))
+        rivals = stack([former.withColumn("sign", F.lit(-1)), arriving.withColumn("sign", F.lit(0))])
+        wins = F.row_number().over(Window.partitionBy(*key).orderBy(*newest_first(), "sign")) == 1
+        rivals = rivals.withColumn("sign", F.col("sign") + wins.cast("int")).where(has_valid_amount(rivals))
+        changes = rivals.groupBy(*names).agg(F.sum("sign").alias("sign")).where("sign != 0")
+        return changes, partial(self._stored.upsert, arriving)
+
+    def read(self, clients: DataFrame | None = None) -> DataFrame:
+        """The live rows, of all or some ``clients``: business columns, ``record_id`` and ``snapshot_date``."""
+        rows = self._stored.read() if clients is None else self._stored.search(partial(among, keys=clients))
         return rows.where(has_valid_amount(rows)).select(*COLUMNS[self.table], "record_id", "snapshot_date")
 
 
 class ClientMartStore:
-    """The client mart and the five silver tables behind it, all kept under ``folder`` and refreshed by upserts."""
+    """The client mart and the five silver tables behind it, all kept under ``folder`` and refreshed by upserts.
+
+    Each stored mart row also has, in ``old``, the row that its run date replaced. The list of a day's changes is
+    thereby committed together with the changes themselves.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
         self._silver = {table: MergedSilver(spark, f"{folder}/silver/{table}", table) for table in CLIENT_MART_TABLES}
+        row = client_mart(*[empty_frame(spark, record_schema(table)) for table in CLIENT_MART_TABLES]).schema
+        schema = row.toNullable().add("old", row.toNullable()).add("eventdate", StringType())
+        self._columns = row.names
+        self._mart = KeyedTable(spark, f"{folder}/gold/gold_recouvrement", schema, ["id_client"])
 
     def refresh(self, arrivals: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-        """Merge newly landed raw rows, by table, and upsert the clients whose mart row they change.
+        """Merge newly landed raw rows, by table, upsert the clients whose row they change, and return ``changes``.
 
-        Returns those clients' new rows, with the former row in the struct ``old``, null for a new client. Changes
-        are found by comparing with the stored mart, so a refresh that was cut short is completed by the next.
+        Only clients who gain or lose a version of a record are aggregated again. They are noted before silver is
+        touched, so a refresh that was cut short is completed by the next.
         """
-        side_by_side(self._spark, lambda table: self._silver[table].merge(arrivals[table]), arrivals)
-        fresh = self._from_silver()
-        mart = self._mart(fresh)
-        stored = mart.read().select("id_client", F.struct(*fresh.columns).alias("old"))
-        differs = ~F.struct(*fresh.columns).eqNullSafe(F.col("old"))
-        changes = materialize(fresh.join(stored, "id_client", "left").where(differs))
-        mart.upsert(changes.withColumn("eventdate", F.lit(run_date.isoformat())))
-        return changes
+        clients = self._merge(arrivals)
+        fresh = client_mart(**side_by_side(self._spark, lambda table: self._silver[table].read(clients), self._silver))
+        stored = self._mart.read() if clients is None else self._mart.rows_of(clients.toDF("id_client"))
+        row, today = F.struct(*self._columns), F.lit(run_date.isoformat())
+        old = F.when(F.col("eventdate") == today, F.col("old")).otherwise(row)
+        compared = fresh.join(stored.select("id_client", row.alias("stored"), old.alias("old")), "id_client", "left")
+        self._mart.upsert(compared.where(~row.eqNullSafe(F.col("stored"))).withColumn("eventdate", today))
+        return self.changes(run_date)
+
+    def changes(self, run_date: date) -> DataFrame:
+        """The rows that the refreshes of the latest run date changed, with the former row in ``old``, null if new."""
+        rows = self._mart.search(lambda stored: stored.where(F.col("eventdate") == run_date.isoformat()))
+        return rows.where(~F.struct(*self._columns).eqNullSafe(F.col("old"))).drop("eventdate")
 
     def read(self) -> DataFrame:
         """The stored mart. A row's ``eventdate`` is the date of the run that last changed it."""
-        return self._mart(self._from_silver()).read()
-
-    def _from_silver(self) -> DataFrame:
-        return client_mart(**{table: silver.read() for table, silver in self._silver.items()})
-
-    def _mart(self, rows: DataFrame) -> KeyedTable:
-        schema = rows.schema.toNullable().add("eventdate", StringType())
-        return KeyedTable(self._spark, f"{self._folder}/gold/gold_recouvrement", schema, ["id_client"])
+        return self._mart.read().drop("old")
+
+    def _merge(self, arrivals: Mapping[str, DataFrame]) -> DataFrame | None:
+        """Merge into silver, and return the clients whose stored mart row may be out of date; None if all are."""
+        if not (version := self._mart.version()):
+            side_by_side(self._spark, lambda table: self._silver[table].merge(arrivals[table]), arrivals)
+            return None
+        path = f"{self._folder}/affected/version={version}"
+        affected = BatchLog(self._spark, path, StructType().add("client_id", StringType()))
+        if arrivals:
+            plans = side_by_side(self._spark, lambda table: self._silver[table].rehearse(arrivals[table]), arrivals)
+            changes, merges = zip(*plans.values())
+            attempt = len(Storage(self._spark, path).children(path))
+            affected.append(stack(rows.select("client_id") for rows in changes).distinct(), attempt)
+            side_by_side(self._spark, call, merges)
+        return join_side(affected.read())
 
 
 def gold_incremental_refresh(

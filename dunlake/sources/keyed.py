@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,13 @@ from pyspark.sql.types import IntegerType, StructType
 
 from dunlake.operators.dedup import first_per_key
 from dunlake.operators.frames import aggregate_by, empty_frame
+from dunlake.operators.joins import among, join_side
+from dunlake.sources.tables import add_folder
 from dunlake.storage import Storage
 
 _WRITE_NUMBER = "_write_number"
 _MAX_CHANGE_SETS = 16
+_BUNDLED_BATCHES = 16
 
 
 class KeyedTable:
@@ -42,16 +45,32 @@ class KeyedTable:
         rows = self._scan(folders)
         return (first_per_key(rows, self._keys, self._order) if len(folders) > 1 else rows).drop(_WRITE_NUMBER)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """``read`` for some keys only, given as a ``join_side``. No other key's rows are shuffled."""
+        folders = self._live_folders()
+        rows = among(self._scan(folders), keys)
+        return (first_per_key(rows, self._keys, self._order) if len(folders) > 1 else rows).drop(_WRITE_NUMBER)
+
+    def search(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``narrow(self.read())`` for a filter, ranking only the keys that have a stored row which passes it."""
+        folders = self._live_folders()
+        if len(folders) <= 1:
+            return narrow(self.read())
+        return narrow(self.rows_of(join_side(narrow(self._scan(folders)).select(*self._keys))))
+
+    def version(self) -> int:
+        """The number of upserts so far."""
+        return max((int(name.split("-")[0]) + 1 for name in self._storage.children(self._path)), default=0)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows; ``rows`` holds each key at most once."""
-        folders = self._live_folders()
-        number = int(folders[-1].split("-")[0]) + 1 if folders else 0
+        folders, number = self._live_folders(), self.version()
         rows = rows.withColumn(_WRITE_NUMBER, F.lit(number)).select(*self._schema.names)
         merge = len(folders) > 1 and self._is_due_for_merge(folders)
         if merge:
             rows = first_per_key(self._scan(folders).union(rows), self._keys, self._order)
         kind = "full" if merge or not folders else "changes"
-        _add_folder(rows, self._path, f"{number:010d}-{kind}")
+        add_folder(rows, self._path, f"{number:010d}-{kind}")
 
     def _live_folders(self) -> list[str]:
         folders = self._storage.children(self._path)
@@ -66,7 +85,11 @@ class KeyedTable:
 
 
 class BatchLog:
-    """An append-only table with one folder per numbered batch. A batch is appended whole, and at most once."""
+    """An append-only table with one folder per numbered batch. A batch is appended whole, and at most once.
+
+    Every 16 batches are also copied into one hidden bundle, every 16 bundles into a larger one, and so on, so the
+    number of folders that a reader opens grows only with the logarithm of the number of batches.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark, self._path, self._schema = spark, path, schema.toNullable()
@@ -74,9 +97,17 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""
-        folders = self._storage.children(self._path)
-        if before is not None:
-            folders = [name for name in folders if name < self._folder(before)]
+        bundles = [tuple(map(int, name.split("-"))) for name in self._storage.children(f"{self._path}/_bundles")]
+        folders, reached = [], 0
+        for start, stop in sorted(bundles, key=lambda bundle: (bundle[0], -bundle[1])):
+            if start == reached and (before is None or stop <= before):
+                folders.append(f"_bundles/{start}-{stop}")
+                reached = stop
+        folders += [
+            name
+            for name in self._storage.children(self._path)
+            if name >= self._folder(reached) and (before is None or name < self._folder(before))
+        ]
         return _read_folders(self._spark, self._path, folders, self._schema)
 
     def read_last(self) -> DataFrame:
@@ -87,29 +118,38 @@ class BatchLog:
         """Store a batch unless an earlier attempt already has, and return its stored rows."""
         folder = self._folder(batch_id)
         if not self._storage.exists(f"{self._path}/{folder}"):
-            _add_folder(rows.select(*self._schema.names), self._path, folder)
+            add_folder(rows.select(*self._schema.names), self._path, folder)
+        self._bundle(batch_id + 1)
         return _read_folders(self._spark, self._path, [folder], self._schema)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """``append`` the distinct rows that no earlier batch holds; null equals null."""
+        """``append`` the distinct rows that no earlier batch holds; null equals null.
+
+        The history is scanned for the batch's own rows, and only those that it has are shuffled.
+        """
         names = self._schema.names
-        # One aggregate both drops copies before the shuffle and finds the rows that are already stored.
-        flagged = rows.select(*names, F.lit(False).alias("_seen"))
-        flagged = self.read(before=batch_id).withColumn("_seen", F.lit(True)).union(flagged)
-        return self.append(aggregate_by(flagged, names, F.max("_seen").alias("_seen")).where("NOT _seen"), batch_id)
+        distinct = aggregate_by(rows, names, F.count("*").alias("_copies")).select(*names)
+        if batch_id > 0:
+            distinct = join_side(distinct)
+            distinct = distinct.exceptAll(among(self.read(before=batch_id), distinct))
+        return self.append(distinct, batch_id)
+
+    def _bundle(self, stop: int) -> None:
+        size = _BUNDLED_BATCHES
+        parts = [self._folder(batch_id) for batch_id in range(stop - size, stop)]
+        while stop % size == 0:
+            name = f"_bundles/{stop - size}-{stop}"
+            if not self._storage.exists(f"{self._path}/{name}"):
+                stored = [part for part in parts if self._storage.exists(f"{self._path}/{part}")]
+                add_folder(_read_folders(self._spark, self._path, stored, self._schema), self._path, name)
+            parts = [f"_bundles/{end - size}-{end}" for end in range(stop, stop - size * _BUNDLED_BATCHES, -size)]
+            size *= _BUNDLED_BATCHES
 
     @staticmethod
     def _folder(batch_id: int) -> str:
         return f"batch={batch_id:010d}"
 
 
-def _add_folder(rows: DataFrame, path: str, name: str) -> None:
-    storage = Storage(rows.sparkSession, path)
-    with storage.staging_folder(path) as staging:
-        rows.write.parquet(staging)
-        storage.move(staging, f"{path}/{name}")
-
-
 def _read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
     if not folders:
         return empty_frame(spark, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from dunlake.functions.casts import as_int
 from dunlake.functions.dates import utc_date
 from dunlake.operators.frames import stack_tables
 from dunlake.plans.cleaning import clean_columns, is_test_client, of_real_clients
+from dunlake.session import derived_session
 from dunlake.sources.keyed import KeyedTable
 from dunlake.streaming.job import SnapshotJob
 
@@ -20,22 +22,27 @@ WATCHED_TABLES = ("factures", "paiements", "mouvements_financiers")
 ALERT_LEVELS = ("ELEVE", "CRITIQUE")
 # A snapshot taken late in the evening may land after midnight; later than that it is late.
 GRACE_DAYS = 1
+# Every partition of a job's state writes a file per batch. The checkpoint keeps the number that it first ran with.
+STATE_PARTITIONS = 8
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class _RunningAggregate(SnapshotJob):
     """A job whose ``prepare`` aggregates by ``keys`` into rows with the given ``columns``."""
 
     output_mode = "update"
+    columns: ClassVar[str]
+    keys: ClassVar[Sequence[str]]
 
-    def __init__(
-        self, spark: SparkSession, folder: str, inputs: Mapping[str, Sequence[str]], columns: str, keys: Sequence[str]
-    ):
-        # Every partition of the state writes a file per batch, so there is one per core, however many the batch
-        # jobs of the session shuffle into. The checkpoint keeps the number that the job first ran with.
-        own_session = spark.newSession()
-        own_session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-        super().__init__(own_session, folder, inputs)
-        self._result = KeyedTable(spark, f"{folder}/result", StructType.fromDDL(columns), keys)
+    def __init__(self, spark: SparkSession, folder: str, inputs: Mapping[str, Sequence[str]], settings: dict[str, str]):
+        super().__init__(derived_session(spark, settings), folder, inputs)
+        self._result = KeyedTable(spark, f"{folder}/result", StructType.fromDDL(self.columns), self.keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._result.upsert(batch)
@@ -47,12 +54,16 @@ class _RunningAggregate(SnapshotJob):
 class LandingMonitor(_RunningAggregate):
     """Counts the rows that land per table and UTC hour, those without a usable client and those that come late."""
 
+    columns = (
+        "table_name string, window_start timestamp, "
+        "nb_rows bigint, nb_null_client bigint, nb_test_client bigint, nb_late bigint"
+    )
+    keys = ("table_name", "window_start")
+
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[str] = WATCHED_TABLES):
-        columns = (
-            "table_name string, window_start timestamp, "
-            "nb_rows bigint, nb_null_client bigint, nb_test_client bigint, nb_late bigint"
-        )
-        super().__init__(spark, folder, dict.fromkeys(tables, ("client_id",)), columns, ["table_name", "window_start"])
+        # The calendar bounds this state, so it stays on the heap.
+        settings = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        super().__init__(spark, folder, dict.fromkeys(tables, ("client_id",)), settings)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         arrivals = stack_tables(streams, "client_id", "eventdate", "landed_at")
@@ -72,12 +83,16 @@ class LandingMonitor(_RunningAggregate):
 class RiskAlerts(_RunningAggregate):
     """Keeps one alert per client and level: the first day an item was past the threshold, and by how much.
 
-    An older snapshot that lands late corrects the alert in place. Alerts are never withdrawn.
+    An older snapshot that lands late corrects the alert in place. Alerts are never withdrawn, so the state grows
+    with the clients. It is kept in RocksDB, in ``state_partitions`` parts; allow one per ten million clients.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        columns = "client_id string, niveau string, first_eventdate date, jours_retard int"
-        super().__init__(spark, folder, {"impayes": ("client_id", "jours_retard")}, columns, ["client_id", "niveau"])
+    columns = "client_id string, niveau string, first_eventdate date, jours_retard int"
+    keys = ("client_id", "niveau")
+
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = STATE_PARTITIONS):
+        settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}
+        super().__init__(spark, folder, {"impayes": ("client_id", "jours_retard")}, settings)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         thresholds = F.create_map(*[F.lit(part) for level in ALERT_LEVELS for part in (level, RISK_DAYS[level])])

@@ -12,6 +12,7 @@ from dunlake.analytics.documents import dated_reminders
 from dunlake.functions.casts import as_date
 from dunlake.functions.dates import period_number
 from dunlake.operators.frames import stack
+from dunlake.operators.joins import among, join_side
 from dunlake.plans.cleaning import clean_columns, of_real_clients
 from dunlake.sources.keyed import BatchLog, KeyedTable
 from dunlake.streaming.job import SnapshotJob
@@ -74,8 +75,8 @@ class ReminderPaymentMatches(SnapshotJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self._events.append_unseen(batch, batch_id).withColumn("is_new", F.lit(True))
-        old = self._events.read(before=batch_id).withColumn("is_new", F.lit(False))
-        self._matches.append(match_events(new.union(old)), batch_id)
+        old = among(self._events.read(before=batch_id), join_side(new.select("facture_id")))
+        self._matches.append(match_events(new.union(old.withColumn("is_new", F.lit(False)))), batch_id)
 
     def read(self) -> DataFrame:
         return self._matches.read()
@@ -120,8 +121,9 @@ class ReminderBursts(SnapshotJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new = self._contacts.append_unseen(batch, batch_id)
-        contact_days = self._contacts.read().groupBy("client_id", "date_relance").agg(F.count("*").alias("contacts"))
-        self._bursts.upsert(bursts_per_client(contact_days.join(new.select("client_id").distinct(), "client_id")))
+        contacts = among(self._contacts.read(), join_side(new.select("client_id").distinct()))
+        contact_days = contacts.groupBy("client_id", "date_relance").agg(F.count("*").alias("contacts"))
+        self._bursts.upsert(bursts_per_client(contact_days))
 
     def read(self) -> DataFrame:
         return self._bursts.read().select("client_id", F.inline("bursts"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from dunlake.catalog import COLUMNS, record_schema
+from dunlake.functions.casts import TOTAL, as_amount
+from dunlake.operators.frames import stack
+from dunlake.operators.joins import among, join_side
 from dunlake.plans.cleaning import clean_versions
 from dunlake.plans.incremental import MergedSilver
-from dunlake.plans.marts import aging_mart
+from dunlake.plans.marts import aged_items
 from dunlake.sources.keyed import BatchLog
 from dunlake.streaming.job import SnapshotJob
 
@@ -35,20 +39,40 @@ class SilverUpsert(SnapshotJob):
 class LiveAging(SilverUpsert):
     """Upserts unpaid items into stored silver and publishes a new edition of the ageing mart after each batch.
 
-    The mart is aggregated again instead of patched. A snapshot restates every open item, so taking the old
-    versions out one by one would touch as many rows, and distinct clients cannot be subtracted.
+    An edition is the one before plus the differences that the batch's changed items make. Differences are kept per
+    bucket and client, which tells when a client enters a bucket with a first item or leaves it with the last.
     """
 
+    _PLACE = ("bucket_anciennete", "client_id")
+    _SUMS = {"nb_rows": "bigint", "nb_impayes": "bigint", "nb_amounts": "bigint", "montant_total": TOTAL}
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, "impayes")
-        self._editions = BatchLog(spark, f"{folder}/gold/gold_aging", aging_mart(self.silver.read()).schema)
+        sums = ", ".join(["bucket_anciennete string", *map(" ".join, self._SUMS.items())])
+        self._differences = BatchLog(spark, f"{folder}/differences", StructType.fromDDL(f"{sums}, client_id string"))
+        edition = StructType.fromDDL(f"{sums}, nb_clients_concernes bigint")
+        self._editions = BatchLog(spark, f"{folder}/gold/gold_aging", edition)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(batch, batch_id)
-        self._editions.append(aging_mart(self.silver.read()), batch_id)
+        changes, merge = self.silver.rehearse(batch)
+        amount, sign = as_amount("montant_impaye"), F.col("sign")
+        weights = [sign, F.when(F.isnotnull("impaye_id"), sign).otherwise(0), F.when(amount.isNotNull(), sign)]
+        weighed = aged_items(changes).withColumns(dict(zip(self._SUMS, [*weights, amount * sign.cast("byte")])))
+        sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in self._SUMS.items()]
+        # The differences are stored first, since a repeated batch finds none once it has been merged.
+        new = self._differences.append(weighed.groupBy(*self._PLACE).agg(*sums), batch_id)
+        merge()
+
+        earlier = among(self._differences.read(before=batch_id), join_side(new.select(*self._PLACE)))
+        counts = stack([new, earlier.withColumn("nb_before", F.col("nb_rows"))]).groupBy(*self._PLACE)
+        entered = F.expr("int(sum(nb_rows) > 0) - int(coalesce(sum(nb_before), 0) > 0) AS nb_clients_concernes")
+        totals = stack([self._editions.read_last(), new, counts.agg(entered)]).groupBy("bucket_anciennete")
+        edition = totals.agg(*sums, F.sum("nb_clients_concernes").alias("nb_clients_concernes")).where("nb_rows > 0")
+        readable_total = F.expr("IF(nb_amounts > 0, coalesce(montant_total, 0), NULL)")
+        self._editions.append(edition.withColumn("montant_total", readable_total), batch_id)
 
     def read(self) -> DataFrame:
-        return self._editions.read_last()
+        return self._editions.read_last().drop("nb_rows", "nb_amounts")
 
 
 class VersionFeed(SnapshotJob):

@@ -11,9 +11,10 @@ from dunlake.plans.incremental import ClientMartStore, MergedSilver, gold_increm
 from dunlake.plans.marts import CLIENT_MART_TABLES, client_mart
 from dunlake.sources.keyed import BatchLog, KeyedTable
 from dunlake.storage import Storage, materialize, shared_root
-from tests.support import bronze, in_order, rows_of, snapshot
+from tests.support import bronze, in_order, rows_of, shuffled_by, snapshot
 
 PAIRS = "key string, value int"
+MAY, JUNE = date(2025, 5, 31), date(2025, 6, 30)
 
 
 def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path):
@@ -43,6 +44,16 @@ def test_batch_log_takes_a_repeated_batch_once(spark, tmp_path):
     assert rows_of(log.read()) == [("a", None), ("b", 1)]
 
 
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dunlake.sources.keyed._BUNDLED_BATCHES", 2)
+    log = BatchLog(spark, str(tmp_path), StructType.fromDDL(PAIRS))
+    for batch_id in range(7):
+        log.append(small_frame(spark, [("a", batch_id)], PAIRS), batch_id)
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 3
+    for before in (0, 3, 4, 7):
+        assert rows_of(log.read(before), "value") == [(value,) for value in range(before)]
+
+
 def test_a_late_valid_version_does_not_revive_a_rejected_record(spark, tmp_path):
     table = "mouvements_financiers"
     newer = snapshot(table, "2025-06-30", ["M1", "1", -5.0], ["M2", "1", 2.0])
@@ -64,6 +75,38 @@ def test_the_refreshed_mart_equals_a_full_rebuild(spark, odd_archive, tmp_path):
     assert store.refresh({}, date(2025, 8, 2)).isEmpty()
 
 
+def stocked(spark, folder, n_clients):
+    store = ClientMartStore(spark, str(folder))
+    rows = {"clients": [[str(n)] for n in range(n_clients)], "factures": [[f"F{n}", str(n), "5"] for n in range(n_clients)]}
+    store.refresh({table: bronze(spark, table, snapshot(table, "2025-05-31", *rows[table])) for table in rows}, MAY)
+    return store
+
+
+def moved_invoice(spark):
+    return {"factures": bronze(spark, "factures", snapshot("factures", "2025-06-30", ["F1", "2", "5"], ["F3", "3", "5"]))}
+
+
+@pytest.mark.parametrize("killed_after", ["silver/factures", "gold_recouvrement"])
+def test_a_moved_record_lists_both_clients_even_after_a_kill(spark, tmp_path, monkeypatch, killed_after):
+    store, move = stocked(spark, tmp_path, 5), Storage.move
+
+    def move_and_die(storage, source, target):
+        move(storage, source, target)
+        if killed_after in target:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Storage, "move", move_and_die)
+        store.refresh(moved_invoice(spark), JUNE)
+    changes = store.refresh(moved_invoice(spark), JUNE).selectExpr("id_client", "old.montant_du AS was", "montant_du")
+    assert rows_of(changes) == [("1", 5, 0), ("2", 5, 10)]
+
+
+def test_a_refresh_shuffles_only_the_affected_clients(spark, spread_out, tmp_path):
+    store = stocked(spark, tmp_path, 3000)
+    assert shuffled_by(spark, lambda: store.refresh(moved_invoice(spark), JUNE).collect())[0] < 100
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 

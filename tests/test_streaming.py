@@ -11,7 +11,7 @@ from dunlake.sources.archive import archive_path, bronze_schema
 from dunlake.streaming.monitors import LandingMonitor, RiskAlerts
 from dunlake.streaming.reminders import ReminderBursts, ReminderPaymentMatches
 from dunlake.streaming.silver import LiveAging, SilverUpsert, VersionFeed
-from tests.support import in_order, rows_of, snapshot, write_parquet
+from tests.support import in_order, rows_of, shuffled_by, snapshot, write_parquet
 
 MARCH, JUNE = "2025-03-31", "2025-06-30"
 
@@ -101,6 +101,26 @@ def test_either_side_of_a_match_may_come_first(run):
     assert after == [("R1", "P1", 14), ("R1", "P3", 0), ("R2", "P1", 0), ("R2", "P2", 1)]
 
 
+@pytest.mark.parametrize("kind", [LiveAging, VersionFeed, RiskAlerts, ReminderPaymentMatches, ReminderBursts])
+def test_a_small_batch_shuffles_none_of_a_long_history(spark, spread_out, tmp_path, kind):
+    job = kind(spark, str(tmp_path / "job"))
+    records = {
+        "impayes": lambda n: [f"I{n}", str(n), "5", "200", "0-30 jours"],
+        "contrats": lambda n: [f"K{n}", str(n)],
+        "relances": lambda n: [f"R{n}", str(n), None, None, "2025-01-01", f"F{n}"],
+        "paiements": lambda n: [f"P{n}", str(n), None, "2025-01-02", None, f"F{n}"],
+    }
+
+    def cost(day, numbers):
+        for table in job.inputs:
+            rows = snapshot(table, day, *map(records[table], numbers))
+            write_parquet(Path(archive_path(str(tmp_path), table), f"{day}.parquet"), rows, bronze_schema(table))
+        return shuffled_by(spark, lambda: job.start(str(tmp_path)).awaitTermination())[0]
+
+    assert cost(MARCH, range(3000)) >= 3000
+    assert cost(JUNE, [2999, 3000]) < 50
+
+
 def test_a_late_reminder_joins_two_bursts(run):
     first = snapshot("relances", JUNE, reminder(1, "2025-01-01"), reminder(2, "2025-01-15"), reminder(3, "2025-01-23"))
     second = snapshot("relances", MARCH, reminder(1, "01/01/2025"), reminder(4, "2025-01-08"))
