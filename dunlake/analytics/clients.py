@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dunlake.functions.casts import GRAND_TOTAL, as_amount
 from dunlake.functions.measures import or_zero, percentage
 from dunlake.operators.graphs import connected_components
-from dunlake.operators.joins import lookup
+from dunlake.operators.joins import lookup, sparse_lookup
 from dunlake.operators.running import Slices, running_sum
 from dunlake.plans.cleaning import load_current
 from dunlake.plans.marts import client_mart, contract_mart, dispute_mart, reminder_mart
@@ -80,8 +80,7 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     tied = accounts
     for contact in ("email", "telephone"):
         users = accounts.groupBy(contact).agg(F.min("client_id").alias(f"by_{contact}"), F.count("*").alias("users"))
-        tied = lookup(tied, users.where("users > 1").drop("users"), contact)
-    tied = materialize(tied.drop("email", "telephone"))
+        tied = materialize(sparse_lookup(tied, users.where("users > 1").drop("users"), contact).drop(contact))
     components = connected_components(tied.selectExpr("by_email AS a", "by_telephone AS b"))
     members = lookup(tied.withColumn("node", F.coalesce("by_email", "by_telephone", "client_id")), components, "node")
     members = members.selectExpr("client_id", "coalesce(component, node) AS cluster_id", "unpaid")

@@ -76,7 +76,7 @@ def group_debtors(clients: DataFrame, groups: int = DEBTOR_GROUPS) -> DataFrame:
     )
     if any(spread for _, spread in moments.values()):
         points = points.withColumn("features", array_to_vector(F.array(*DEBTOR_TRAITS)))
-        model = KMeans(k=groups, seed=1, maxIter=20, tol=0.02, predictionCol="cluster_number").fit(points)
+        model = KMeans(k=groups, seed=1, predictionCol="cluster_number").fit(points)
         assigned = model.transform(points)
     else:
         assigned = points.withColumn("cluster_number", F.lit(0))

@@ -32,7 +32,7 @@ class Learner(NamedTuple):
 
 def _logistic_regression(training: DataFrame, scored: DataFrame) -> DataFrame:
     # With few features, reweighted least squares needs about five passes where gradient steps need thirty.
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=0.05, maxIter=10, tol=0.01)
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=0.05)
     return estimator.fit(training).transform(scored).withColumnRenamed("prediction", "predicted")
 
 
