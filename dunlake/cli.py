@@ -7,7 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from dunlake.catalog import TABLES
 from dunlake.parallel import DEFAULT_CONCURRENCY
 from dunlake.plans.archiving import run_archive
+from dunlake.plans.erasure import run_erasure
 from dunlake.plans.gold import run_gold
 from dunlake.plans.incremental import ClientMartStore
 from dunlake.plans.ingest import pull_api, run_ingest
 from dunlake.plans.marts import CLIENT_MART_TABLES
-from dunlake.plans.refresh import run_refresh
+from dunlake.plans.refresh import RefreshError, run_refresh
 from dunlake.plans.silver import SILVER_ORDER, SilverRunError, build_silver, silver_report
-from dunlake.reports import REPORTS
+from dunlake.reports import CURRENT_REPORTS, REPORTS
 from dunlake.session import build_session
 from dunlake.sources.api import ApiClient
-from dunlake.sources.archive import read_archive, read_archives, read_responses
+from dunlake.sources.archive import read_all_fields, read_archive, read_packed, read_responses
+from dunlake.sources.lake import Lake
 from dunlake.sources.landing import read_landed
-from dunlake.streaming.monitors import LandingMonitor, RiskAlerts
+from dunlake.streaming.monitors import STATE_PARTITIONS, LandingMonitor, RiskAlerts
 from dunlake.streaming.reminders import ReminderBursts, ReminderPaymentMatches
 from dunlake.streaming.silver import LiveAging, SilverUpsert, VersionFeed
 
@@ -43,6 +45,7 @@ STREAMS = {
 
 _BRONZE_HELP = "folder that holds incoming/<table>"
 _ARCHIVE_HELP = "folder that holds bronze_<table>.parquet"
+_LAKE_HELP = "folder that holds silver/<table>"
 
 
 def _print(report: DataFrame) -> list[Row]:
@@ -76,7 +79,7 @@ def _run_date_option(command: ArgumentParser) -> None:
 
 
 def _lake_options(command: ArgumentParser) -> None:
-    command.add_argument("--lake", required=True, help="folder that holds silver/<table>")
+    command.add_argument("--lake", required=True, help=_LAKE_HELP)
     _run_date_option(command)
 
 
@@ -112,16 +115,14 @@ def _silver_options(command: ArgumentParser) -> None:
     command.add_argument("--tables", nargs="+", default=SILVER_ORDER)
     command.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="tables written at a time")
     command.add_argument("--declared-columns", action="store_true", help="skip the pass that looks for new fields")
-    command.add_argument("--multi-line", action="store_true", help="each file holds one indented JSON array")
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Clean the snapshots into silver tables. The report is also printed when a table fails."""
     if args.archive:
-        bronze = partial(read_archive, spark, args.archive)
+        bronze = partial(read_archive if args.declared_columns else read_all_fields, spark, args.archive)
     else:
-        options = {"infer_schema": not args.declared_columns, "multi_line": args.multi_line}
-        bronze = partial(read_landed, spark, args.bronze, **options)
+        bronze = partial(read_landed, spark, args.bronze, infer_schema=not args.declared_columns)
     try:
         outcomes = build_silver(spark, bronze, args.lake, args.run_date, args.tables, concurrency=args.concurrency)
     except SilverRunError as error:
@@ -143,11 +144,31 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 def _refresh_options(command: ArgumentParser) -> None:
     _source_options(command)
     _lake_options(command)
+    command.add_argument("--archive", help="archive of older snapshots, if the lake's landing zone lacks them")
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Run ingest, silver and gold in one folder."""
-    _print(run_refresh(_responses(spark, args, TABLES), args.lake, args.run_date).report)
+def _refresh(spark: SparkSession, args: Namespace) -> int:
+    """Run ingest, silver and gold in one folder. Exits with 1, having rewritten nothing, if no table was ingested."""
+    history = args.archive and partial(read_packed, spark, args.archive)
+    try:
+        _print(run_refresh(_responses(spark, args, TABLES), args.lake, args.run_date, history).report)
+    except RefreshError as error:
+        _print(error.extractions)
+        if error.table:
+            raise
+        return 1
+    return 0
+
+
+def _erase_options(command: ArgumentParser) -> None:
+    command.add_argument("--clients", required=True, help="Parquet table with the client_id of each client to erase")
+    command.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
+    _gold_options(command)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase clients, for good, from the archive, the silver tables and the marts."""
+    _print(run_erasure(spark.read.parquet(args.clients), args.archive, args.lake, args.gold, args.run_date))
 
 
 def _update_options(command: ArgumentParser) -> None:
@@ -159,11 +180,8 @@ def _update_options(command: ArgumentParser) -> None:
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
-    """Merge recently landed snapshots into a stored client mart and list the clients whose row changed."""
-    arrivals = read_archives(spark, args.archive, *CLIENT_MART_TABLES)
-    if args.landed_from:
-        start = datetime.combine(args.landed_from, time.min, UTC)
-        arrivals = {table: raw.where(raw.landed_at >= start) for table, raw in arrivals.items()}
+    """Merge recently landed snapshots into a stored client mart and list the clients that the run date changed."""
+    arrivals = {table: read_archive(spark, args.archive, table, args.landed_from) for table in CLIENT_MART_TABLES}
     ClientMartStore(spark, args.folder).refresh(arrivals, args.run_date).write.parquet(args.out)
 
 
@@ -173,6 +191,8 @@ def _stream_options(command: ArgumentParser) -> None:
         options = jobs.add_parser(name, help=_summary(job), description=job.__doc__)
         if name in TABLE_STREAMS:
             options.add_argument("table", choices=TABLES)
+        if job is RiskAlerts:
+            options.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS, help="set by the first run")
         options.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
         options.add_argument("--folder", required=True, help="folder for the job's checkpoint and tables")
         options.add_argument("--batch-bytes", type=int, help="commit after about this much input")
@@ -183,7 +203,7 @@ def _stream_options(command: ArgumentParser) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a streaming job that follows the archive."""
-    options = {"table": args.table} if args.job in TABLE_STREAMS else {}
+    options = {name: value for name, value in vars(args).items() if name in ("table", "state_partitions")}
     job = STREAMS[args.job](spark, args.folder, **options)
     job.start(args.archive, args.batch_bytes, args.every).awaitTermination()
     if args.out:
@@ -195,7 +215,10 @@ def _report_options(command: ArgumentParser) -> None:
     reports = command.add_subparsers(required=True, metavar="REPORT")
     for report in REPORTS:
         options = reports.add_parser(report.__name__, help=_summary(report), description=report.__doc__)
-        options.add_argument("--archive", required=True, help=_ARCHIVE_HELP)
+        source = options.add_mutually_exclusive_group(required=True)
+        source.add_argument("--archive", dest="source", metavar="ARCHIVE", help=_ARCHIVE_HELP)
+        if report in CURRENT_REPORTS:
+            source.add_argument("--lake", dest="source", metavar="LAKE", type=Lake, help=f"{_LAKE_HELP}; much cheaper")
         options.add_argument("--out", required=True, help="new folder for the result")
         dates = [taken for taken in inspect.signature(report).parameters.values() if isinstance(taken.default, date)]
         for taken in dates:
@@ -208,8 +231,8 @@ def _report_options(command: ArgumentParser) -> None:
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Compute a report, check or model over the archive and write it as Parquet."""
-    args.report(spark, args.archive, **{name: getattr(args, name) for name in args.dates}).write.parquet(args.out)
+    """Compute a report, check or model over the archive or stored silver, and write it as Parquet."""
+    args.report(spark, args.source, **{name: getattr(args, name) for name in args.dates}).write.parquet(args.out)
 
 
 def _summary(function: Callable) -> str:
@@ -222,6 +245,7 @@ _COMMANDS = {
     "silver": (_silver_options, _silver),
     "gold": (_gold_options, _gold),
     "refresh": (_refresh_options, _refresh),
+    "erase": (_erase_options, _erase),
     "update": (_update_options, _update),
     "stream": (_stream_options, _stream),
     "report": (_report_options, _report),

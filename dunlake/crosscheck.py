@@ -34,7 +34,10 @@ def _placeholders(table: str) -> dict[str, str]:
         "text_columns": ", ".join(text),
         "cleaned": ", ".join(f"{cleaned.get(name, name)} AS {name}" for name in COLUMNS[table]),
         "hashed": ", ".join(name if name in text else f"@double_text({name})" for name in sorted(COLUMNS[table])),
-        "from_json": ", ".join(f"record ->> '{name}' AS {name}" for name in COLUMNS[table]),
+        "from_json": ", ".join(
+            f"try_cast(record ->> '{name}' AS {'VARCHAR' if name in text else 'DOUBLE'}) AS {name}"
+            for name in COLUMNS[table]
+        ),
         "valid_amount": _AMOUNT_RULES.get(table, "true"),
     }
 

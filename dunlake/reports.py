@@ -15,16 +15,31 @@ from dunlake.analytics import (
 from dunlake.models import anomalies, collection, disputes, portfolio
 from dunlake.quality import controls, records, text
 
-REPORTS = (
+# These read raw rows or their history.
+HISTORY_REPORTS = (
     text.clean_text_values,
     text.repair_mojibake,
-    text.cast_typed_values,
     text.column_quality_profile,
     records.silver_row_accounting,
     records.conflicting_keys,
+    controls.snapshot_completeness,
+    history.snapshot_change_feed,
+    history.client_history,
+    history.risk_migration,
+    trends.kpi_backfill,
+    aging.aging_open_and_vanished,
+    aging.aging_roll_rates,
+    aging.aging_exit_probability,
+    recovery.agency_handovers,
+    reminders.dunning_gaps,
+    estimates.approx_heavy_clients,
+)
+
+# These need only current rows, so they also take a `Lake` and then read its stored silver.
+CURRENT_REPORTS = (
+    text.cast_typed_values,
     records.orphan_references,
     records.unrecognised_labels,
-    controls.snapshot_completeness,
     controls.client_mart_coverage,
     controls.stale_aging_labels,
     clients.client_overview,
@@ -32,15 +47,7 @@ REPORTS = (
     clients.top_debtors_per_segment,
     clients.debt_concentration,
     clients.client_identity_clusters,
-    history.snapshot_change_feed,
-    history.client_history,
-    history.risk_migration,
-    trends.kpi_backfill,
-    aging.aging_open_and_vanished,
-    aging.aging_roll_rates,
-    aging.aging_exit_probability,
     recovery.agency_recovery_allocated,
-    recovery.agency_handovers,
     recovery.vintage_recovery_curves,
     recovery.monthly_receivables_dso,
     payments.invoice_settlement,
@@ -51,13 +58,11 @@ REPORTS = (
     ledger.ledger_reconciliation,
     reminders.payment_reminder_attribution,
     reminders.promise_kept_rate,
-    reminders.dunning_gaps,
     subscriptions.suspension_episodes,
     subscriptions.contract_renewal_chains,
     estimates.approx_mart_client_counts,
     estimates.approx_rolling_active_clients,
     estimates.approx_arrears_quantiles,
-    estimates.approx_heavy_clients,
     collection.reminder_success_model,
     collection.late_payment_model,
     portfolio.churn_model,
@@ -66,3 +71,5 @@ REPORTS = (
     disputes.dispute_category_model,
     anomalies.ledger_anomaly_scores,
 )
+
+REPORTS = HISTORY_REPORTS + CURRENT_REPORTS

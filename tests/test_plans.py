@@ -1,16 +1,20 @@
 """What keeps the jobs cheap and balanced on large data, checked in the plans that Spark runs."""
 
 import re
+from functools import partial
 
 import pytest
 
 from dunlake.analytics.history import risk_migration
+from dunlake.analytics.ledger import ledger_reconciliation
 from dunlake.catalog import REPORT_DATE
 from dunlake.plans.cleaning import current_rows, load_current
 from dunlake.plans.gold import write_mart
 from dunlake.plans.marts import CLIENT_MART_TABLES, aging_mart, client_mart
-from dunlake.plans.silver import silver_impayes
-from tests.support import data_folder, executed_plan
+from dunlake.plans.silver import build_silver, silver_impayes
+from dunlake.sources.archive import read_archive
+from dunlake.sources.lake import Lake
+from tests.support import data_folder, executed_plan, rows_of
 
 
 def test_the_client_mart_stays_in_the_jvm_and_reads_each_table_once(spark):
@@ -24,6 +28,14 @@ def test_the_ageing_mart_reads_only_what_it_needs_of_silver(spark):
     assert "PushedFilters: [In(bucket_anciennete" in plan and "record_id" not in plan
 
 
+def test_a_report_on_a_lake_neither_ranks_nor_reads_columns_it_does_not_need(spark, odd_archive, tmp_path):
+    tables = ["factures", "paiements", "mouvements_financiers"]
+    build_silver(spark, partial(read_archive, spark, odd_archive), str(tmp_path), REPORT_DATE, tables)
+    report = ledger_reconciliation(spark, Lake(tmp_path))
+    assert not re.search("Window|libelle|record_id", executed_plan(report))
+    assert rows_of(report) == rows_of(ledger_reconciliation(spark, odd_archive))
+
+
 def test_a_cut_off_day_reaches_the_scan(spark):
     assert "LessThanOrEqual(eventdate,2025-03-31)" in executed_plan(risk_migration(spark, data_folder("sf0.001")))
 
