@@ -18,7 +18,7 @@ from dunlake.llm.substrings import remove_repeats
 from dunlake.llm.tokenizer import tokenizer_file
 from dunlake.storage import materialize
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SHARE = 0.5
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
@@ -33,12 +33,13 @@ def _unboxed(rows: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are not mostly in one of the languages that ``lang`` teaches.
 
-    If no document teaches a language, there is nothing to judge by and all stay.
+    A text that is too short to tell two languages apart stays. So do all, if no document teaches a language.
     """
     model = fit_languages(spread(docs))
     if not model.languages:
         return docs
-    return _unboxed(identify_languages(_boxed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    leading_share = F.get("languages", 0)["share"]
+    return _unboxed(identify_languages(_boxed(docs), model).where(leading_share >= MIN_LANGUAGE_SHARE))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
