@@ -165,5 +165,6 @@ def nearest_neighbours(
     sides = _dealt(queries, "across", n_across, "down", n_down), _dealt(candidates, "down", n_down, "across", n_across)
     # Blocks take far longer than their size suggests, so the number of tasks is not left to adaptive execution.
     left, right = (side.repartition(n_across * n_down, *cell).groupBy(*cell) for side in sides)
-    best = left.cogroup(right).applyInArrow(search, _BLOCK_BEST).repartition("query_id").sortWithinPartitions("query_id")
-    return transform(best, merge, "query_id bigint, rank int, vec_id bigint, score double")
+    best = left.cogroup(right).applyInArrow(search, _BLOCK_BEST)
+    by_query = best.repartition("query_id").sortWithinPartitions("query_id")
+    return transform(by_query, merge, "query_id bigint, rank int, vec_id bigint, score double")

@@ -84,7 +84,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A page whose path ends in the number of a labelled document takes that document's quality label.
     """
-    number = F.regexp_extract("url", r"://[^/?#]*+(?:[^?#]*)/([0-9]+)(?:\.html|/)?(?:[?#]|$)", 1).try_cast("bigint")
+    number = F.regexp_extract("url", r"://[^/?#]*+[^?#]*/([0-9]+)(?:\.html|/)?(?:[?#]|$)", 1).try_cast("bigint")
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
     labelled = lookup(pages, read_corpus(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
     judged = judge_urls(labelled, F.col("quality") == 0, URL_RULES)

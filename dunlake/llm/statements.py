@@ -52,8 +52,8 @@ WITH payloads AS (
         unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits
     FROM pages)
 SELECT page_id, strlen(payload) AS payload_bytes,
-    array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1] FOR i IN range(1, 160, 5)], '')
-        AS payload_digest,
+    array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1]
+                     FOR i IN range(1, 160, 5)], '') AS payload_digest,
     if(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
 FROM payloads
 """

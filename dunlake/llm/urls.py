@@ -63,7 +63,8 @@ def _split_urls(pages: DataFrame, url_column: str, *others: Column) -> DataFrame
     url = F.coalesce(column(url_column).cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     shape = F.regexp_replace(F.regexp_replace("path", _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    return computed_once(pages, _lower_ascii(host).alias("host"), path.alias("path"), *others).withColumn("shape", shape)
+    parts = computed_once(pages, _lower_ascii(host).alias("host"), path.alias("path"), *others)
+    return parts.withColumn("shape", shape)
 
 
 def _route() -> Column:

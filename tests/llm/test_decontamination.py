@@ -40,7 +40,8 @@ def benchmark(spark, items):
 @settings(deadline=None, max_examples=300)
 @given(TEXTS, TEXTS, st.integers(1, 9), st.integers(1, 9))
 def test_winnowing_finds_exactly_the_shared_windows(texts, items, window, gram):
-    table = pa.table({"item_id": pa.array(map(str, range(len(items))), pa.string()), "text": pa.array(items, pa.string())})
+    item_ids = pa.array(map(str, range(len(items))), pa.string())
+    table = pa.table({"item_id": item_ids, "text": pa.array(items, pa.string())})
     n_words, hit, ids = BenchmarkIndex(table, Winnowing(window, gram)).match(pa.array(texts, pa.string()))
     expected = [overlap(text, list(enumerate(items)), window) for text in texts]
     assert list(zip(n_words, hit.to_pylist(), ids.to_pylist())) == expected

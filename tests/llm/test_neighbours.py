@@ -38,7 +38,8 @@ def test_recall_is_complete_with_copies_and_near_copies(spark, block_components)
     vectors[::3] = vectors[0] * 5
     vectors[1::9] = vectors[1] * 9 + random.normal(size=(100, 16)) * 1e-5
     rows = list(enumerate(vectors.astype(np.float32).tolist(), -100))
-    found = nearest_neighbours(embeddings(spark, rows[::20]), embeddings(spark, rows), 5, block_components=block_components)
+    queries, candidates = embeddings(spark, rows[::20]), embeddings(spark, rows)
+    found = nearest_neighbours(queries, candidates, 5, block_components=block_components)
     assert rows_of(found) == in_order(brute_force(rows[::20], rows, 5))
 
 

@@ -38,7 +38,8 @@ def corpus(spark, tmp_path_factory):
 
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus):
-    docs = with_clashes(spark.read.parquet(f"{corpus}/documents.parquet"), "score", "n_words", "contaminated", "is_null")
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    docs = with_clashes(docs, "score", "n_words", "contaminated", "is_null")
     expected, types = {row[0]: row for row in rows_of(docs)}, docs.dtypes
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{11, 12, 13}, {2, 3}, {6}, {7}]):
         docs = materialize(stage(spark, docs, corpus))

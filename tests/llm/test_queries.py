@@ -51,7 +51,8 @@ def test_tokens(spark, corpus):
     words, raw = (Tokenizer.from_file(tokenizer_file(name)) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
     encoded, counted = [], []
     for doc_id, text in stored(corpus, "documents", "doc_id", "text"):
-        ids, n_tokens = words.encode(text, add_special_tokens=False).ids, len(raw.encode(text, add_special_tokens=False))
+        ids = words.encode(text, add_special_tokens=False).ids
+        n_tokens = len(raw.encode(text, add_special_tokens=False))
         forms = np.array(ids, "<u4").tobytes(), words.decode(ids, skip_special_tokens=False).encode()
         encoded.append((doc_id, len(ids), *(hashlib.sha256(form).hexdigest() for form in forms)))
         counted.append((doc_id, len(text.encode()), n_tokens, n_tokens > 512))

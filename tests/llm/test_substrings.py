@@ -32,7 +32,7 @@ def test_a_small_vocabulary_gives_the_result_of_brute_force(spark, window, minim
 
 def test_odd_rows_and_a_hot_passage_give_the_result_of_brute_force(spark, spread_out):
     passage, long_text = prose(1, 70), prose(2, 200_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, long_text[-900:], prose(3, 49), prose(3, 49), prose(4, 50), prose(4, 50)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, long_text, long_text[-900:], *[prose(3, 49), prose(4, 50)] * 2]
     texts += [passage.upper(), f"{prose(5, 60)} {prose(5, 60)}"]
     texts += [f"{prose(100 + n, n % 9)}\n{passage}\t{prose(200 + n, n % 4)}" for n in range(60)]
     rows = [*enumerate(texts), (50, texts[50]), (50, prose(6, 80)), (None, passage)]

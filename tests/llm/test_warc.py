@@ -23,7 +23,7 @@ def pages(spark, rows):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "pages"
-    rows = [(n, f"https://example.org/{n}", f"<html><body><p>{prose(n % 290, 60)}</p></body></html>") for n in range(300)]
+    rows = [(n, f"https://example.org/{n}", f"<html><body>{prose(n % 290, 60)}</body></html>") for n in range(300)]
     write_archive(pages(spark, rows).coalesce(1), str(folder), CAPTURED, dictionary_bytes=8192)
     (file,) = folder.iterdir()
     return file
@@ -43,7 +43,8 @@ def test_odd_pages_come_back_as_written(spark, spread_out, tmp_path, min_bytes):
         first = min(other for other, _, text in rows if other is not None and (text or "") == (html or ""))
         is_revisit = page_id not in (None, first) and len(payload) >= min_bytes
         outcome = ("revisit", first, None) if is_revisit else ("response", None, payload)
-        expected.append((page_id, url, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *outcome))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, url, len(payload), digest, *outcome))
     columns = ("page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     assert rows_of(read_archive(spark, folder), *columns) == in_order(expected)
     assert [path.name for path in tmp_path.iterdir()] == ["50% of a crawl"]

@@ -16,7 +16,8 @@ TEXTS = st.lists(st.text("abZ9é_-. \t\n\x00\u00a0", max_size=30), max_size=6)
 
 @given(TEXTS)
 def test_words_are_those_of_a_regular_expression(texts):
-    for spelling, pattern, case in [(VERBATIM, r"[^ \t-\r]+", bytes), (ALPHANUMERIC, r"[a-z0-9\x80-\xff]+", bytes.lower)]:
+    ways = [(VERBATIM, r"[^ \t-\r]+", bytes), (ALPHANUMERIC, r"[a-z0-9\x80-\xff]+", bytes.lower)]
+    for spelling, pattern, case in ways:
         words = Words(pa.array(texts, pa.string()), spelling)
         expected = [b" ".join(re.findall(pattern.encode(), case(text.encode()))) for text in texts]
         assert list(words.phrases(words.first[:-1], words.first[1:])) == expected
