@@ -37,7 +37,7 @@ def in_turn(
 
     wanted = enumerate(takewhile(lambda _: not failed_places, items))
     with ThreadPoolExecutor(concurrency) as pool:
-        started = [(item, pool.submit(inheritable_thread_target(spark)(attempt), place, item)) for place, item in wanted]
+        started = [(item, pool.submit(inheritable_thread_target(spark)(attempt), at, item)) for at, item in wanted]
         try:
             yield from ((item, future.result()) for item, future in started)
         finally:

@@ -136,7 +136,8 @@ def load_current(spark: SparkSession, data_dir: str, *tables: str) -> dict[str,
 
     def load(table: str) -> DataFrame:
         if isinstance(data_dir, Lake):
-            return read_table(spark, silver_path(data_dir, table), schema=record_schema(table).add("record_id", "string"))
+            schema = record_schema(table).add("record_id", StringType())
+            return read_table(spark, silver_path(data_dir, table), schema=schema)
         return current_rows(read_archive(spark, data_dir, table), table)
 
     return side_by_side(spark, load, tables)

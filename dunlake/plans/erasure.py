@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunlake.catalog import REPORT_DATE, TABLES
@@ -33,13 +33,12 @@ def departed_clients(client_rows: DataFrame) -> DataFrame:
     return settled.where(F.col("statut_recouvrement") == DEPARTED).selectExpr("id_client AS client_id")
 
 
-def _erase_rows(spark: SparkSession, erased: DataFrame, path: str) -> None:
+def _erase_rows(spark: SparkSession, erased: DataFrame, client_id: Column, path: str) -> None:
     """Rewrite those partitions of a table that hold an ``_erased_id``. Spark swaps each in once it is whole."""
     folders = Storage(spark, path).children(path)
     if not folders or "client_id" not in (rows := spark.read.parquet(path)).columns:
         return
-    is_erased = clean_text("client_id") == F.col("_erased_id")
-    doomed, kept = (rows.join(erased, is_erased, how) for how in ("left_semi", "left_anti"))
+    doomed, kept = (rows.join(erased, client_id == F.col("_erased_id"), how) for how in ("left_semi", "left_anti"))
     if "=" not in folders[0]:
         if doomed.isEmpty():
             return
@@ -84,7 +83,9 @@ def run_erasure(clients: DataFrame, archive_dir: str, lake_dir: str, gold_dir: s
 
     batches = [batch for path in archived.values() for batch in folders_in(path, "batch=") or [path]]
     retired = [table for run in folders_in(retired_folder(lake_dir)) for table in folders_in(f"{run}/silver")]
-    side_by_side(spark, partial(_erase_rows, derived_session(spark, ARCHIVE_SETTINGS), erased), batches + retired)
+    erase = partial(_erase_rows, derived_session(spark, ARCHIVE_SETTINGS), erased)
+    side_by_side(spark, partial(erase, clean_text("client_id")), batches)
+    side_by_side(spark, partial(erase, F.col("client_id").cast("string")), retired)
     side_by_side(spark, rebuild, TABLES)
     build_gold(spark, lake_dir, gold_dir, run_date)
 

@@ -164,7 +164,8 @@ def build_silver(
             return write_silver(raw, staging, table, run_date)
         return TableOutcome(table, "skipped")
 
-    with storage.staging_folder(lake_dir) as staging, closing(in_turn(spark, stage, [*outcomes], concurrency)) as staged:
+    staged = in_turn(spark, stage, list(outcomes), concurrency)
+    with storage.staging_folder(lake_dir) as staging, closing(staged):
         for table in outcomes:
             try:
                 _, outcomes[table] = next(staged)

@@ -46,7 +46,8 @@ def test_the_archive_gives_the_same_silver_as_the_files_whatever_their_layout_an
             land_text(tmp_path, file["table_name"], file["eventdate"], file["content"] or "", file["file_id"])
         run_archive(spark, str(tmp_path), f"{tmp_path}/archive", tables)
     for table, added in zip(tables, ["adresse", "remise", "etiquettes"]):
-        sources = well_formed(read_landed(spark, str(tmp_path), table)), read_all_fields(spark, f"{tmp_path}/archive", table)
+        landed = well_formed(read_landed(spark, str(tmp_path), table))
+        sources = landed, read_all_fields(spark, f"{tmp_path}/archive", table)
         from_files, from_archive = (to_silver(raw, table, MARCH).drop("ingested_at") for raw in sources)
         assert added in from_archive.columns and from_archive.dtypes == from_files.dtypes
         assert rows_of(from_archive) == rows_of(from_files)

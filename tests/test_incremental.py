@@ -77,13 +77,15 @@ def test_the_refreshed_mart_equals_a_full_rebuild(spark, odd_archive, tmp_path):
 
 def stocked(spark, folder, n_clients):
     store = ClientMartStore(spark, str(folder))
-    rows = {"clients": [[str(n)] for n in range(n_clients)], "factures": [[f"F{n}", str(n), "5"] for n in range(n_clients)]}
+    ids = list(map(str, range(n_clients)))
+    rows = {"clients": [[client] for client in ids], "factures": [[f"F{client}", client, "5"] for client in ids]}
     store.refresh({table: bronze(spark, table, snapshot(table, "2025-05-31", *rows[table])) for table in rows}, MAY)
     return store
 
 
 def moved_invoice(spark):
-    return {"factures": bronze(spark, "factures", snapshot("factures", "2025-06-30", ["F1", "2", "5"], ["F3", "3", "5"]))}
+    restated = snapshot("factures", "2025-06-30", ["F1", "2", "5"], ["F3", "3", "5"])
+    return {"factures": bronze(spark, "factures", restated)}
 
 
 @pytest.mark.parametrize("killed_after", ["silver/factures", "gold_recouvrement"])

@@ -159,7 +159,8 @@ def test_the_report_tells_why_a_table_failed_or_where_it_landed(spark, tmp_path)
         ("impayes", 1, 2, 503, None),
         ("litiges", 1, 1, 200, page({"a": 1})),
     )
-    *failed, landed = rows_of(run_ingest(answers, str(tmp_path), None), "table_name", "cause", "lignes", "snapshot_path")
+    report = run_ingest(answers, str(tmp_path), None)
+    *failed, landed = rows_of(report, "table_name", "cause", "lignes", "snapshot_path")
     assert [row[1:] for row in failed] == [(cause, 0, None) for cause in CAUSES]
     assert rows_of(spark.read.json(f"{tmp_path}/{landed[3]}")) == [(1,)] and landed[1:3] == (None, 1)
 

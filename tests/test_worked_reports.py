@@ -19,8 +19,10 @@ def check(spark, tmp_path):
     """Compares a report with expected rows. A table is a list of rows taken in June, or such lists by day."""
 
     def compare(report, expected, where="true", **tables):
-        days = {table: rows if isinstance(rows, dict) else {JUNE: rows} for table, rows in tables.items()}
-        raw = {table: sum((snapshot(table, str(day), *rows) for day, rows in days[table].items()), []) for table in days}
+        raw = {table: [] for table in tables}
+        for table, days in tables.items():
+            for day, rows in days.items() if isinstance(days, dict) else [(JUNE, days)]:
+                raw[table] += snapshot(table, str(day), *rows)
         found = rows_of(report(spark, write_archive(tmp_path, raw)).where(where))
         assert len(found) == len(expected) and set(found) == set(expected)
 
@@ -72,7 +74,8 @@ def test_only_differences_within_a_snapshot_that_survive_cleaning_conflict(check
 
 
 def test_orphans(check):
-    paid = [["P1", "1", *[None] * 3, "f1"], ["P2", "01", *[None] * 3, "f1"], ["P3", "1", *[None] * 3, "F1 "], ["P4", "1"]]
+    quoted = [("1", "f1"), ("01", "f1"), ("1", "F1 "), ("1", None)]
+    paid = [[f"P{n}", client, None, None, None, invoice] for n, (client, invoice) in enumerate(quoted)]
     orphans = [("paiements", "facture_id", "f1", 2), ("paiements", "client_id", "01", 1)]
     check(records.orphan_references, orphans, clients=[["1"]], factures=[["F1", "1"]], paiements=paid)
 
@@ -80,7 +83,11 @@ def test_orphans(check):
 def test_unrecognised_labels(check):
     check(
         records.unrecognised_labels,
-        [("bucket_anciennete", None, 2, 1, 5), ("agence_recouvrement", "interne", 1, 1, None), ("resultat", "Refus", 1, 1, None)],
+        [
+            ("bucket_anciennete", None, 2, 1, 5),
+            ("agence_recouvrement", "interne", 1, 1, None),
+            ("resultat", "Refus", 1, 1, None),
+        ],
         impayes=[["I1", "1", "5"], ["I2", "1", "abc", None, "-"], ["I3", "1", "7", None, FRESH]],
         dossiers_recouvrement=[["D1", "1", "abc", "interne"], ["D2", "1", "1", "Interne"]],
         relances=[["R1", "1", "Refus"]],
@@ -90,8 +97,8 @@ def test_unrecognised_labels(check):
 
 def test_mart_coverage(check):
     billed = [["F1", "1", "5"], ["F2", "1", "5,5"], ["F3", "2", "7"], ["F4", "2", "abc"]]
-    fates = [("factures", "counted", 1, 5), ("factures", "unreadable_amount", 1, 0), ("factures", "unknown_client", 2, 7)]
-    check(controls.client_mart_coverage, fates, clients=[["1"]], factures=billed)
+    fates = [("counted", 1, 5), ("unreadable_amount", 1, 0), ("unknown_client", 2, 7)]
+    check(controls.client_mart_coverage, [("factures", *fate) for fate in fates], clients=[["1"]], factures=billed)
 
 
 def test_a_label_is_stale_from_day_31(check):
@@ -102,7 +109,8 @@ def test_a_label_is_stale_from_day_31(check):
 
 def test_absence_does_not_end_a_version_but_a_return_starts_one(check):
     pro, other = [None, None, "Pro"], [None, None, "autre"]
-    days = {JANUARY: [["1", *pro], ["2", *pro]], MARCH: [["1", *other]], JUNE: [["1", *pro], ["2", "new name", None, "PRO"]]}
+    renamed = ["2", "new name", None, "PRO"]
+    days = {JANUARY: [["1", *pro], ["2", *pro]], MARCH: [["1", *other]], JUNE: [["1", *pro], renamed]}
     versions = [
         ("1", 1, "pro", None, None, JANUARY, MARCH, False),
         ("1", 2, "autre", None, None, MARCH, JUNE, False),
@@ -164,7 +172,12 @@ def test_concentration(check):
 
 ITEMS = {
     MARCH: [[f"I{n}", "1", str(2**n), None, FRESH] for n in range(4)],
-    JUNE: [["I0", "1", "1", None, FRESH], ["I1", "2", "abc", None, OLDER], ["I2", "1", "4"], [None, "3", "16", None, FRESH]],
+    JUNE: [
+        ["I0", "1", "1", None, FRESH],
+        ["I1", "2", "abc", None, OLDER],
+        ["I2", "1", "4"],
+        [None, "3", "16", None, FRESH],
+    ],
 }
 
 
@@ -189,7 +202,8 @@ def test_risk_migration(check):
 def test_handovers(check):
     before = [[f"D{n}", "1", "9", "Interne"] for n in range(4)]
     after = [["D0", "1", "5", "Agence Alpha"], ["D1", "1", "5", "Interne"], ["D2", "1", "5", "???"]]
-    check(recovery.agency_handovers, [(JUNE, "Interne", "Agence Alpha", 1, 5)], dossiers_recouvrement={MARCH: before, JUNE: after})
+    handover = (JUNE, "Interne", "Agence Alpha", 1, 5)
+    check(recovery.agency_handovers, [handover], dossiers_recouvrement={MARCH: before, JUNE: after})
 
 
 def test_recovery_curves_count_calendar_months(check):
@@ -208,7 +222,11 @@ def test_days_sales_outstanding(check):
         recovery.monthly_receivables_dso,
         [(None, date(2024, 2, 1), 8, 2, 6, 21.75), (None, date(2024, 4, 1), 0, 7, -1, None)],
         clients=[["1"]],
-        factures=[["F1", "1", "10", None, "2024-02-29"], [None, "1", "-2", None, "01/02/2024"], ["F3", "2", "5", None, "2024-02-01"]],
+        factures=[
+            ["F1", "1", "10", None, "2024-02-29"],
+            [None, "1", "-2", None, "01/02/2024"],
+            ["F3", "2", "5", None, "2024-02-01"],
+        ],
         paiements=[["P1", "1", "2", "2024-02-01"], ["P2", "1", "7", "2024-04-30"], ["P3", "1", "7", "2024-04-31"]],
     )
 
@@ -226,7 +244,7 @@ def test_each_settlement_status(check):
             ("F6", "1", 10, 0, 0, None, 10, "IMPAYEE", False),
         ],
         factures=[["F1", "1", "abc"], *([f"F{n}", "1", "10"] for n in range(2, 7))],
-        paiements=[[None, "1", "x", "x", None, "F4"], *([f"P{key}", "2", paid[key], str(day), None, key] for key in paid)],
+        paiements=[[None, "1", "x", "x", None, "F4"], *([key, "2", paid[key], str(day), None, key] for key in paid)],
         litiges=[["L1", "1", "En cours", None, None, "F4"], ["L2", "1", "clôturé", None, None, "F5"]],
     )
 
@@ -244,7 +262,7 @@ def test_each_kind_of_ledger_break(check):
         ],
         factures=[["F2", "1", "10"], ["F3", "1", "abc"], ["F4", "1", "10"], ["F5", "1", "10"]],
         paiements=[["P1", "1", "3"]],
-        mouvements_financiers=[[f"M{n}", "2", due, "Débit", None, None, piece] for n, (piece, due) in enumerate(debits)],
+        mouvements_financiers=[[f"M{n}", "2", due, "Débit", None, None, key] for n, (key, due) in enumerate(debits)],
     )
 
 
@@ -255,7 +273,11 @@ def test_a_reminder_is_credited_through_day_30(check):
         reminders.payment_reminder_attribution,
         [(f"P{day}", "1", day, 5, *credit) for day, credit in zip(days, credits)],
         paiements=[[f"P{day}", "1", "5", str(day)] for day in days],
-        relances=[["R10", "1", None, "mail", "2025-01-01"], ["R9", "1", None, "SMS", "01/01/2025"], [None, "1", None, "x", "2025-01-30"]],
+        relances=[
+            ["R10", "1", None, "mail", "2025-01-01"],
+            ["R9", "1", None, "SMS", "01/01/2025"],
+            [None, "1", None, "x", "2025-01-30"],
+        ],
     )
 
 
