@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from dunlake.llm.arrays import as_lists, offsets_of
 from dunlake.llm.batches import annotate, column, deflated, in_slices, inflated_slices, text_of, transform
-from dunlake.llm.tokenizer import PIECE, PieceMemo, next_piece, read_definition
+from dunlake.llm.tokenizer import PIECE, PieceMemo, next_piece, open_tokenizer, read_definition
 from dunlake.operators.joins import lookup
 from dunlake.storage import materialize
 
@@ -124,7 +124,7 @@ def _encode_shared(uses: DataFrame, parcels: DataFrame, definition: str, chunk_c
     duties = users.where("n_uses > 1").groupBy("row_key").agg(F.collect_list("digest").alias("digests"))
 
     def encode_duties(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        encode = _encoder(Tokenizer.from_str(definition))
+        encode = _encoder(open_tokenizer(definition))
         for batch in inflated_slices(batches):
             wanted = set(batch["digests"].flatten().to_pylist())
             chunks = (chunk for text in batch["text"].to_pylist() for chunk in cut_chunks(text, chunk_chars))
@@ -161,7 +161,7 @@ def encode_texts(
     deliveries = encoded.groupBy("row_key").agg(F.collect_list(F.struct("digest", "ids")).alias("shared"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = open_tokenizer(definition)
         encode, decode_rows = _encoder(tokenizer), _decoder(tokenizer)
         for batch in inflated_slices(batches):
             shared = dict(zip(*[field.to_pylist() for field in batch["shared"].flatten().flatten()]))
@@ -179,7 +179,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str, ids_column: str = "token_id
     definition = read_definition(tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        decode_rows = _decoder(Tokenizer.from_str(definition))
+        decode_rows = _decoder(open_tokenizer(definition))
         return ([decode_rows(batch["text"].to_pylist())] for batch in in_slices(batches))
 
     return annotate(rows, decode, "decoded string", text=F.coalesce(column(ids_column), F.lit(b"")))

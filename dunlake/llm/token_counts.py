@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from dunlake.llm.batches import annotate, in_slices, text_of
-from dunlake.llm.tokenizer import PIECE, PieceMemo, read_definition
+from dunlake.llm.tokenizer import PIECE, PieceMemo, open_tokenizer, read_definition
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -50,10 +50,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
     none. Rows are counted one by one and nothing is shuffled, so repeated rows stay and no rows give none.
     """
     definition = read_definition(tokenizer_path)
-    whole = whole_tokens(Tokenizer.from_str(definition))
+    whole = whole_tokens(open_tokenizer(definition))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        tokens_in = PieceMemo(piece_counter(Tokenizer.from_str(definition), whole)).__getitem__
+        tokens_in = PieceMemo(piece_counter(open_tokenizer(definition), whole)).__getitem__
         for batch in in_slices(batches):
             yield [[sum(map(tokens_in, PIECE.findall(text))) for text in batch["text"].to_pylist()]]
 

@@ -19,7 +19,7 @@ PIECE = re.compile(f"{_SPACE}*+{_OTHER}+|{_SPACE}+")
 _PIECE_START = re.compile(f"(?<={_OTHER}){_SPACE}")
 
 _PROBE = "It's of the  1234 567 Éé.\n\nIn a\tword,\r\n (ΑΣ)   日本 'll end. "
-_MEMO_PIECES = 2**19
+_MEMO_PIECES = 340_000
 _MEMO_PIECE_LENGTH = 64
 
 
@@ -47,6 +47,14 @@ def read_definition(path: str) -> str:
     return tokenizer.to_str()
 
 
+def open_tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of one task."""
+    tokenizer = Tokenizer.from_str(definition)
+    # The library's own cache of words outlives its tokenizer, and would cost a worker megabytes with every task.
+    tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def next_piece(text: str, start: int, stop: int) -> int:
     """The first position from ``start`` on where one piece gives way to the next; ``stop`` if none comes before it."""
     found = _PIECE_START.search(text, start, stop)
