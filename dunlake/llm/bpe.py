@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from dunlake.llm.arrays import as_lists, offsets_of
 from dunlake.llm.batches import annotate, column, deflated, in_slices, inflated_slices, text_of, transform
-from dunlake.llm.tokenizer import PIECE, PieceMemo, next_piece, open_tokenizer, read_definition
+from dunlake.llm.tokenizer import PIECE, PieceMemo, PreTokenizer, next_piece, open_tokenizer, read_definition
 from dunlake.operators.joins import lookup
 from dunlake.storage import materialize
 
@@ -88,9 +88,12 @@ def encode_in_chunks(text: str, chunk_chars: int, encode: Encode, shared: Mappin
 
 
 def _encoder(tokenizer: Tokenizer) -> Encode:
+    plain_word, merge, pack = PreTokenizer(tokenizer).plain_word, tokenizer.model.tokenize, struct.Struct("<I").pack
+
     def encode_piece(piece: str) -> bytes:
-        ids = tokenizer.encode(piece, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        if word := plain_word(piece):
+            return b"".join([pack(token.id) for token in merge(word)])
+        return b"".join(map(pack, tokenizer.encode(piece, add_special_tokens=False).ids))
 
     ids_of = PieceMemo(encode_piece).__getitem__
     return lambda text: b"".join(map(ids_of, PIECE.findall(text)))

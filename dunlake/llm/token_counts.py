@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from dunlake.llm.batches import annotate, in_slices, text_of
-from dunlake.llm.tokenizer import PIECE, PieceMemo, open_tokenizer, read_definition
+from dunlake.llm.tokenizer import PIECE, PieceMemo, PreTokenizer, open_tokenizer, read_definition
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -29,16 +29,16 @@ def piece_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Callable[[str]
     """A function that counts a piece's tokens, merging only the pre-tokens that are not ``whole``."""
     specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
     split_at_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
-    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-    pre_tokenize, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    splitter, merge = PreTokenizer(tokenizer), tokenizer.model.tokenize
+
+    def count_pre_token(pre_token: str) -> int:
+        return 1 if pre_token in whole else len(merge(pre_token))
 
     def count(piece: str) -> int:
+        if word := splitter.plain_word(piece):
+            return count_pre_token(word)
         parts = split_at_specials(piece)
-        total = len(parts) - 1
-        for part in parts:
-            for pre_token, _ in pre_tokenize(normalize(part)):
-                total += 1 if pre_token in whole else len(merge(pre_token))
-        return total
+        return len(parts) - 1 + sum(count_pre_token(found) for part in parts for found in splitter.pre_tokens(part))
 
     return count
 

@@ -19,6 +19,9 @@ PIECE = re.compile(f"{_SPACE}*+{_OTHER}+|{_SPACE}+")
 _PIECE_START = re.compile(f"(?<={_OTHER}){_SPACE}")
 
 _PROBE = "It's of the  1234 567 Éé.\n\nIn a\tword,\r\n (ΑΣ)   日本 'll end. "
+_PUNCTUATED = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]")
+# The Latin, Greek and Cyrillic alphabets end here.
+_LAST_PROBED_LETTER = 0x52F
 _MEMO_PIECES = 340_000
 _MEMO_PIECE_LENGTH = 64
 
@@ -41,8 +44,8 @@ def read_definition(path: str) -> str:
     for token in tokenizer.get_added_tokens_decoder().values():
         if token.lstrip or token.rstrip or token.single_word or token.normalized or re.search(_SPACE, token.content):
             raise ValueError(f"in {path}, the added token {token.content!r} depends on its surroundings")
-    whole, *pieces = [tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *PIECE.findall(_PROBE)]]
-    if whole != [number for ids in pieces for number in ids]:
+    ids_of = PieceMemo(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    if ids_of[_PROBE] != [number for piece in PIECE.findall(_PROBE) for number in ids_of[piece]]:
         raise ValueError(f"{path} does not split text at the end of each word")
     return tokenizer.to_str()
 
@@ -61,15 +64,48 @@ def next_piece(text: str, start: int, stop: int) -> int:
     return found.start() if found else stop
 
 
+class PreTokenizer:
+    """A tokenizer's steps before merging, with a short way for plain words.
+
+    Each letter is put through those steps once, to see that it neither ends a word nor depends on its neighbours. A
+    word of such letters is one pre-token, and its spelling is looked up letter by letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spellings = {}
+        for letter in filter(str.isalpha, map(chr, range(_LAST_PROBED_LETTER + 1))):
+            spelling = "".join(self.pre_tokens(letter))
+            if self.pre_tokens(f"{letter}a{letter}{letter}") == [f"{spelling}a{spelling}{spelling}"]:
+                self._spellings[ord(letter)] = spelling
+        self._is_plain = re.compile(f" ?[{''.join(map(chr, self._spellings))}]+").fullmatch
+        (spaced,) = self.pre_tokens(" a")
+        self._spellings[ord(" ")] = spaced.removesuffix("a")
+
+    def plain_word(self, piece: str) -> str | None:
+        """The one pre-token of a piece that is a plain word; None for any other piece."""
+        return self._is_plain(piece) and piece.translate(self._spellings)
+
+    def pre_tokens(self, text: str) -> list[str]:
+        """The pre-tokens of any text that has no special strings."""
+        return [pre_token for pre_token, _ in self._split(self._normalize(text))]
+
+
 class PieceMemo(dict):
-    """What ``compute`` gives for each piece. It keeps only short pieces, and starts afresh when it is full."""
+    """The tokens, or their number, that ``compute`` gives for each piece.
+
+    A word and the full stop or comma after it are computed apart and added. Only short pieces are kept, and a full
+    memo starts afresh.
+    """
 
     def __init__(self, compute: Callable[[str], object]):
         super().__init__()
         self._compute = compute
 
     def __missing__(self, piece: str) -> object:
-        value = self._compute(piece)
+        is_punctuated = piece.endswith((".", ",")) and _PUNCTUATED.fullmatch(piece)
+        value = self[piece[:-1]] + self[piece[-1]] if is_punctuated else self._compute(piece)
         if len(piece) <= _MEMO_PIECE_LENGTH:
             if len(self) >= _MEMO_PIECES:
                 self.clear()

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models
 
 from dunlake.llm.bpe import cut_chunks, decode_ids, encode_in_chunks, encode_texts
 from dunlake.llm.token_counts import count_tokens, piece_counter, whole_tokens
-from dunlake.llm.tokenizer import PIECE, read_definition, tokenizer_file
+from dunlake.llm.tokenizer import PIECE, PreTokenizer, read_definition, tokenizer_file
 from dunlake.operators.frames import small_frame
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import executed_plan, in_order, rows_of
@@ -61,6 +61,13 @@ def test_mended_chunks_equal_the_whole_encoding(library, text):
     assert encode_in_chunks(text * 3, 4, lambda part: packed(library, part), {}) == packed(library, text * 3)
 
 
+def test_the_short_way_spells_every_letter_as_the_library_does(library):
+    splitter = PreTokenizer(library)
+    pieces = [f"{space}Σe{chr(point)}{end}" for point in range(0x600) for space, end in [("", ""), (" ", "Σ")]]
+    spelt = {piece: word for piece in pieces if (word := splitter.plain_word(piece))}
+    assert len(spelt) > 1000 and all(splitter.pre_tokens(piece) == [word] for piece, word in spelt.items())
+
+
 def test_a_join_is_mended_even_where_merges_cross_spaces():
     merges = [("a", " "), ("a ", "a "), ("a a ", "a a "), ("b", "a"), (" ", "b")]
     vocabulary = {token: number for number, token in enumerate(["a", "b", " ", *map("".join, merges)])}
@@ -71,7 +78,8 @@ def test_a_join_is_mended_even_where_merges_cross_spaces():
 
 def test_a_passage_is_cut_alike_wherever_it_stands_and_not_encoded_again(library):
     passage, asked = prose(1, 3000), []
-    shared = {hashlib.sha256(chunk.encode()).digest()[:16]: packed(library, chunk) for chunk in cut_chunks(passage, 512)}
+    chunks = cut_chunks(passage, 512)
+    shared = {hashlib.sha256(chunk.encode()).digest()[:16]: packed(library, chunk) for chunk in chunks}
     text = f"{prose(2, 33)} {passage} {prose(3, 7)}"
 
     def encode(part):
@@ -107,7 +115,8 @@ def test_byte_level_ids_decode_to_the_text(spark):
 
 
 def test_only_strings_that_the_merges_reach_are_whole():
-    toy = Tokenizer(models.BPE({"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}, [("a", "b"), ("b", "c"), ("a", "bc")]))
+    vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
+    toy = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
     assert whole_tokens(toy) == {"a", "b", "c", "ab", "bc"}
 
 
