@@ -9,7 +9,7 @@ from dunlake.analytics.documents import typed_entries, typed_invoices, typed_pay
 from dunlake.catalog import CREDIT, DEBIT
 from dunlake.functions.casts import TOTAL
 from dunlake.operators.frames import stack
-from dunlake.operators.running import Slices, running_max, running_sum
+from dunlake.operators.running import Slices
 from dunlake.plans.cleaning import load_current
 
 
@@ -19,8 +19,7 @@ def account_statements(mouvements_financiers: DataFrame) -> DataFrame:
     entries = typed_entries(mouvements_financiers).selectExpr("mouvement_id", "client_id", "date_mouvement", signed)
     return (
         Slices(entries.dropna(), ["client_id"], ["date_mouvement", "mouvement_id"])
-        .add(solde=running_sum("montant_signe"))
-        .add(solde_max=running_max("solde"))
+        .add_balance("montant_signe", balance="solde", peak="solde_max")
         .rows.withColumns({name: F.col(name).cast(TOTAL) for name in ("solde", "solde_max")})
     )
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from dunlake.analytics.documents import disputed_invoices, typed_invoices, typed_payments
 from dunlake.functions.casts import AMOUNT, GRAND_TOTAL, as_amount, as_date, as_int
 from dunlake.operators.frames import stack
+from dunlake.operators.joins import among, join_side
 from dunlake.operators.running import Slices, max_before, running_max, running_sum
 from dunlake.plans.cleaning import load_current
+from dunlake.storage import materialize
 
 DUPLICATE_WITHIN_DAYS = 3
 # A plan that claims more monthly instalments than this, ten years' worth, is a keying error.
@@ -81,9 +83,10 @@ def repeated_payments(paiements: DataFrame, within_days: int = DUPLICATE_WITHIN_
     """Payments that follow one of the same client, invoice and amount by at most ``within_days`` days."""
     alike = ["client_id", "facture_id", "montant_paye"]
     order = ["date_paiement", "paiement_id"]
-    payments = typed_payments(paiements).select(*alike, *order).dropna().where("montant_paye > 0")
+    payments = materialize(typed_payments(paiements).select(*alike, *order).dropna().where("montant_paye > 0"))
+    repeated = payments.groupBy(*alike).count().where("count > 1").drop("count")
     return (
-        Slices(payments, alike, order)
+        Slices(among(payments, join_side(repeated)), alike, order)
         .add(previous=max_before(F.struct(*order)))
         .rows.selectExpr(
             "paiement_id",

@@ -5,12 +5,12 @@ Each pass is stored on shared storage, which keeps plans short and makes a lost
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dunlake.operators.frames import stack
 from dunlake.operators.joins import lookup, sparse_lookup
-from dunlake.storage import materialize, materialize_counting
+from dunlake.storage import Relay, materialize, materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,10 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     instead of being collected.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    edges, found = materialize_counting(edges, unsettled=F.lit(True))
-    while found["unsettled"]:
-        edges, found = materialize_counting(_small_star(_large_star(edges)), unsettled=F.col("moved"))
-    return edges.selectExpr("high AS node", "low AS component")
+    passes, moved = Relay(links.sparkSession), F.lit(True)
+    while True:
+        observation = Observation()
+        edges = passes.store(edges.observe(observation, F.count_if(moved).alias("unsettled")))
+        if not observation.get["unsettled"]:
+            return edges.selectExpr("high AS node", "low AS component")
+        edges, moved = _small_star(_large_star(edges)), F.col("moved")
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:

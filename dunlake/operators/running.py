@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dunlake.storage import materialize
@@ -50,31 +50,48 @@ class Slices:
     """Rows cut into ordered slices. ``keys`` are never null and may be none; ``order`` has no ties within a key."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
-        self._keys, self._order = list(keys), list(order)
+        self._group, self._order = [_SLICE, *keys], list(order)
+        self._earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         # Range bounds come from a sample. Storing the result fixes them, whatever is recomputed afterwards.
         self._rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
 
     def add(self, **measures: Running) -> Slices:
         """Add a column per named measure. A later call may aggregate the columns that this one adds."""
-        group = [_SLICE, *self._keys]
-        totals = self._rows.groupBy(*group).agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
-        earlier = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = totals.select(
-            *group,
-            F.count("*").over(earlier).alias("_earlier_slices"),
-            F.struct(*[m.aggregate(name).over(earlier).alias(name) for name, m in measures.items()]).alias("_carried"),
-        )
-        # Only the first group of a slice can have begun in an earlier one: at most one row per slice is broadcast.
-        carried = F.broadcast(carried.where("_earlier_slices > 0").drop("_earlier_slices"))
-
-        inside = Window.partitionBy(*group).orderBy(*self._order)
+        slices = self._rows.groupBy(*self._group)
+        totals = slices.agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
+        carried = totals.withColumns({name: m.aggregate(name).over(self._earlier) for name, m in measures.items()})
         columns = list(self._rows.columns)
         for name, measure in measures.items():
-            own = measure.aggregate(measure.value).over(inside.rowsBetween(Window.unboundedPreceding, measure.until))
+            own = measure.aggregate(measure.value).over(self._inside(measure.until))
             columns.append(measure.combine(F.col(f"_carried.{name}"), own).alias(name))
-        self._rows = self._rows.join(carried, group, "left").select(*columns)
+        self._rows = self._with_carried(self._rows, carried, list(measures)).select(*columns)
         return self
 
+    def add_balance(self, value: str, balance: str, peak: str) -> Slices:
+        """Add the running sum of ``value`` as ``balance``, and the highest that it has been so far as ``peak``."""
+        own = self._rows.withColumn(balance, F.sum(value).over(self._inside()))
+        own = materialize(own.withColumn(peak, F.max(balance).over(self._inside())))
+        carried = (
+            own.groupBy(*self._group)
+            .agg(F.sum(value).alias(balance), F.max(peak).alias(peak))
+            .withColumn(balance, F.sum(balance).over(self._earlier))
+            .withColumn(peak, F.max(_add(F.col(balance), F.col(peak))).over(self._earlier))
+        )
+        opening = F.col(f"_carried.{balance}")
+        highest = F.greatest(f"_carried.{peak}", _add(opening, F.col(peak)))
+        rows = self._with_carried(own, carried, [balance, peak])
+        self._rows = rows.withColumns({balance: _add(opening, F.col(balance)), peak: highest}).select(*own.columns)
+        return self
+
+    def _inside(self, until: int = Window.currentRow) -> WindowSpec:
+        return Window.partitionBy(*self._group).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, until)
+
+    def _with_carried(self, rows: DataFrame, carried: DataFrame, names: Sequence[str]) -> DataFrame:
+        began_earlier = carried.withColumn("_earlier", F.count("*").over(self._earlier)).where("_earlier > 0")
+        # Only the first group of a slice can have begun in an earlier one: at most one row per slice is broadcast.
+        amounts = F.broadcast(began_earlier.select(*self._group, F.struct(*names).alias("_carried")))
+        return rows.join(amounts, self._group, "left")
+
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""

@@ -97,13 +97,16 @@ def write_silver(
 ) -> TableOutcome:
     """Overwrite one silver table, counting its raw rows in the same pass, and set malformed lines aside."""
     is_malformed = F.col(CORRUPT_TEXT).isNotNull() if CORRUPT_TEXT in raw.columns else F.lit(False)
-    tally = Tally(raw, rows_in=F.lit(True), rows_rejected=is_malformed)
+    landing = F.unix_micros("landed_at")
+    damaged = F.collect_set(F.when(is_malformed, landing)).alias("damaged")
+    tally = Tally(raw, damaged, rows_in=F.lit(True), rows_rejected=is_malformed)
     rows = to_silver(well_formed(tally.rows), table, run_date, tie_breaks)
     rows_out = write_table(rows, silver_path(lake_dir, table), "eventdate")
-    outcome = TableOutcome(table, "written", rows_out=rows_out, **tally.counts())
-    if outcome.rows_rejected:
-        write_table(malformed(raw), rejects_path(lake_dir, table), "eventdate")
-    return outcome
+    counts = tally.counts()
+    if landings := counts.pop("damaged"):
+        # A landing time follows from a file's name or date, so this filter lets Spark skip the undamaged snapshots.
+        write_table(malformed(raw.where(landing.isin(landings))), rejects_path(lake_dir, table), "eventdate")
+    return TableOutcome(table, "written", rows_out=rows_out, **counts)
 
 
 def _publish(storage: Storage, staging: str, lake_dir: str, retired: str, table: str) -> None:

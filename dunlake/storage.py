@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import cache
+from itertools import cycle
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -158,3 +159,17 @@ def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFra
     observation = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     return materialize(rows.observe(observation, *counts)), observation.get
+
+
+class Relay:
+    """Stores a chain of results, each computed from the one before, in the space of two."""
+
+    def __init__(self, spark: SparkSession):
+        folder = scratch_folder(spark, "relay")
+        self._paths = cycle([f"{folder}/even", f"{folder}/odd"])
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next result, after which the last but one can no longer be read."""
+        path = next(self._paths)
+        rows.write.parquet(path, mode="overwrite")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,7 @@ from dunlake.operators.dedup import latest_copies
 from dunlake.operators.frames import small_frame
 from dunlake.operators.graphs import chain_roots, connected_components
 from dunlake.operators.joins import lookup, nearest_event
-from dunlake.operators.running import Slices, max_before, running_max, running_sum
+from dunlake.operators.running import Slices, max_before, running_sum
 from dunlake.operators.tally import Tally
 from tests.support import executed_plan, in_order, rows_of
 
@@ -48,8 +48,8 @@ def test_running_aggregates_continue_across_slices(spark, spread_out):
         expected += [(*row, *more) for row, *more in zip(group, totals, previous, accumulate(totals, max))]
 
     slices = Slices(small_frame(spark, rows, "key string, position int, value int"), ["key"], ["position"])
-    result = slices.add(total=running_sum("value"), previous=max_before("position")).add(peak=running_max("total")).rows
-    assert rows_of(result) == in_order(expected)
+    slices.add(total=running_sum("value"), previous=max_before("position")).add_balance("value", "balance", "peak")
+    assert rows_of(slices.rows.where("total <=> balance").drop("balance")) == in_order(expected)
 
 
 def test_no_task_gets_all_of_a_group(spark, spread_out):
