@@ -16,7 +16,7 @@ from dunlake.llm.languages import fit_languages, identify_languages
 from dunlake.llm.simhash import drop_near_duplicates
 from dunlake.llm.substrings import remove_repeats
 from dunlake.llm.tokenizer import tokenizer_file
-from dunlake.storage import materialize
+from dunlake.storage import Relay
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -87,7 +87,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus in ``sf_dir``, handing on each result as Parquet on shared storage."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs, results = read_corpus(spark, sf_dir, "documents"), Relay(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
