@@ -79,14 +79,15 @@ def in_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) -> I
 
 
 def deflated(rows: DataFrame) -> DataFrame:
-    """Compress each ``text`` ahead of a shuffle, whose own codec would leave prose half as large again."""
+    """Compress each ``text`` ahead of a join's shuffle, whose own codec would leave prose half as large again."""
 
     def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         compress = zstandard.ZstdCompressor(level=1).compress
         for batch in in_slices(batches):
             yield [list(map(compress, batch["text"].to_pylist()))]
 
-    return annotate(rows, deflate, "text binary", text=F.col("text").cast("binary"))
+    # Without the shuffle, one task would run a worker that compresses and another that undoes it.
+    return annotate(rows, deflate, "text binary", text=F.col("text").cast("binary")).hint("merge")
 
 
 def inflated_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
