@@ -86,8 +86,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     number = F.regexp_extract("url", r"://[^/?#]*+[^?#]*/([0-9]+)(?:\.html|/)?(?:[?#]|$)", 1).try_cast("bigint")
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
-    labelled = lookup(pages, read_corpus(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
-    judged = judge_urls(labelled, F.col("quality") == 0, URL_RULES)
+    labels = read_corpus(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    judged = judge_urls(lookup(pages, labels, "doc_id"), F.col("quality") == 0, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
