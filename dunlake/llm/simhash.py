@@ -21,6 +21,7 @@ from dunlake.llm.sampling import bounded_sample
 from dunlake.llm.vantage import ShardTree, spanning_links, tree_rulers
 from dunlake.llm.words import LOWER_CASE, Words
 from dunlake.operators.dedup import first_per_key
+from dunlake.operators.frames import stack
 from dunlake.operators.graphs import connected_components
 from dunlake.operators.joins import lookup
 from dunlake.storage import materialize, materialize_counting
@@ -137,6 +138,6 @@ def drop_near_duplicates(
     )
     fingerprints = with_fingerprints(keyed, shingle_words).select("id", "variant", "fingerprint")
     copies = group_fingerprints(fingerprints, max_distance, "id").where("NOT id <=> component_id")
-    key = F.struct("id", "variant").alias("key")
-    kept = keyed.select(key, "row").join(materialize(copies.select(key)), "key", "left_anti")
-    return first_per_key(kept, ["key"], [F.col("key")]).select("row.*")
+    # A copy's marker has no row and sorts first, so one shuffle removes both copies and repeated rows.
+    marked = stack([keyed.drop("text"), copies.select("id", "variant")])
+    return first_per_key(marked, ["id", "variant"], [F.isnotnull("row")]).where(F.isnotnull("row")).select("row.*")
