@@ -1,4 +1,4 @@
-SELECT *, (SELECT count(*) FROM departed_clients) AS nb_clients_erased FROM (
+SELECT *, (SELECT count(*) FROM erased_clients) AS nb_clients_erased FROM (
     FROM erasure_counts_all
     UNION ALL SELECT table_name, nb_rows, CASE table_name
         WHEN 'gold_recouvrement' THEN (SELECT count(*) FROM spared_clients)
