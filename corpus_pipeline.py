@@ -33,11 +33,11 @@ def _unboxed(rows: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are not mostly in one of the languages that ``lang`` teaches.
 
-    A text that is too short to tell two languages apart stays. So do all, if no document teaches a language.
+    A text that is too short to tell two languages apart stays, as do all with a letter if no language is taught.
     """
     model = fit_languages(spread(docs))
     if not model.languages:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     leading_share = F.get("languages", 0)["share"]
     return _unboxed(identify_languages(_boxed(docs), model).where(leading_share >= MIN_LANGUAGE_SHARE))
 
