@@ -50,6 +50,13 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus):
         assert docs.dtypes == types and rows_of(docs) == in_order(expected.values())
 
 
+@pytest.mark.parametrize("taught", [[None] * 3, ["a", "b", "c"]], ids=["no language", "three alike"])
+def test_doubt_about_the_language_drops_only_texts_without_letters(spark, corpus, taught):
+    rows = [*((n, "same", lang, None, None) for n, lang in enumerate(taught)), (8, "1 2", *[None] * 3)]
+    kept = corpus_pipeline.keep_identified(spark, small_frame(spark, rows, DOCUMENTS), corpus)
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_the_run_encodes_what_is_left(spark, corpus):
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     kept = {doc_id: TEXTS[doc_id][0].removeprefix(PASSAGE) for doc_id in (1, 4, 5, 8, 9, 10)}
