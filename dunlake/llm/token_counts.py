@@ -6,6 +6,7 @@ one token. Those strings are proved once, ahead of the job. Tasks count them dir
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from dunlake.llm.batches import annotate, in_slices, text_of
 from dunlake.llm.tokenizer import PIECE, PieceMemo, PreTokenizer, open_tokenizer, read_definition
+from dunlake.llm.vocabularies import Counter, read_ranks, read_sentencepiece
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -43,18 +45,34 @@ def piece_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Callable[[str]
     return count
 
 
+def _read_json(path: str) -> Callable[[], Counter]:
+    definition = read_definition(path)
+    whole = whole_tokens(open_tokenizer(definition))
+
+    def open_counter() -> Counter:
+        tokens_in = PieceMemo(piece_counter(open_tokenizer(definition), whole)).__getitem__
+        return lambda text: sum(map(tokens_in, PIECE.findall(text)))
+
+    return open_counter
+
+
+_READERS = {".json": _read_json, ".model": read_sentencepiece, ".tiktoken": read_ranks}
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``, the length of each whole text's encoding, in place of any column of that name.
 
-    No token is added at either end, and a special string inside a text is one token. Null and empty texts have
-    none. Rows are counted one by one and nothing is shuffled, so repeated rows stay and no rows give none.
+    Counts are those of ``tokenizers`` for a ``.json`` file, ``sentencepiece`` for ``.model`` and ``tiktoken`` for
+    ``.tiktoken``. No token is added at either end. A special string inside a text is one token for the first, and
+    ordinary text for the others. Null and empty texts have no tokens. Rows are counted one by one and nothing is
+    shuffled, so repeated rows stay and no rows give none.
     """
-    definition = read_definition(tokenizer_path)
-    whole = whole_tokens(open_tokenizer(definition))
+    if (reader := _READERS.get(os.path.splitext(tokenizer_path)[1])) is None:
+        raise ValueError(f"{tokenizer_path} ends in none of {', '.join(_READERS)}")
+    open_counter = reader(tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        tokens_in = PieceMemo(piece_counter(open_tokenizer(definition), whole)).__getitem__
-        for batch in in_slices(batches):
-            yield [[sum(map(tokens_in, PIECE.findall(text))) for text in batch["text"].to_pylist()]]
+        tokens_in = open_counter()
+        return ([list(map(tokens_in, batch["text"].to_pylist()))] for batch in in_slices(batches))
 
     return annotate(docs, count, "n_tokens bigint", text=text_of(text_column))
