@@ -57,13 +57,17 @@ def _record_id(page_id: int | None, url: str | None, digest: str, date: str) ->
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date} {digest} {name}').urn}>"
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None) -> bytes:
+def _target_uri(url: str | None) -> str:
+    return _NO_URL if url is None else _UNSAFE_IN_FIELD.sub(lambda found: quote(found[0]), url)
+
+
+def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, original: dict | None) -> bytes:
     digest = payload_digest(payload)
     fields = {
         "WARC-Type": RESPONSE if original is None else REVISIT,
         "WARC-Record-ID": _record_id(page_id, url, digest, date),
         "WARC-Date": date,
-        "WARC-Target-URI": _NO_URL if url is None else _UNSAFE_IN_FIELD.sub(lambda found: quote(found[0]), url),
+        "WARC-Target-URI": _target_uri(url),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page_id,
@@ -71,8 +75,15 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
     head = message_head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     if original is None:
         return Record(fields, head + payload).serialise()
-    link = {"WARC-Refers-To": _record_id(original, None, digest, date), "Refers-To-Page-ID": original}
-    return Record({**fields, "WARC-Profile": _REVISIT_PROFILE, **link}, head).serialise()
+    # Replay tools index records by URI and date, and find the original by those instead of by its id.
+    link = {
+        "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Refers-To": _record_id(original["page_id"], None, digest, date),
+        "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
+        "WARC-Refers-To-Date": date,
+        "Refers-To-Page-ID": original["page_id"],
+    }
+    return Record(fields | link, head).serialise()
 
 
 def _page_records(date: str, pages: pa.Table | pa.RecordBatch) -> Iterator[bytes]:
@@ -81,12 +92,12 @@ def _page_records(date: str, pages: pa.Table | pa.RecordBatch) -> Iterator[bytes
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``original``, the least id of an earlier page with the same payload. Only repeated payloads are joined."""
+    """Add ``original``, the id and URL of the first page with the same payload. Only repeated payloads are joined."""
     pages = pages.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    ids = [F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")]
-    payloads = pages.where(F.length("text") >= min_revisit_bytes).groupBy("digest").agg(*ids)
-    repeated = materialize(payloads.where("first_id < last_id").drop("last_id"))
-    original = F.when(F.col("first_id") < F.col("page_id"), F.col("first_id"))
+    ends = [F.min(F.struct("page_id", "url")).alias("earliest"), F.max("page_id").alias("last_id")]
+    eligible = pages.where(F.isnotnull("page_id") & (F.length("text") >= min_revisit_bytes))
+    repeated = materialize(eligible.groupBy("digest").agg(*ends).where("earliest.page_id < last_id").drop("last_id"))
+    original = F.when(F.col("earliest.page_id") < F.col("page_id"), F.col("earliest"))
     return lookup(pages, repeated, "digest").select("page_id", "url", "text", original.alias("original"))
 
 
@@ -191,3 +202,17 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         return chain.from_iterable(_read_file(uri) for batch in batches for uri in batch["path"].to_pylist())
 
     return transform(files, read, _RECORDS)
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archived page's ``page_id``, ``url`` and full ``payload``, which a revisit takes from its response.
+
+    A revisit whose response is not in the folder has a null payload. An empty archive gives no rows.
+    """
+    records, link = read_archive(spark, folder), ["refers_to", "payload_digest"]
+    responses = records.where(F.col("record_type") == RESPONSE)
+    revisits = materialize(records.where(F.col("record_type") == REVISIT).select("page_id", "url", *link))
+    originals = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload")
+    originals = originals.join(revisits.select(*link).distinct(), link, "left_semi").dropDuplicates(link)
+    page = ["page_id", "url", "payload"]
+    return responses.select(*page).union(lookup(revisits, originals, link).select(*page))

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 import zstandard
 
-from dunlake.llm.warc import read_archive, write_archive
+from dunlake.llm.warc import read_archive, read_pages, write_archive
 from dunlake.llm.warc_format import Record, read_records
 from dunlake.operators.frames import small_frame
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
@@ -47,6 +47,7 @@ def test_odd_pages_come_back_as_written(spark, spread_out, tmp_path, min_bytes):
         expected.append((page_id, url, len(payload), digest, *outcome))
     columns = ("page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     assert rows_of(read_archive(spark, folder), *columns) == in_order(expected)
+    assert rows_of(read_pages(spark, folder)) == in_order((*row[:2], (row[2] or "").encode()) for row in rows)
     assert [path.name for path in tmp_path.iterdir()] == ["50% of a crawl"]
 
 
@@ -65,6 +66,8 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, ar
     assert len(data) < 0.7 * plain_size
     assert len({fields["warc-record-id"] for fields in records.values()}) == 300
     assert records[295]["warc-refers-to"] == records[5]["warc-record-id"]
+    assert records[295]["warc-refers-to-target-uri"] == records[5]["warc-target-uri"] == "https://example.org/5"
+    assert records[295]["warc-refers-to-date"] == records[5]["warc-date"]
     assert records[295]["warc-date"] == "2025-07-01T12:00:00Z"
 
 
@@ -84,6 +87,6 @@ def test_a_url_cannot_add_header_fields(spark, tmp_path):
 
 def test_no_pages_give_an_empty_archive_that_is_never_overwritten(spark, tmp_path):
     write_archive(pages(spark, []), f"{tmp_path}/none", CAPTURED)
-    assert rows_of(read_archive(spark, f"{tmp_path}/none")) == []
+    assert rows_of(read_archive(spark, f"{tmp_path}/none")) == rows_of(read_pages(spark, f"{tmp_path}/none")) == []
     with pytest.raises(FileExistsError):
         write_archive(pages(spark, []), f"{tmp_path}/none", CAPTURED)
