@@ -6,6 +6,9 @@ their names, and an empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,10 @@ from dunlake.llm.languages import fit_languages, identify_languages
 from dunlake.llm.simhash import drop_near_duplicates
 from dunlake.llm.substrings import remove_repeats
 from dunlake.llm.tokenizer import tokenizer_file
-from dunlake.storage import Relay
+from dunlake.operators.frames import small_frame
+from dunlake.session import build_session
+from dunlake.sources.tables import add_folder
+from dunlake.storage import Relay, Storage
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -91,3 +97,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, corpus_dir: str, out_dir: str) -> DataFrame:
+    """``run`` for good: keep each stage's result in ``out_dir`` under the stage's name, and report its rows.
+
+    A result appears whole or not at all, and one that is there is reused, so a stopped run goes on from its last
+    finished stage. A changed corpus therefore needs a new ``out_dir``.
+    """
+    docs, storage, report = read_corpus(spark, corpus_dir, "documents"), Storage(spark, out_dir), []
+    rows_out = docs.count()
+    for name, stage in STAGES:
+        reused = storage.exists(f"{out_dir}/{name}")
+        if not reused:
+            add_folder(stage(spark, docs, corpus_dir), out_dir, name)
+        docs = spark.read.parquet(f"{out_dir}/{name}")
+        rows_in, rows_out = rows_out, docs.count()
+        report.append((name, rows_in, rows_out, reused))
+    return small_frame(spark, report, "stage string, rows_in bigint, rows_out bigint, reused boolean")
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Prepare a corpus for training, and print a line of JSON for each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, help="folder for the stages' results; give it again to resume")
+    options = parser.parse_args(argv)
+    report = run_into(spark or build_session(), options.corpus, options.out)
+    for (line,) in report.select(F.to_json(F.struct("*"))).collect():
+        print(line)
+
+
+if __name__ == "__main__":
+    main()
