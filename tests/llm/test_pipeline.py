@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -64,6 +66,22 @@ def test_the_run_encodes_what_is_left(spark, corpus):
     assert rows_of(corpus_pipeline.run(spark, corpus), "doc_id", "token_ids") == in_order(expected)
 
 
+def test_a_run_that_fails_in_mid_write_resumes_at_that_stage(spark, corpus, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, corpus_dir):
+        return docs.where("assert_true(doc_id != 10, 'disk full') IS NULL")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:2], ("substring_dedup", failing)])
+        corpus_pipeline.run_into(spark, corpus, str(tmp_path))
+    assert not (tmp_path / "substring_dedup").exists()
+
+    capsys.readouterr()
+    corpus_pipeline.main(["--corpus", corpus, "--out", str(tmp_path)], spark)
+    report = [tuple(json.loads(line).values())[1:] for line in capsys.readouterr().out.splitlines()]
+    assert report == [(13, 10, True), (10, 8, True), (8, 7, False), (7, 6, False), (6, 6, False)]
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/bpe_encoding"), "doc_id")) == list(zip([1, 4, 5, 8, 9, 10]))
+
+
 @pytest.mark.parametrize(("place", "n_kept"), list(enumerate([13, 13, 17, 17, 17])))
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, corpus, place, n_kept):
     _, stage = corpus_pipeline.STAGES[place]
