@@ -30,7 +30,7 @@ _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 _TREES = 2
-_MIN_SHARD_ROWS = 256
+_MIN_SHARD_ROWS, _SHARD_ROWS = 256, 2**20
 _SAMPLE_PER_SHARD = 32
 _MAX_SAMPLE = 2**22
 
@@ -93,8 +93,17 @@ def _links(distinct: DataFrame, trees: list[ShardTree], max_distance: int) -> Da
     return shards.applyInArrow(search, "a bigint, b bigint")
 
 
+def _with_components(distinct: DataFrame, max_distance: int, shard_rows: int) -> DataFrame:
+    """Give rows that each have another ``fingerprint`` their ``component``, named by its least fingerprint."""
+    distinct, found = materialize_counting(distinct, n_rows=F.lit(True))
+    trees = _plant_trees(distinct.select("fingerprint"), found["n_rows"], max_distance, shard_rows)
+    components = connected_components(_links(distinct.select("fingerprint"), trees, max_distance))
+    members = lookup(distinct, components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def group_fingerprints(
-    rows: DataFrame, max_distance: int = 3, id_column: str = "doc_id", shard_rows: int = 2**20
+    rows: DataFrame, max_distance: int = 3, id_column: str = "doc_id", shard_rows: int = _SHARD_ROWS
 ) -> DataFrame:
     """Add ``component_id``: the least id reachable by steps of at most ``max_distance`` bits of ``fingerprint``.
 
@@ -104,12 +113,7 @@ def group_fingerprints(
     """
     rows = materialize(rows.select(*columns_except(rows, "component_id")))
     distinct = rows.groupBy("fingerprint").agg(F.min(column(id_column)).alias("least_id"))
-    distinct, found = materialize_counting(distinct.where("fingerprint IS NOT NULL"), n_rows=F.lit(True))
-
-    trees = _plant_trees(distinct.select("fingerprint"), found["n_rows"], max_distance, shard_rows)
-    components = connected_components(_links(distinct.select("fingerprint"), trees, max_distance))
-    members = lookup(distinct, components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
+    members = _with_components(distinct.where("fingerprint IS NOT NULL"), max_distance, shard_rows)
     names = members.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = lookup(members, names, "component").select("fingerprint", "component_id")
     packed = rows.select("fingerprint", F.struct("*").alias("row"))
@@ -127,17 +131,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the document with the least id of each group, with all of its columns.
+    """Keep exactly one row of each group, that with the least id, with all of its columns.
+
+    A null id counts as the greatest, and a hash of the text settles a tie between equal ids. Of rows that repeat both
+    id and text, any one stays. Null and empty texts form one group, and no documents give no rows.
 
-    Rows that repeat both id and text are one document, and one of them stays. A document with a null id stays only
-    if no other in its group has an id.
+    Each task reduces a group to its best row before anything is shuffled, so a huge group of copies crowds no task.
     """
-    text = text_of(text_column)
-    keyed = docs.select(
-        column(id_column).alias("id"), F.xxhash64(text).alias("variant"), text.alias("text"), F.struct("*").alias("row")
-    )
-    fingerprints = with_fingerprints(keyed, shingle_words).select("id", "variant", "fingerprint")
-    copies = group_fingerprints(fingerprints, max_distance, "id").where("NOT id <=> component_id")
-    # A copy's marker has no row and sorts first, so one shuffle removes both copies and repeated rows.
-    marked = stack([keyed.drop("text"), copies.select("id", "variant")])
-    return first_per_key(marked, ["id", "variant"], [F.isnotnull("row")]).where(F.isnotnull("row")).select("row.*")
+    text, doc_id = text_of(text_column), column(id_column)
+    row_key = F.concat_ws(" ", F.xxhash64(text), doc_id).alias("row_key")
+    fingerprints = with_fingerprints(docs.select(doc_id.alias("id"), row_key, text.alias("text")), shingle_words)
+    order = [F.asc_nulls_last("id"), F.asc("row_key")]
+    distinct = first_per_key(fingerprints.drop("text"), ["fingerprint"], order)
+    keepers = first_per_key(_with_components(distinct, max_distance, _SHARD_ROWS), ["component"], order)
+    # The join reuses the shuffle that removes repeated rows. Its other side grows with the corpus: no broadcast.
+    rows = first_per_key(docs.select(row_key, F.struct("*").alias("row")), ["row_key"], [F.asc("row_key")])
+    return rows.join(keepers.select("row_key").hint("merge"), "row_key").select("row.*")

@@ -9,7 +9,7 @@ from dunlake.llm.simhash import drop_near_duplicates, group_fingerprints, near_d
 from dunlake.llm.vantage import ShardTree, spanning_links, tree_rulers
 from dunlake.operators.frames import small_frame
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, shuffled_by
 
 
 def simhash(text):
@@ -103,5 +103,20 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept, "doc_id", "text") == in_order([(2, None), (4, text), (9, prose(4, 50))])
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_one_row_stays_of_near_copies_that_share_their_id(spark, doc_id):
+    rows = [(doc_id, prose(3, 5000) + ending) for ending in ("", " ", " more")]
+    kept, kept_in_reverse = (rows_of(drop_near_duplicates(documents(spark, given))) for given in (rows, rows[::-1]))
+    assert len(kept) == 1 and kept == kept_in_reverse
+
+
+def test_dropping_copies_shuffles_each_row_once_and_no_fingerprint_of_a_copy(spark, spread_out):
+    docs = spark.range(20_000, numPartitions=4).selectExpr("id AS doc_id", "concat('copy of ', id % 2) AS text")
+    kept = []
+    n_shuffled, _ = shuffled_by(spark, lambda: kept.extend(rows_of(drop_near_duplicates(docs), "doc_id")))
+    assert kept == [(0,), (1,)] and n_shuffled < 20_100
+
+
 def test_no_documents_give_no_groups(spark):
-    assert rows_of(near_duplicate_groups(documents(spark, []))) == []
+    docs = documents(spark, [])
+    assert rows_of(near_duplicate_groups(docs)) == rows_of(drop_near_duplicates(docs)) == []
