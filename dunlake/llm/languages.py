@@ -7,6 +7,7 @@ for as long as the likelihood gained outweighs a penalty.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -29,6 +30,8 @@ _OVERLAP = 4
 _BORROWED = 0.01
 _EM_STEPS = 10
 _MAX_MODEL_CELLS = 2**24
+_PART_CHARS = 2**17
+_BETWEEN_WORDS = re.compile(r"[\W\d_]")
 
 
 class LanguageModel(NamedTuple):
@@ -53,17 +56,23 @@ def _letter_table() -> np.ndarray:
     return points * np.strings.isalpha(points.view("U1"))
 
 
-def _grams(texts: pa.Array, letters: np.ndarray, bits: int) -> _Grams:
+def _grams(texts: pa.Array, letters: np.ndarray, bits: int) -> Iterator[_Grams]:
+    """All n-grams of the texts, in parts that end between words, so that a long text is never expanded at once."""
     lowered = [text.lower() for text in texts.to_pylist()]
-    points = letters.take(np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), "<u4"))
-    places = np.flatnonzero(points)
-    before, own, after = (points.take(places + step) for step in (-1, 0, 1))
-    singles = own * _MULTIPLIERS[0]
-    triples = ((singles + before + 1) * _MULTIPLIERS[1] + after) * _MULTIPLIERS[2]
-    word_starts = np.flatnonzero(before == 0)
-    first_words = np.searchsorted(places[word_starts], offsets_of([len(text) + 1 for text in lowered]))
-    buckets = [(hashes >> (32 - bits)).astype(np.intp) for hashes in (singles, triples)]
-    return _Grams(*buckets, word_starts, np.diff(first_words))
+    joined, text_starts = " ".join(["", *lowered, ""]), offsets_of([len(text) + 1 for text in lowered])
+    start, last = 0, len(joined) - 1
+    while start < last:
+        stop = _BETWEEN_WORDS.search(joined, min(start + _PART_CHARS, last)).start()
+        points = letters.take(np.frombuffer(joined[start : stop + 1].encode("utf-32-le"), "<u4"))
+        places = np.flatnonzero(points)
+        before, own, after = (points.take(places + step) for step in (-1, 0, 1))
+        singles = own * _MULTIPLIERS[0]
+        triples = ((singles + before + 1) * _MULTIPLIERS[1] + after) * _MULTIPLIERS[2]
+        word_starts = np.flatnonzero(before == 0)
+        first_words = np.searchsorted(start + places[word_starts], text_starts)
+        buckets = [(hashes >> (32 - bits)).astype(np.intp) for hashes in (singles, triples)]
+        yield _Grams(*buckets, word_starts, np.diff(first_words))
+        start = stop
 
 
 def fit_languages(
@@ -83,9 +92,10 @@ def fit_languages(
         letters, totals = _letter_table(), {}
         for batch in in_slices(batches):
             for language in batch["lang"].unique().to_pylist():
-                grams = _grams(batch["text"].filter(pc.equal(batch["lang"], language)), letters, bits)
-                counts = sum(np.bincount(buckets, minlength=n_buckets) for buckets in (grams.singles, grams.triples))
-                totals[language] = totals.get(language, 0) + counts
+                counts = totals.setdefault(language, np.zeros(n_buckets, np.int64))
+                for grams in _grams(batch["text"].filter(pc.equal(batch["lang"], language)), letters, bits):
+                    for buckets in (grams.singles, grams.triples):
+                        counts += np.bincount(buckets, minlength=n_buckets)
         for language, counts in totals.items():
             seen = np.flatnonzero(counts)
             yield [language] * len(seen), seen, counts[seen]
@@ -145,13 +155,19 @@ def _select_mixtures(
     return shares, alone
 
 
-def _identify(model: LanguageModel, grams: _Grams, word_penalty: float) -> Sequence:
-    n_texts, names = len(grams.word_counts), pa.array([*model.languages, UNDETERMINED])
+def _identify(model: LanguageModel, texts: pa.Array, letters: np.ndarray, word_penalty: float) -> Sequence:
+    n_texts, names = len(texts), pa.array([*model.languages, UNDETERMINED])
+    bits = model.log_likelihoods.shape[1].bit_length() - 1
+    word_counts, likelihoods = np.zeros(n_texts, np.int64), []
+    for grams in _grams(texts, letters, bits) if model.languages else ():
+        word_counts += grams.word_counts
+        likelihoods.append(_word_likelihoods(model, grams))
     shares, scores = np.zeros((n_texts, len(model.languages))), np.zeros(n_texts)
     leaders = np.full(n_texts, len(model.languages))
-    worded = np.flatnonzero(grams.word_counts)
-    if len(worded) and model.languages:
-        found, alone = _select_mixtures(_word_likelihoods(model, grams), grams.word_counts[worded], word_penalty)
+    worded = np.flatnonzero(word_counts)
+    if len(worded):
+        likelihoods = np.hstack(likelihoods)
+        found, alone = _select_mixtures(likelihoods, word_counts[worded], word_penalty)
         shares[worded], leaders[worded] = found.T, found.argmax(axis=0)
         odds = np.exp(alone - alone.max(axis=0))
         scores[worded] = np.minimum(found.max(axis=0) * (odds * (found > 0)).sum(axis=0) / odds.sum(axis=0), 1)
@@ -172,13 +188,12 @@ def identify_languages(
     every text if the model knows no language. Whole texts are judged one by one, without a shuffle, so every row
     comes back. The new columns replace any of the same name.
     """
-    bits = model.log_likelihoods.shape[1].bit_length() - 1
     budget = SLICE_BYTES // max(1, len(model.languages) // 8)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         letters = _letter_table()
         for batch in in_slices(batches, budget):
-            yield _identify(model, _grams(batch["text"], letters, bits), word_penalty)
+            yield _identify(model, batch["text"], letters, word_penalty)
 
     ddl = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
     return annotate(docs, identify, ddl, text=text_of(text_column))

@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dunlake.llm.arrays import offsets_of, owners_of, ranges
+from dunlake.llm.arrays import offsets_of, owners_of, ranges, stretches
 
 _SPACE = ord(" ")
 _BASE = 0x9E3779B97F4A7C15
 _LOW_HALF = np.uint64(2**32 - 1)
+_HASHED_AT_ONCE = 2**16
 
 # Ways to spell words, as translations of UTF-8 bytes in which whatever separates words becomes a space.
 VERBATIM = bytes(_SPACE if byte in b"\t\n\v\f\r" else byte for byte in range(256))
@@ -68,12 +69,16 @@ class Words:
         return ranges(self.first[:-1], np.maximum(self.counts - length + 1, 0))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: a polynomial in its bytes, scrambled."""
-        starts = self._starts[:-1]
-        terms = _powers(_BASE, len(self._packed))
-        terms *= np.frombuffer(self._packed, np.uint8)
-        sums = np.diff(np.cumsum(terms, out=terms)[self._starts[1:] - 1], prepend=np.uint64(0))
-        return _scramble(sums * _powers(pow(_BASE, -1, 2**64), len(self._packed))[starts])
+        """A 64-bit hash of each word: a polynomial in its bytes, scrambled. Few bytes are widened at a time."""
+        parts = stretches(np.diff(self._starts), _HASHED_AT_ONCE)
+        longest = max((self._starts[part.stop] - self._starts[part.start] for part in parts), default=0)
+        powers, inverses = _powers(_BASE, longest), _powers(pow(_BASE, -1, 2**64), longest)
+        packed, hashes = np.frombuffer(self._packed, np.uint8), np.empty(len(self), np.uint64)
+        for part in parts:
+            begin, end = self._starts[part.start], self._starts[part.stop]
+            starts, terms = self._starts[part] - begin, powers[: end - begin] * packed[begin:end]
+            hashes[part] = _scramble(np.add.reduceat(terms, starts) * inverses[starts])
+        return hashes
 
 
 def _powers(base: int, count: int) -> np.ndarray:

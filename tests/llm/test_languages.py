@@ -20,6 +20,12 @@ def test_only_languages_with_letters_are_learned(model):
     assert model.languages == sorted(SYLLABLES)
 
 
+def test_a_long_text_teaches_what_its_paragraphs_do(spark):
+    paragraphs = [*(prose(n, 3000, "fr") for n in range(30)), "x" * 300_000, "1" * 300_000, "fin"]
+    whole, apart = taught(spark, [("fr", "\n".join(paragraphs))]), taught(spark, [("fr", text) for text in paragraphs])
+    assert (whole.log_likelihoods == apart.log_likelihoods).all()
+
+
 def test_held_out_texts_get_their_one_language(spark, model):
     wanted = [(n, language) for n, language in enumerate(list(SYLLABLES) * 20)]
     docs = documents(spark, [(n, prose(100 + n, 4 + n * n, language)) for n, language in wanted])
