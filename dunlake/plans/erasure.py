@@ -19,6 +19,7 @@ from dunlake.operators.joins import join_side
 from dunlake.parallel import side_by_side
 from dunlake.plans.gold import PARTITION_COLUMNS, build_gold
 from dunlake.plans.silver import build_silver, write_silver
+from dunlake.plans.suppression import suppress
 from dunlake.session import derived_session
 from dunlake.sources.archive import ARCHIVE_SETTINGS, append_batch, archive_path, read_all_fields, read_archive
 from dunlake.sources.lake import retired_folder, silver_path
@@ -66,9 +67,11 @@ def run_erasure(clients: DataFrame, archive_dir: str, lake_dir: str, gold_dir: s
 
     It also covers the silver tables that earlier runs retired. A stopped run is completed by running it again, and
     erasing the same clients twice removes nothing more. The landing zone, rejected lines and the folders of ``update``
-    and streaming jobs are not its concern; they must be expired or rebuilt.
+    and streaming jobs are not rewritten and must be expired or rebuilt. Meanwhile the lake's suppression list keeps
+    these clients out of every later silver run, even one that reads their landed files.
     """
     spark = clients.sparkSession
+    suppress(clients, lake_dir)
     erased = join_side(clients.selectExpr("string(client_id) AS _erased_id").dropna().distinct())
     archived = {f"bronze_{table}": archive_path(archive_dir, table) for table in TABLES}
     paths = archived | {f"silver_{table}": silver_path(lake_dir, table) for table in TABLES}

@@ -18,6 +18,7 @@ from dunlake.operators.frames import small_frame, stack
 from dunlake.operators.tally import Tally
 from dunlake.parallel import DEFAULT_CONCURRENCY, in_turn, side_by_side
 from dunlake.plans.cleaning import business_columns, current_rows
+from dunlake.plans.suppression import read_suppressed, without_suppressed
 from dunlake.sources.archive import read_archive
 from dunlake.sources.lake import rejects_path, retired_folder, silver_path
 from dunlake.sources.landing import CORRUPT_TEXT, read_landed
@@ -157,14 +158,16 @@ def build_silver(
     all later ones keep their old rows. The remedy is to run again.
 
     A table without raw rows keeps the silver it has. If it has none, ``create_empty`` gives it an empty table.
+    Raw rows of clients that were erased from this lake are neither written nor counted.
     """
     outcomes = {table: TableOutcome(table, "not_run") for table in tables}
     storage, retired = Storage(spark, lake_dir), f"{retired_folder(lake_dir)}/{run_date}-{uuid.uuid4().hex}"
+    suppressed = read_suppressed(spark, lake_dir)
 
     def stage(table: str) -> TableOutcome:
         raw = bronze(table)
         if (create_empty and not storage.exists(silver_path(lake_dir, table))) or raw.select().take(1):
-            return write_silver(raw, staging, table, run_date)
+            return write_silver(without_suppressed(raw, suppressed), staging, table, run_date)
         return TableOutcome(table, "skipped")
 
     staged = in_turn(spark, stage, list(outcomes), concurrency)

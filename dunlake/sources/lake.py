@@ -20,3 +20,8 @@ def rejects_path(lake_dir: str, table: str) -> str:
 def retired_folder(lake_dir: str) -> str:
     """Holds, for each run, the tables that it replaced, laid out like a lake. Nothing reads them but a rollback."""
     return f"{lake_dir}/retired"
+
+
+def suppressed_path(lake_dir: str) -> str:
+    """Where the digests of erased clients' ids are listed."""
+    return f"{lake_dir}/suppressed"

@@ -14,6 +14,7 @@ from dunlake.plans.archiving import run_archive
 from dunlake.plans.erasure import run_erasure
 from dunlake.plans.gold import read_mart
 from dunlake.plans.silver import read_silver, run_silver
+from dunlake.plans.suppression import suppress
 from dunlake.sources.archive import read_archive
 from tests.support import in_order, land, land_text, rows_of, snapshot, write_archive
 
@@ -43,12 +44,26 @@ def test_no_file_keeps_an_erased_client_and_other_rows_stay(spark, tmp_path, cap
     assert rows_of(read_silver(spark, lake, "clients"), "nom", "mode_contact") == [("Kept", "sms")]
     assert rows_of(read_mart(spark, f"{lake}/gold", "gold_recouvrement"), "id_client", "montant_du") == [("1", 10)]
 
+    land_text(source, "clients", "2025-03-31", json.dumps([{"client_id": 7, "nom": "Secret"}]))
+    run_silver(spark, str(source), lake, RUN_DATE, ["clients", "factures"])
+    assert rows_of(read_silver(spark, lake, "clients"), "nom", "mode_contact") == [("Kept", "sms")]
+    assert rows_of(read_silver(spark, lake, "factures"), *columns) == [("F1", "1", "10"), ("F3", "07", "4")]
+
     erased.write.parquet(f"{tmp_path}/ids")
     main(f"erase --clients {tmp_path}/ids --archive {lake} --lake {lake} --gold {lake}/gold".split(), spark)
     again = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert len(again) == 2 * len(TABLES) + 7 and all(row["rows_before"] == row["rows_after"] for row in again)
 
 
+def test_suppression_keeps_malformed_lines_counted_and_can_empty_a_table(spark, tmp_path):
+    lake = str(tmp_path)
+    # The second line is cut short on purpose.
+    land_text(tmp_path, "clients", "2025-01-31", '{"client_id": 7, "client_digest": "x"}\n{"client_id": \n')
+    suppress(small_frame(spark, [(7,)], "client_id bigint"), lake)
+    report = run_silver(spark, lake, lake, RUN_DATE, ["clients"])
+    assert rows_of(report, "status", "rows_in", "rows_rejected", "rows_out") == [("written", 1, 1, 0)]
+
+
 def test_an_archive_that_cannot_be_rewritten_safely_is_refused(spark, tmp_path):
     archive = write_archive(tmp_path, {"clients": snapshot("clients", "2025-01-31", ["7"])})
     with pytest.raises(ValueError, match="bronze_clients"):
