@@ -178,11 +178,17 @@ def encode_texts(
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str, ids_column: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the text of each row's packed ids with special tokens kept. Null gives the empty text."""
+    """Add ``decoded``, the text of each row's packed ids with special tokens kept, in place of any column so named.
+
+    Null gives the empty text. Ids outside the vocabulary are skipped, as the tokenizer itself skips them.
+    """
     definition = read_definition(tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        decode_rows = _decoder(open_tokenizer(definition))
-        return ([decode_rows(batch["text"].to_pylist())] for batch in in_slices(batches))
+        tokenizer = open_tokenizer(definition)
+        decode_rows, n_ids = _decoder(tokenizer), tokenizer.get_vocab_size()
+        for batch in in_slices(batches):
+            sequences = (np.frombuffer(ids, "<u4") for ids in batch["text"].to_pylist())
+            yield [decode_rows([ids[ids < n_ids].tobytes() for ids in sequences])]
 
     return annotate(rows, decode, "decoded string", text=F.coalesce(column(ids_column), F.lit(b"")))

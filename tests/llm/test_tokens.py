@@ -114,6 +114,14 @@ def test_byte_level_ids_decode_to_the_text(spark):
     assert all(text == restored for text, restored in rows_of(decoded, "text", "decoded"))
 
 
+def test_ids_outside_the_vocabulary_decode_as_the_library_does(spark, path, library):
+    size = library.get_vocab_size()
+    sequences = [[500, size, 600], [size - 1, 2**32 - 1], [size], []]
+    rows = [(library.decode(ids, False), struct.pack(f"<{len(ids)}I", *ids)) for ids in sequences]
+    decoded = decode_ids(small_frame(spark, rows, "text string, token_ids binary"), path)
+    assert rows_of(decoded, "text", "decoded") == in_order((text, text) for text, _ in rows)
+
+
 def test_only_strings_that_the_merges_reach_are_whole():
     vocabulary = {"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4, "abc": 5}
     toy = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
