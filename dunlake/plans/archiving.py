@@ -17,6 +17,7 @@ from dunlake.catalog import COLUMNS, TABLES
 from dunlake.operators.frames import empty_frame, stack, stack_tables
 from dunlake.parallel import side_by_side
 from dunlake.plans.ingest import run_ingest
+from dunlake.plans.suppression import read_suppressed, without_suppressed
 from dunlake.session import derived_session
 from dunlake.sources.archive import (
     ARCHIVE_SETTINGS,
@@ -45,6 +46,7 @@ def archive_report(archive: Mapping[str, DataFrame]) -> DataFrame:
 def _archive_files(spark: SparkSession, archive_dir: str, table: str, files: DataFrame, batch_id: int) -> None:
     if paths := [row.path for row in files.collect()]:
         raw = stack([empty_frame(spark, bronze_schema(table)), read_files(spark, paths, table)[0]])
+        raw = without_suppressed(raw, read_suppressed(spark, archive_dir))
         readable = {name: F.when(F.isnull(CORRUPT_TEXT), F.col(name)) for name in (*COLUMNS[table], OTHER_FIELDS)}
         append_batch(raw.withColumns(readable), archive_dir, table, batch_id)
 
@@ -59,7 +61,8 @@ def run_archive(
     """The archive job: append the snapshots that landed since its last run, and return the ``archive_report``.
 
     Each file is taken exactly once, also when a run is stopped, and with every field that it delivers. A malformed
-    line becomes a row that has its text and no fields, so that it is counted but never reaches silver.
+    line becomes a row that has its text and no fields, so that it is counted but never reaches silver. Records of
+    clients who were erased from the archive are left out.
     """
     session = derived_session(spark, ARCHIVE_SETTINGS)
 

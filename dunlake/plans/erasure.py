@@ -67,11 +67,12 @@ def run_erasure(clients: DataFrame, archive_dir: str, lake_dir: str, gold_dir: s
 
     It also covers the silver tables that earlier runs retired. A stopped run is completed by running it again, and
     erasing the same clients twice removes nothing more. The landing zone, rejected lines and the folders of ``update``
-    and streaming jobs are not rewritten and must be expired or rebuilt. Meanwhile the lake's suppression list keeps
-    these clients out of every later silver run, even one that reads their landed files.
+    and streaming jobs are not rewritten and must be expired or rebuilt. Suppression lists in the lake and the archive
+    keep these clients out of every later silver and archive run, even if the source delivers them again.
     """
     spark = clients.sparkSession
-    suppress(clients, lake_dir)
+    for folder in sorted({lake_dir, archive_dir}):
+        suppress(clients, folder)
     erased = join_side(clients.selectExpr("string(client_id) AS _erased_id").dropna().distinct())
     archived = {f"bronze_{table}": archive_path(archive_dir, table) for table in TABLES}
     paths = archived | {f"silver_{table}": silver_path(lake_dir, table) for table in TABLES}

@@ -1,4 +1,4 @@
-"""A lake's list of erased clients, which keeps them out of silver whatever raw rows a later run is given.
+"""The list of clients erased from a lake or an archive, which keeps them out whatever raw rows a later run is given.
 
 The list holds only the SHA-256 digest of each id.
 """
@@ -18,18 +18,18 @@ from dunlake.sources.tables import add_folder
 from dunlake.storage import Storage
 
 
-def read_suppressed(spark: SparkSession, lake_dir: str) -> DataFrame | None:
-    """The ``digest`` of each listed client, as a ``join_side``; None if the lake has no list."""
-    path = suppressed_path(lake_dir)
+def read_suppressed(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The ``digest`` of each listed client, as a ``join_side``; None if the folder has no list."""
+    path = suppressed_path(folder)
     if not Storage(spark, path).children(path):
         return None
     return join_side(spark.read.schema("digest string").parquet(path, recursiveFileLookup=True).distinct())
 
 
-def suppress(clients: DataFrame, lake_dir: str) -> None:
+def suppress(clients: DataFrame, folder: str) -> None:
     """Add each ``client_id`` of ``clients`` to the list, all of them or none. Null is no id."""
     digests = clients.select(F.sha2(F.col("client_id").cast("string"), 256).alias("digest")).dropna().distinct()
-    add_folder(digests, suppressed_path(lake_dir), uuid.uuid4().hex)
+    add_folder(digests, suppressed_path(folder), uuid.uuid4().hex)
 
 
 def without_suppressed(raw: DataFrame, suppressed: DataFrame | None) -> DataFrame:

@@ -22,6 +22,6 @@ def retired_folder(lake_dir: str) -> str:
     return f"{lake_dir}/retired"
 
 
-def suppressed_path(lake_dir: str) -> str:
-    """Where the digests of erased clients' ids are listed."""
-    return f"{lake_dir}/suppressed"
+def suppressed_path(folder: str) -> str:
+    """Where a lake or an archive lists the digests of erased clients' ids."""
+    return f"{folder}/suppressed"

@@ -55,6 +55,21 @@ def test_no_file_keeps_an_erased_client_and_other_rows_stay(spark, tmp_path, cap
     assert len(again) == 2 * len(TABLES) + 7 and all(row["rows_before"] == row["rows_after"] for row in again)
 
 
+def test_an_erased_client_who_is_delivered_again_stays_out_of_the_archive(spark, tmp_path):
+    source, archive, lake = tmp_path / "source", str(tmp_path / "archive"), str(tmp_path / "lake")
+    land(source, "factures", "2025-01-31", [["F1", "7", "Secret"], ["F2", "1", "10"]])
+    run_archive(spark, str(source), archive)
+    run_erasure(small_frame(spark, [("7",)], "client_id string"), archive, lake, f"{lake}/gold", RUN_DATE)
+
+    land(source, "factures", "2025-02-28", [["F1", " 7#", "Secret"], ["F3", None, "3"], ["F4", "07", "4"]])
+    land_text(source, "clients", "2025-02-28", json.dumps([{"client_id": 7, "mode_contact": "Secret"}]))
+    run_archive(spark, str(source), archive, ["clients", "factures"])
+    assert rows_of(read_archive(spark, archive, "factures"), "facture_id") == [("F2",), ("F3",), ("F4",)]
+    assert read_archive(spark, archive, "clients").isEmpty()
+    files = tmp_path.glob("archive/**/part-*")
+    assert not any("Secret" in str(pq.ParquetFile(file).read().to_pylist()) for file in files)
+
+
 def test_suppression_keeps_malformed_lines_counted_and_can_empty_a_table(spark, tmp_path):
     lake = str(tmp_path)
     # The second line is cut short on purpose.
