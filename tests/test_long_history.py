@@ -8,6 +8,7 @@ import pytest
 from dunlake.catalog import REPORT_DATE
 from dunlake.operators import dedup
 from dunlake.plans import cleaning
+from dunlake.plans.erasure import client_erasure_run
 from dunlake.plans.silver import write_silver
 from dunlake.sources.archive import bronze_schema, read_archive
 from tests.support import rows_of, shuffled_by, snapshot, write_archive, write_parquet
@@ -64,3 +65,13 @@ def test_the_first_pass_counts_rows_that_do_not_win(spark, tmp_path, monkeypatch
     raw = read_archive(spark, write_archive(tmp_path, {"clients": snapshot("clients", "2025-01-31", *rows)}), "clients")
     outcome = write_silver(raw, str(tmp_path), "clients", REPORT_DATE)
     assert (outcome.rows_in, outcome.rows_out) == (len(rows), int(["7"] in rows))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        client_erasure_run,
+    ],
+)
+def test_outdated_entries_are_dropped_where_they_are_read(spark, long_archive, query):
+    assert shuffled_by(spark, lambda: query(spark, long_archive).collect())[1] < FEW_COPIES
