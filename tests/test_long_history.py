@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from dunlake.analytics.estimates import approx_rolling_active_clients
 from dunlake.catalog import REPORT_DATE
 from dunlake.operators import dedup
 from dunlake.plans import cleaning
@@ -71,6 +72,7 @@ def test_the_first_pass_counts_rows_that_do_not_win(spark, tmp_path, monkeypatch
     "query",
     [
         client_erasure_run,
+        approx_rolling_active_clients,
     ],
 )
 def test_outdated_entries_are_dropped_where_they_are_read(spark, long_archive, query):
