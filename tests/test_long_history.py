@@ -10,7 +10,7 @@ from dunlake.catalog import REPORT_DATE
 from dunlake.operators import dedup
 from dunlake.plans import cleaning
 from dunlake.plans.erasure import client_erasure_run
-from dunlake.plans.silver import write_silver
+from dunlake.plans.silver import silver_mouvements_financiers, write_silver
 from dunlake.sources.archive import bronze_schema, read_archive
 from tests.support import rows_of, shuffled_by, snapshot, write_archive, write_parquet
 
@@ -73,6 +73,7 @@ def test_the_first_pass_counts_rows_that_do_not_win(spark, tmp_path, monkeypatch
     [
         client_erasure_run,
         approx_rolling_active_clients,
+        silver_mouvements_financiers,
     ],
 )
 def test_outdated_entries_are_dropped_where_they_are_read(spark, long_archive, query):
