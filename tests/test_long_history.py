@@ -7,6 +7,7 @@ import pytest
 
 from dunlake.analytics.estimates import approx_rolling_active_clients
 from dunlake.catalog import REPORT_DATE
+from dunlake.models.anomalies import ledger_anomaly_scores
 from dunlake.operators import dedup
 from dunlake.plans import cleaning
 from dunlake.plans.erasure import client_erasure_run
@@ -76,6 +77,7 @@ def test_the_first_pass_counts_rows_that_do_not_win(spark, tmp_path, monkeypatch
         approx_rolling_active_clients,
         silver_mouvements_financiers,
         silver_row_accounting,
+        ledger_anomaly_scores,
     ],
 )
 def test_outdated_entries_are_dropped_where_they_are_read(spark, long_archive, query):
