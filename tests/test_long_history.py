@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from dunlake.analytics.estimates import approx_rolling_active_clients
-from dunlake.analytics.ledger import ledger_reconciliation
+from dunlake.analytics.ledger import ledger_reconciliation, ledger_running_balance
 from dunlake.catalog import REPORT_DATE
 from dunlake.models.anomalies import ledger_anomaly_scores
 from dunlake.operators import dedup
@@ -80,6 +80,7 @@ def test_the_first_pass_counts_rows_that_do_not_win(spark, tmp_path, monkeypatch
         silver_row_accounting,
         ledger_anomaly_scores,
         ledger_reconciliation,
+        ledger_running_balance,
     ],
 )
 def test_outdated_entries_are_dropped_where_they_are_read(spark, long_archive, query):
