@@ -13,7 +13,7 @@ from dunlake.operators import dedup
 from dunlake.plans import cleaning
 from dunlake.plans.erasure import client_erasure_run
 from dunlake.plans.silver import silver_mouvements_financiers, write_silver
-from dunlake.quality.records import silver_row_accounting
+from dunlake.quality.records import orphan_references, silver_row_accounting
 from dunlake.sources.archive import bronze_schema, read_archive
 from tests.support import rows_of, shuffled_by, snapshot, write_archive, write_parquet
 
@@ -81,6 +81,7 @@ def test_the_first_pass_counts_rows_that_do_not_win(spark, tmp_path, monkeypatch
         ledger_anomaly_scores,
         ledger_reconciliation,
         ledger_running_balance,
+        orphan_references,
     ],
 )
 def test_outdated_entries_are_dropped_where_they_are_read(spark, long_archive, query):
