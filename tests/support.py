@@ -108,8 +108,8 @@ def _close(value: object, other: object) -> bool:
     return value == other
 
 
-def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
-    """The rows and the bytes that all stages of some work write to shuffles."""
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """The figures of all stages of some work."""
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
     work()
@@ -118,7 +118,12 @@ def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> tuple[int, i
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     # Spark soon forgets the stages that it skipped.
     known = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
-    stages = list(map(context.statusStore().lastStageAttempt, known))
+    return list(map(context.statusStore().lastStageAttempt, known))
+
+
+def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that all stages of some work write to shuffles."""
+    stages = stages_of(spark, work)
     return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
 
 
