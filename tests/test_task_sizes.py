@@ -7,6 +7,7 @@ import pytest
 from dunlake.catalog import TABLES
 from dunlake.plans import cleaning
 from dunlake.plans.silver import silver_mouvements_financiers
+from dunlake.quality.records import silver_row_accounting
 from dunlake.sources import archive
 from tests.support import rows_of, snapshot, stages_of, write_parquet
 
@@ -41,3 +42,7 @@ def in_small_tasks(spark, tmp_path, monkeypatch):
 
 def test_silver_is_built_in_small_tasks(in_small_tasks):
     in_small_tasks(silver_mouvements_financiers)
+
+
+def test_rows_are_accounted_for_in_small_tasks(in_small_tasks):
+    in_small_tasks(silver_row_accounting)
