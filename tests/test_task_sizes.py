@@ -7,7 +7,7 @@ import pytest
 from dunlake.catalog import TABLES
 from dunlake.plans import cleaning
 from dunlake.plans.silver import silver_mouvements_financiers
-from dunlake.quality.records import silver_row_accounting
+from dunlake.quality.records import orphan_references, silver_row_accounting
 from dunlake.sources import archive
 from tests.support import rows_of, snapshot, stages_of, write_parquet
 
@@ -46,3 +46,7 @@ def test_silver_is_built_in_small_tasks(in_small_tasks):
 
 def test_rows_are_accounted_for_in_small_tasks(in_small_tasks):
     in_small_tasks(silver_row_accounting)
+
+
+def test_orphans_are_found_in_small_tasks(in_small_tasks):
+    in_small_tasks(orphan_references)
