@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from dunlake.analytics.estimates import approx_rolling_active_clients
 from dunlake.catalog import TABLES
 from dunlake.plans import cleaning
 from dunlake.plans.silver import silver_mouvements_financiers
@@ -50,3 +51,7 @@ def test_rows_are_accounted_for_in_small_tasks(in_small_tasks):
 
 def test_orphans_are_found_in_small_tasks(in_small_tasks):
     in_small_tasks(orphan_references)
+
+
+def test_active_clients_are_estimated_in_small_tasks(in_small_tasks):
+    in_small_tasks(approx_rolling_active_clients)
