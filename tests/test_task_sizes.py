@@ -6,6 +6,7 @@ import pytest
 
 from dunlake.analytics.estimates import approx_rolling_active_clients
 from dunlake.catalog import TABLES
+from dunlake.models.anomalies import ledger_anomaly_scores
 from dunlake.plans import cleaning
 from dunlake.plans.silver import silver_mouvements_financiers
 from dunlake.quality.records import orphan_references, silver_row_accounting
@@ -55,3 +56,7 @@ def test_orphans_are_found_in_small_tasks(in_small_tasks):
 
 def test_active_clients_are_estimated_in_small_tasks(in_small_tasks):
     in_small_tasks(approx_rolling_active_clients)
+
+
+def test_entries_are_scored_in_small_tasks(in_small_tasks):
+    in_small_tasks(ledger_anomaly_scores)
