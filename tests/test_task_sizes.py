@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from dunlake.analytics.estimates import approx_rolling_active_clients
-from dunlake.analytics.ledger import ledger_reconciliation
+from dunlake.analytics.ledger import ledger_reconciliation, ledger_running_balance
 from dunlake.catalog import TABLES
 from dunlake.models.anomalies import ledger_anomaly_scores
 from dunlake.plans import cleaning
@@ -65,3 +65,7 @@ def test_entries_are_scored_in_small_tasks(in_small_tasks):
 
 def test_the_ledger_is_reconciled_in_small_tasks(in_small_tasks):
     in_small_tasks(ledger_reconciliation)
+
+
+def test_statements_are_drawn_up_in_small_tasks(in_small_tasks):
+    in_small_tasks(ledger_running_balance)
