@@ -121,6 +121,12 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     return list(map(context.statusStore().lastStageAttempt, known))
 
 
+def most_rows_received(spark: SparkSession, stage) -> int:
+    """The most rows that a shuffle sent to one task of a stage."""
+    tasks = spark.sparkContext._jsc.sc().statusStore().taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+    return max(tasks.apply(at).taskMetrics().get().shuffleReadMetrics().recordsRead() for at in range(tasks.size()))
+
+
 def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
     """The rows and the bytes that all stages of some work write to shuffles."""
     stages = stages_of(spark, work)

@@ -12,7 +12,7 @@ from dunlake.plans import cleaning
 from dunlake.plans.silver import silver_mouvements_financiers
 from dunlake.quality.records import orphan_references, silver_row_accounting
 from dunlake.sources import archive
-from tests.support import rows_of, snapshot, stages_of, write_parquet
+from tests.support import most_rows_received, rows_of, snapshot, stages_of, write_archive, write_parquet
 
 LEDGER, KEYS_PER_TASK = "mouvements_financiers", 10
 
@@ -43,6 +43,24 @@ def in_small_tasks(spark, tmp_path, monkeypatch):
     return check
 
 
+@pytest.fixture
+def in_unmerged_tasks(spark, tmp_path, monkeypatch):
+    """Checks that a query keeps to the keys per task, and its result, for a table that needs only two tasks."""
+    invoices = [[f"F{key}", "1", amount] for key in range(2 * KEYS_PER_TASK) for amount in ("5", "6", "7")]
+    data_dir = write_archive(tmp_path, {"factures": snapshot("factures", "2025-01-31", *invoices)})
+
+    def check(query):
+        expected, found = rows_of(query(spark, data_dir)), []
+        monkeypatch.setattr(cleaning, "LONG_HISTORY_BYTES", (tmp_path / "bronze_factures.parquet").stat().st_size - 1)
+        monkeypatch.setattr(cleaning, "KEYS_PER_TASK", KEYS_PER_TASK)
+        stages = stages_of(spark, lambda: found.extend(rows_of(query(spark, data_dir))))
+        rankings = [stage for stage in stages if stage.shuffleReadRecords() == len(invoices)]
+        assert max(most_rows_received(spark, stage) for stage in rankings) < len(invoices)
+        assert found and found == expected
+
+    return check
+
+
 def test_silver_is_built_in_small_tasks(in_small_tasks):
     in_small_tasks(silver_mouvements_financiers)
 
@@ -69,3 +87,7 @@ def test_the_ledger_is_reconciled_in_small_tasks(in_small_tasks):
 
 def test_statements_are_drawn_up_in_small_tasks(in_small_tasks):
     in_small_tasks(ledger_running_balance)
+
+
+def test_orphans_of_a_medium_table_are_found_in_small_tasks(in_unmerged_tasks):
+    in_unmerged_tasks(orphan_references)
