@@ -13,7 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dunlake.storage import materialize
+from dunlake.parallel import tasks_for
+from dunlake.storage import materialize, materialized
+
+# About the most rows in a slice, and so in the sort of one task.
+ROWS_PER_SLICE = 250_000
 
 _SLICE = "_slice"
 
@@ -52,8 +56,11 @@ class Slices:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._group, self._order = [_SLICE, *keys], list(order)
         self._earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        # Range bounds come from a sample. Storing the result fixes them, whatever is recomputed afterwards.
-        self._rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        with materialized(rows) as stored:
+            self._nb_slices = tasks_for(rows.sparkSession, stored.count(), ROWS_PER_SLICE)
+            ranges = [self._nb_slices, *keys, *order] if self._nb_slices else [*keys, *order]
+            # Range bounds come from a sample. Storing the result fixes them, whatever is recomputed afterwards.
+            self._rows = materialize(stored.repartitionByRange(*ranges).withColumn(_SLICE, F.spark_partition_id()))
 
     def add(self, **measures: Running) -> Slices:
         """Add a column per named measure. A later call may aggregate the columns that this one adds."""
@@ -64,7 +71,7 @@ class Slices:
         for name, measure in measures.items():
             own = measure.aggregate(measure.value).over(self._inside(measure.until))
             columns.append(measure.combine(F.col(f"_carried.{name}"), own).alias(name))
-        self._rows = self._with_carried(self._rows, carried, list(measures)).select(*columns)
+        self._rows = self._by_slice(self._with_carried(self._rows, carried, list(measures))).select(*columns)
         return self
 
     def add_balance(self, value: str, balance: str, peak: str) -> Slices:
@@ -83,6 +90,10 @@ class Slices:
         self._rows = rows.withColumns({balance: _add(opening, F.col(balance)), peak: highest}).select(*own.columns)
         return self
 
+    def _by_slice(self, rows: DataFrame) -> DataFrame:
+        # A window's own shuffle has a fixed number of tasks, and its hash may send many slices to one of them.
+        return rows.repartitionById(self._nb_slices, _SLICE) if self._nb_slices else rows
+
     def _inside(self, until: int = Window.currentRow) -> WindowSpec:
         return Window.partitionBy(*self._group).orderBy(*self._order).rowsBetween(Window.unboundedPreceding, until)
 
