@@ -76,7 +76,7 @@ class Slices:
 
     def add_balance(self, value: str, balance: str, peak: str) -> Slices:
         """Add the running sum of ``value`` as ``balance``, and the highest that it has been so far as ``peak``."""
-        own = self._rows.withColumn(balance, F.sum(value).over(self._inside()))
+        own = self._by_slice(self._rows).withColumn(balance, F.sum(value).over(self._inside()))
         own = materialize(own.withColumn(peak, F.max(balance).over(self._inside())))
         carried = (
             own.groupBy(*self._group)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dunlake.analytics.estimates import approx_rolling_active_clients
-from dunlake.analytics.ledger import ledger_reconciliation, ledger_running_balance
+from dunlake.analytics.ledger import account_statements, ledger_reconciliation, ledger_running_balance
 from dunlake.catalog import TABLES
 from dunlake.models.anomalies import ledger_anomaly_scores, score_entries
 from dunlake.plans import cleaning
@@ -113,3 +113,12 @@ def test_a_large_ledger_is_ranked_in_small_slices(large_account):
     tasks = score_entries(large_account).withColumn("task", F.spark_partition_id()).groupBy("task")
     _, sizes, in_place = zip(*tasks.agg(F.count("*"), F.expr("count_if(review_rank = int(mouvement_id))")).collect())
     assert max(sizes) < MOST_SORTED_ROWS and sum(in_place) == LARGE_ACCOUNT_ROWS
+
+
+def test_a_large_account_is_balanced_in_small_slices(spark, large_account):
+    def draw_up():
+        right = account_statements(large_account).where("solde = int(mouvement_id) AND solde_max = solde")
+        assert right.count() == LARGE_ACCOUNT_ROWS
+
+    sorts = [stage for stage in stages_of(spark, draw_up) if stage.shuffleReadRecords() == LARGE_ACCOUNT_ROWS]
+    assert LARGE_ACCOUNT_ROWS / min(stage.numTasks() for stage in sorts) < MOST_SORTED_ROWS
