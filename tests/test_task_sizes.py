@@ -122,3 +122,7 @@ def test_a_large_account_is_balanced_in_small_slices(spark, large_account):
 
     sorts = [stage for stage in stages_of(spark, draw_up) if stage.shuffleReadRecords() == LARGE_ACCOUNT_ROWS]
     assert LARGE_ACCOUNT_ROWS / min(stage.numTasks() for stage in sorts) < MOST_SORTED_ROWS
+
+
+def test_rows_of_a_medium_table_are_accounted_for_in_small_tasks(in_unmerged_tasks):
+    in_unmerged_tasks(silver_row_accounting)
