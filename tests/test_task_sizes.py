@@ -126,3 +126,7 @@ def test_a_large_account_is_balanced_in_small_slices(spark, large_account):
 
 def test_rows_of_a_medium_table_are_accounted_for_in_small_tasks(in_unmerged_tasks):
     in_unmerged_tasks(silver_row_accounting)
+
+
+def test_a_medium_table_is_reconciled_in_small_tasks(in_unmerged_tasks):
+    in_unmerged_tasks(ledger_reconciliation)
