@@ -11,7 +11,7 @@ from dunlake.catalog import TABLES
 from dunlake.models.anomalies import ledger_anomaly_scores, score_entries
 from dunlake.plans import cleaning
 from dunlake.plans.silver import silver_mouvements_financiers
-from dunlake.quality.records import orphan_references, silver_row_accounting
+from dunlake.quality.records import orphan_references, row_fates, silver_row_accounting
 from dunlake.sources import archive
 from tests.support import most_rows_received, rows_of, snapshot, stages_of, write_archive, write_parquet
 
@@ -130,3 +130,18 @@ def test_rows_of_a_medium_table_are_accounted_for_in_small_tasks(in_unmerged_tas
 
 def test_a_medium_table_is_reconciled_in_small_tasks(in_unmerged_tasks):
     in_unmerged_tasks(ledger_reconciliation)
+
+
+def test_keys_are_merged_in_as_many_tasks_as_read_them(spark, configure, tmp_path, monkeypatch):
+    nb_files, per_file = 12, 200
+    for number in range(nb_files):
+        entries = [[f"M{number}-{key}", "1", 5.0] for key in range(per_file)]
+        file = tmp_path / f"bronze_{LEDGER}.parquet" / f"{number}.parquet"
+        write_parquet(file, snapshot(LEDGER, "2025-01-31", *entries, *entries), archive.bronze_schema(LEDGER))
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.files.minPartitionNum": str(nb_files)})
+    monkeypatch.setattr(cleaning, "LONG_HISTORY_BYTES", 0)
+    bronze, found = archive.read_archives(spark, str(tmp_path), LEDGER), []
+    stages = stages_of(spark, lambda: found.extend(rows_of(row_fates(bronze), "fate", "nb_rows")))
+    merges = [stage for stage in stages if stage.shuffleReadRecords() == nb_files * per_file]
+    assert max(most_rows_received(spark, stage) for stage in merges) < 2 * per_file
+    assert found == [("kept", nb_files * per_file), ("superseded", nb_files * per_file)]
