@@ -10,7 +10,10 @@ from dunlake.catalog import CREDIT, DEBIT
 from dunlake.functions.casts import TOTAL
 from dunlake.operators.frames import stack
 from dunlake.operators.running import Slices
+from dunlake.parallel import tasks_for
 from dunlake.plans.cleaning import load_current
+from dunlake.sources import archive
+from dunlake.storage import materialize_in_tasks, parquet_sizes
 
 
 def account_statements(mouvements_financiers: DataFrame) -> DataFrame:
@@ -57,7 +60,10 @@ def reconcile(factures: DataFrame, paiements: DataFrame, mouvements_financiers:
         WHEN montant_document != montant_posted THEN 'amount_differs'
         END AS break_type"""
     figures = ["nb_postings", "montant_document", "montant_posted"]
-    return pieces.selectExpr("type_piece", "piece_id", break_type, *figures).where("break_type IS NOT NULL")
+    breaks = pieces.selectExpr("type_piece", "piece_id", break_type, *figures).where("break_type IS NOT NULL")
+    # A task holds all the pieces that it sums up, so the number of tasks follows the size of the tables.
+    nb_tasks = tasks_for(breaks.sparkSession, sum(parquet_sizes(breaks)), archive.SPLIT_BYTES)
+    return materialize_in_tasks(breaks, nb_tasks) if nb_tasks else breaks
 
 
 def ledger_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
