@@ -86,3 +86,13 @@ def test_the_first_pass_counts_rows_that_do_not_win(spark, tmp_path, monkeypatch
 )
 def test_outdated_entries_are_dropped_where_they_are_read(spark, long_archive, query):
     assert shuffled_by(spark, lambda: query(spark, long_archive).collect())[1] < FEW_COPIES
+
+
+@pytest.mark.parametrize("others", [[], [["8"], ["9"]]], ids=["alone", "among others"])
+def test_rows_of_a_hot_key_are_counted_once(spark, tmp_path, monkeypatch, others):
+    monkeypatch.setattr(cleaning, "LONG_HISTORY_BYTES", 0)
+    monkeypatch.setattr(cleaning, "HOT_KEY_ROWS", 2)
+    records = snapshot("clients", "2025-01-31", ["7"], ["7#"], [" 7"], *others)
+    raw = read_archive(spark, write_archive(tmp_path, {"clients": records}), "clients")
+    outcome = write_silver(raw, str(tmp_path), "clients", REPORT_DATE)
+    assert (outcome.rows_in, outcome.rows_out) == (len(records), 1 + len(others))

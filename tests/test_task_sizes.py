@@ -9,8 +9,9 @@ from dunlake.analytics.estimates import approx_rolling_active_clients
 from dunlake.analytics.ledger import account_statements, ledger_reconciliation, ledger_running_balance
 from dunlake.catalog import TABLES
 from dunlake.models.anomalies import ledger_anomaly_scores, score_entries
+from dunlake.operators import dedup
 from dunlake.plans import cleaning
-from dunlake.plans.silver import silver_mouvements_financiers
+from dunlake.plans.silver import silver_factures, silver_mouvements_financiers
 from dunlake.quality.records import orphan_references, row_fates, silver_row_accounting
 from dunlake.sources import archive
 from tests.support import most_rows_received, rows_of, snapshot, stages_of, write_archive, write_parquet
@@ -63,6 +64,37 @@ def in_unmerged_tasks(spark, tmp_path, monkeypatch):
     return check
 
 
+@pytest.fixture(params=["hot key", "departed keys", "scattered keys"])
+def in_even_tasks(request, spark, tmp_path, monkeypatch):
+    """Checks that a query ranks few rows per task, and keeps its result, where more than a row per key is left."""
+    per_task, nb_days = 100, 12
+    files = [tmp_path / "bronze_factures.parquet" / f"{day}.parquet" for day in range(nb_days)]
+    for day, file in enumerate(files, start=1):
+        if request.param == "hot key":
+            keys = [f"F{day}-{key}" for key in range(per_task)] + [None, "n/a"] * per_task
+        else:
+            keys = [f"F{key}" for key in (-day, *range(per_task - nb_days))]
+        invoices = [[key, "1", str(day + amount)] for amount, key in enumerate(keys)]
+        write_parquet(file, snapshot("factures", f"2025-01-{day:02}", *invoices), archive.bronze_schema("factures"))
+    for table in set(TABLES) - {"factures"}:
+        write_parquet(tmp_path / f"bronze_{table}.parquet", [], archive.bronze_schema(table))
+
+    def check(query):
+        data_dir = str(tmp_path)
+        expected, found = rows_of(query(spark, data_dir)), []
+        monkeypatch.setattr(archive, "SPLIT_BYTES", files[0].stat().st_size)
+        monkeypatch.setattr(cleaning, "LONG_HISTORY_BYTES", files[0].stat().st_size)
+        monkeypatch.setattr(cleaning, "KEYS_PER_TASK", per_task)
+        monkeypatch.setattr(cleaning, "HOT_KEY_ROWS", per_task)
+        monkeypatch.setattr(dedup, "LISTED_KEYS", 0)
+        monkeypatch.setattr(dedup, "LISTED_SNAPSHOTS", 1 if request.param == "scattered keys" else nb_days)
+        stages = stages_of(spark, lambda: found.extend(rows_of(query(spark, data_dir))))
+        assert max(most_rows_received(spark, stage) for stage in stages if stage.shuffleReadRecords()) < 3 * per_task
+        assert found and found == expected
+
+    return check
+
+
 @pytest.fixture
 def large_account(spark, configure):
     """One client's debits of 1 each, in a session with too few shuffle partitions for them."""
@@ -147,6 +179,10 @@ def test_keys_are_merged_in_as_many_tasks_as_read_them(spark, configure, tmp_pat
     assert found == [("kept", nb_files * per_file), ("superseded", nb_files * per_file)]
 
 
+def test_an_uneven_table_is_ranked_in_small_tasks(in_even_tasks):
+    in_even_tasks(silver_factures)
+
+
 def test_pieces_are_summed_up_in_small_tasks(spark, configure, tmp_path, monkeypatch):
     nb_pieces = 2_000
     invoices = [[f"F{key}", "1", "5"] for key in range(nb_pieces)]
